@@ -118,14 +118,16 @@ def classification_metrics(confusion: DataFrame) -> DataFrame:
     def wmean(c):
         return F.when(F.col("n") > 0, F.col(c) / F.col("n")).otherwise(F.lit(0.0))
 
-    summary = tot.select(F.explode(F.array(
-        F.struct(F.lit("accuracy").alias("label"), acc.alias("precision"), acc.alias("recall"), acc.alias("f1"),
-                 F.col("n").alias("support")),
-        F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), F.col("n")),
-        F.struct(F.lit("weighted avg"), wmean("wp"), wmean("wr"), wmean("wf"), F.col("n")),
-    )).alias("r")).select("r.*")
+    def row(name, p, r, f):
+        return tot.select(F.lit(name).alias("label"), p.cast("double").alias("precision"),
+                          r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                          F.col("n").alias("support"))
+
+    summary = (row("accuracy", acc, acc, acc)
+               .unionByName(row("macro avg", F.col("mp"), F.col("mr"), F.col("mf")))
+               .unionByName(row("weighted avg", wmean("wp"), wmean("wr"), wmean("wf"))))
     cols = ["label", "precision", "recall", "f1", "support"]
-    out = labels.select(*cols).unionByName(summary.toDF(*cols))
+    out = labels.select(*cols).unionByName(summary.select(*cols))
     return out.select("label", F.col("precision").cast("double"), F.col("recall").cast("double"),
                       F.col("f1").cast("double"), F.col("support").cast("long"))
 
