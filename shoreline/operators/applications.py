@@ -20,14 +20,15 @@ FLAG_COLUMNS = ("is_valid_email", "is_valid_mobile_number", "over_18", "is_valid
 
 
 def decide_applications(df: DataFrame, etl_time: str | Column | None = None,
-                        label_col: str = "run_label") -> DataFrame:
+                        label_col: str = "run_label", keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean every field, compute the four checks and the decision.
 
     ``df`` holds the raw text fields ``name``, ``email``, ``date_of_birth``
     and ``mobile_no``. The run label (``etl_time``) is ``etl_time`` when
     given, else the ``label_col`` column. The result keeps the raw fields as
     ``*_raw`` next to the cleaned ones, the flags, ``is_succeed`` and the
-    published columns; ``is_succeed`` is never NULL.
+    published columns; ``is_succeed`` is never NULL. Columns named in
+    ``keep`` are carried through unchanged.
     """
     if etl_time is None:
         label = F.col(label_col).cast("string")
@@ -41,7 +42,7 @@ def decide_applications(df: DataFrame, etl_time: str | Column | None = None,
     birth = C.parse_birth_date("date_of_birth")
     first, last = C.split_name(name)
     staged = df.select(
-        label.alias("etl_time"),
+        *keep, label.alias("etl_time"),
         F.col("name").alias("name_raw"), F.col("email").alias("email_raw"),
         F.col("date_of_birth").alias("dob_raw"), F.col("mobile_no").alias("mobile_raw"),
         name.alias("name"), email.alias("email"), mobile.alias("mobile_no"),

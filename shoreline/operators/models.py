@@ -4,6 +4,7 @@ forest, trained, evaluated, tuned, saved, reloaded and applied on executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,6 +20,8 @@ from shoreline.operators import features as FT
 
 # The forest the notebook trains: 100 trees, Gini impurity, square-root
 # feature sampling, trees as deep as the engine permits (Spark's limit is 30).
+# "sqrt" here means floor(sqrt(features)) candidates per split, the usual
+# rule for classification forests; Spark's own "sqrt" rounds up instead.
 FOREST_PARAMS = {"numTrees": 100, "impurity": "gini", "featureSubsetStrategy": "sqrt", "maxDepth": 30,
                  "seed": FT.SPLIT_SEED}
 
@@ -46,6 +49,9 @@ def fit_forest(train: DataFrame, encoding_data: DataFrame | None = None, **param
     """
     params = {**FOREST_PARAMS, **params}
     feats, lab = fit_encoders(train if encoding_data is None else encoding_data)
+    if params.get("featureSubsetStrategy") == "sqrt":
+        n_features = sum(len(m.labels) for m in feats.stages[:len(FT.FEATURES)])
+        params["featureSubsetStrategy"] = str(max(1, math.isqrt(n_features)))
     forest = RandomForestClassifier(featuresCol="features", labelCol="label_index", **params)
     fitted_forest = forest.fit(lab.transform(feats.transform(train)))
     decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=lab.labels)

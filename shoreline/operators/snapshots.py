@@ -146,13 +146,13 @@ def mask_member_data(members: DataFrame, salt: str = "analytics") -> DataFrame:
 
 # ---------------------------------------------------------------- uploads
 
-def upload_metadata(uploads: DataFrame) -> DataFrame:
-    """Queryable metadata per upload row: size, SHA-256 and UTC upload date."""
+def upload_metadata(uploads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Queryable metadata per upload row: size, SHA-256 and UTC upload date (plus ``keep``)."""
     return uploads.select(
         "upload_id", "channel", "object_key", "content_type",
         F.octet_length("content").cast("long").alias("size_bytes"),
         F.sha2(F.col("content"), 256).alias("sha256"),
-        "uploaded_at", "landed_at", utc_date("uploaded_at").alias("upload_date"),
+        "uploaded_at", "landed_at", utc_date("uploaded_at").alias("upload_date"), *keep,
     )
 
 

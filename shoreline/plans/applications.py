@@ -184,3 +184,26 @@ SELECT membership_id, count(*) AS nb_rows, count(DISTINCT trim(email, ' ')) AS n
        count(DISTINCT etl_time) AS nb_runs
 FROM final WHERE is_succeed AND membership_id IS NOT NULL
 GROUP BY membership_id HAVING count(*) >= 2"""
+
+# Both sides of the batch job over every run, with the side as ``accepted``.
+PROCESSED_APPLICATIONS_SQL = (f"WITH {DECIDED_APPLICATIONS_CTE} "
+                              f"SELECT {_PUBLISHED}, is_succeed AS accepted FROM final")
+# The backfill of one day's 24 hourly runs.
+BACKFILLED_RUNS_SQL = (f"WITH {DECIDED_APPLICATIONS_CTE} SELECT {_PUBLISHED}, is_succeed AS accepted FROM final "
+                       "WHERE etl_time BETWEEN '20230215T000000' AND '20230215T230000' "
+                       "AND regexp_full_match(etl_time, '20230215T[0-9]{2}0000')")
+
+
+def profile_sql(table: str, columns: list[str]) -> str:
+    """Profile of ``table``: type (Spark's SQL names), non-NULL count and row count per column."""
+    type_name = ("CASE typeof({c}) WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' "
+                 "WHEN 'INTEGER' THEN 'int' WHEN 'BOOLEAN' THEN 'boolean' "
+                 "WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'BLOB' THEN 'binary' "
+                 "ELSE lower(typeof({c})) END")
+    parts = [f"SELECT '{c}' AS column_name, (SELECT {type_name.format(c=c)} FROM {table} LIMIT 1) AS data_type, "
+             f"count({c}) AS non_null, count(*) AS nb_rows FROM {table}" for c in columns]
+    return "\nUNION ALL\n".join(parts)
+
+
+APPLICATION_COLUMNS = ["run_label", "file_name", "landed_at", "name", "email", "date_of_birth", "mobile_no"]
+APPLICATIONS_PROFILE_SQL = profile_sql("applications", APPLICATION_COLUMNS)

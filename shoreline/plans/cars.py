@@ -187,3 +187,29 @@ def tune_buying_classifier(spark: SparkSession, tables_dir: str, out_dir: str |
             for i, (f, s) in enumerate(zip(M.TUNING_FRACTIONS, scores))]
     return spark.createDataFrame(
         rows, "min_fraction double, mean_accuracy double, is_best boolean, test_accuracy double")
+
+
+# ------------------------------------------------------------ reference SQL
+
+CAR_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, \"{c}\" AS value, count(*) AS nb FROM car_evaluations "
+    f"WHERE \"{c}\" IS NOT NULL GROUP BY \"{c}\"" for c in CAR_COLUMNS)
+
+CAR_FACET_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, \"{c}\" AS value, buying, count(*) AS nb FROM car_evaluations "
+    f"GROUP BY \"{c}\", buying" for c in FACET_FEATURES)
+
+PREVIEW_CARS_SQL = """SELECT eval_id, buying, maint, doors, persons, lug_boot, safety, class
+FROM car_evaluations ORDER BY eval_id LIMIT 5"""
+
+CAR_FEATURES_SQL = "SELECT eval_id, buying AS label, maint, doors, lug_boot, safety, class FROM car_evaluations"
+
+ONE_HOT_CARS_SQL = "\nUNION ALL\n".join(
+    f"SELECT e.eval_id, '{c}_' || v.v AS indicator, CAST(CASE WHEN e.\"{c}\" = v.v THEN 1 ELSE 0 END AS DOUBLE) AS value "
+    f"FROM car_evaluations e, (SELECT DISTINCT \"{c}\" AS v FROM car_evaluations) v" for c in FT.FEATURES)
+
+BUYING_LABEL_INDEX_SQL = """SELECT eval_id, buying,
+       CAST(dense_rank() OVER (ORDER BY buying) - 1 AS DOUBLE) AS label_index
+FROM car_evaluations"""
+
+CAR_PROFILE_COLUMNS = ["eval_id", *CAR_COLUMNS]
