@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 def distinct_lines_by_order(order_lines: DataFrame, *cols: str) -> DataFrame:
     """Lines with a known order, one per line id, hash-partitioned by ``order_id``.
 
-    Copies share ``id`` and therefore ``order_id``, so deduplicating within
-    the order-id partitioning needs no second shuffle, and later
-    aggregations or joins by ``order_id`` reuse the same partitioning.
+    Copies are identical rows sharing ``id`` (and therefore ``order_id``),
+    so a ``distinct`` over the kept columns removes them inside the
+    order-id partitioning with a hash aggregate and no second shuffle, and
+    later aggregations or joins by ``order_id`` reuse the same partitioning.
     """
     keep = ["order_id", "id", *[c for c in cols if c not in ("order_id", "id")]]
     lines = order_lines.select(*keep).where(F.col("order_id").isNotNull())
-    return lines.repartition("order_id").dropDuplicates(["order_id", "id"])
+    return lines.repartition("order_id").distinct()
 
 
 def line_totals_by_order(order_lines: DataFrame) -> DataFrame:
