@@ -24,6 +24,10 @@ from shoreline.operators import features as FT
 # rule for classification forests; Spark's own "sqrt" rounds up instead.
 FOREST_PARAMS = {"numTrees": 100, "impurity": "gini", "featureSubsetStrategy": "sqrt", "maxDepth": 30,
                  "seed": FT.SPLIT_SEED}
+# Engine settings that change speed, not the trees: a larger buffer for split
+# statistics lets one pass over the data grow more nodes, and caching node
+# ids avoids re-walking every tree for every row at each level.
+TRAINING_SETTINGS = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 
 # Tuning grid: 10 trees of depth 3, minimum node size as a share of the
 # training rows. Spark bounds its per-child share below 0.5, so 0.5 runs as
@@ -47,7 +51,7 @@ def fit_forest(train: DataFrame, encoding_data: DataFrame | None = None, **param
     and a decoder from index back to label; it needs no label column to
     predict, so it scores new requests as they are.
     """
-    params = {**FOREST_PARAMS, **params}
+    params = {**FOREST_PARAMS, **TRAINING_SETTINGS, **params}
     feats, lab = fit_encoders(train if encoding_data is None else encoding_data)
     if params.get("featureSubsetStrategy") == "sqrt":
         n_features = sum(len(m.labels) for m in feats.stages[:len(FT.FEATURES)])
@@ -147,14 +151,15 @@ def tune_forest(train: DataFrame, encoding_data: DataFrame, fractions: Sequence[
     ``CrossValidatorModel``, whose best model is refitted on all of ``train``.
     """
     feats, lab = fit_encoders(encoding_data)
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label_index", **TUNING_PARAMS)
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label_index", **TUNING_PARAMS,
+                                    **TRAINING_SETTINGS)
     grid = ParamGridBuilder().addGrid(forest.minWeightFractionPerNode,
                                       [min(f, MAX_NODE_FRACTION) for f in fractions]).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction",
                                                   metricName="accuracy")
     cv = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
                         foldCol=fold_col, parallelism=parallelism, seed=FT.SPLIT_SEED)
-    cv_model = cv.fit(lab.transform(feats.transform(train)).cache())
+    cv_model = cv.fit(lab.transform(feats.transform(train)))
     return list(cv_model.avgMetrics), cv_model, feats, lab
 
 

@@ -87,7 +87,10 @@ def train_forest_run(spark: SparkSession, records: DataFrame, out_dir: str):
     """
     train, test = split_records(spark, records, out_dir)
     train = train.cache()
-    model = M.fit_forest(train, encoding_data=records)
+    try:
+        model = M.fit_forest(train, encoding_data=records)
+    finally:
+        train.unpersist()
     path = os.path.join(out_dir, "model")
     model.write().save(path)
     return model, train, test, path
@@ -175,7 +178,10 @@ def tune_buying_classifier(spark: SparkSession, tables_dir: str, out_dir: str |
     records = _cars(spark, tables_dir)
     train, test = split_records(spark, records, out_dir)
     train = FT.stratified_folds(train).cache()
-    scores, cv_model, feats, lab = M.tune_forest(train, records)
+    try:
+        scores, cv_model, feats, lab = M.tune_forest(train, records)
+    finally:
+        train.unpersist()
     best_i = max(range(len(scores)), key=lambda i: (scores[i], -M.TUNING_FRACTIONS[i]))
     best = cv_model.bestModel
     decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=lab.labels)
