@@ -19,6 +19,11 @@ PUBLISHED_COLUMNS = ("name", "first_name", "last_name", "email", "mobile_no", "d
 FLAG_COLUMNS = ("is_valid_email", "is_valid_mobile_number", "over_18", "is_valid_name")
 
 
+def trim_columns(df: DataFrame) -> DataFrame:
+    """Every column as text with outer spaces removed, in one projection."""
+    return df.select(*[C.strip_spaces(c).alias(c) for c in df.columns])
+
+
 def decide_applications(df: DataFrame, etl_time: str | Column | None = None,
                         label_col: str = "run_label", keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean every field, compute the four checks and the decision.
@@ -122,3 +127,11 @@ def membership_id_collisions(accepted: DataFrame) -> DataFrame:
                  F.count_distinct(F.trim("email")).alias("nb_emails"),
                  F.count_distinct("etl_time").alias("nb_runs"))
             .where(F.col("nb_rows") >= 2))
+
+
+def rejection_reasons(decided: DataFrame) -> DataFrame:
+    """Per run and failed check: how many rejected rows failed it (a row may fail several)."""
+    failed = F.array_compact(F.array(*[F.when(~F.col(f), F.lit(f)) for f in FLAG_COLUMNS]))
+    return (decided.where(~F.col("is_succeed"))
+            .select("etl_time", F.explode(failed).alias("failed_check"))
+            .groupBy("etl_time", "failed_check").agg(F.count(F.lit(1)).alias("nb_rows")))

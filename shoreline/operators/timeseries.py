@@ -91,3 +91,16 @@ def daily_new_cases(days: DataFrame, ts: str = "date", keys: Sequence[str] = SER
     with_diff = series_diff(days, "cases", ts, keys, out="_d")
     return (with_diff.withColumn("new_cases", next_known("_d", ts, keys))
             .select(*keys, ts, "cases", "new_cases"))
+
+
+def series_gaps(days: DataFrame, ts: str = "date", keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Days missing between consecutive present days of each series, one row per missing day.
+
+    Each present day looks back at the previous one; the gap between them
+    is expanded with ``sequence``, so the output grows with the missing days
+    only, never with pairs of rows.
+    """
+    prev = F.lag(ts).over(_series_window(keys, ts))
+    with_prev = days.select(*keys, ts, prev.alias("_prev")).where(F.datediff(F.col(ts), F.col("_prev")) > 1)
+    missing = F.sequence(F.date_add("_prev", 1), F.date_sub(F.col(ts), 1))
+    return with_prev.select(*keys, F.explode(missing).alias("missing_date"))

@@ -83,6 +83,11 @@ def membership_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.membership_id_collisions(A.accepted_applications(decided(spark, tables_dir)))
 
 
+def application_rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected applications per run and failed check, to see why runs reject."""
+    return A.rejection_reasons(decided(spark, tables_dir))
+
+
 def profile_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, and type and non-NULL count per column, of the raw table."""
     return P.profile_table(read_table(spark, tables_dir, "applications"))
@@ -207,3 +212,11 @@ def profile_sql(table: str, columns: list[str]) -> str:
 
 APPLICATION_COLUMNS = ["run_label", "file_name", "landed_at", "name", "email", "date_of_birth", "mobile_no"]
 APPLICATIONS_PROFILE_SQL = profile_sql("applications", APPLICATION_COLUMNS)
+
+REJECTION_REASONS_SQL = f"""WITH {DECIDED_APPLICATIONS_CTE},
+failed AS (
+  SELECT etl_time, 'is_valid_email' AS failed_check FROM final WHERE NOT is_succeed AND NOT is_valid_email
+  UNION ALL SELECT etl_time, 'is_valid_mobile_number' FROM final WHERE NOT is_succeed AND NOT is_valid_mobile_number
+  UNION ALL SELECT etl_time, 'over_18' FROM final WHERE NOT is_succeed AND NOT over_18
+  UNION ALL SELECT etl_time, 'is_valid_name' FROM final WHERE NOT is_succeed AND NOT is_valid_name)
+SELECT etl_time, failed_check, count(*) AS nb_rows FROM failed GROUP BY etl_time, failed_check"""

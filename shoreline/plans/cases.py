@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoreline.operators import timeseries as TS
 from shoreline.sources import case_api as API
@@ -46,7 +47,7 @@ def select_case_range(spark: SparkSession, tables_dir: str, status: str = DEFAUL
 
 def order_case_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each series' days numbered in date order."""
-    return TS.order_series(daily_records(spark, tables_dir)).withColumn("seq", TS.F.col("seq").cast("int"))
+    return TS.order_series(daily_records(spark, tables_dir)).withColumn("seq", F.col("seq").cast("int"))
 
 
 def case_series_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,6 +60,11 @@ def case_series_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TS.series_backfill(daily_records(spark, tables_dir))
 
 
+def case_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days missing inside each series (between its first and last present day), for refetching."""
+    return TS.series_gaps(daily_records(spark, tables_dir))
+
+
 def daily_new_cases(spark: SparkSession, tables_dir: str, status: str = DEFAULT_STATUS,
                     start: dt.date = DASHBOARD_START, end: dt.date = DASHBOARD_END) -> DataFrame:
     """Daily new cases of every country series, as the case dashboard shows them."""
@@ -123,3 +129,10 @@ SELECT country, status, date, cases,
        coalesce(d, first_value(d IGNORE NULLS) OVER (PARTITION BY country, status ORDER BY date
                 ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)) AS new_cases
 FROM d"""
+
+CASE_SERIES_GAPS_SQL = f"""WITH {USABLE_RESPONSES_CTE},
+bounds AS (SELECT country, status, min(date) AS lo, max(date) AS hi FROM days GROUP BY country, status),
+calendar AS (SELECT country, status, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d
+             FROM bounds)
+SELECT c.country, c.status, c.d AS missing_date FROM calendar c
+WHERE NOT EXISTS (SELECT 1 FROM days x WHERE x.country = c.country AND x.status = c.status AND x.date = c.d)"""

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 SUPPORTED_FORMATS = ("csv", "json", "parquet")
@@ -63,30 +62,10 @@ def read_batch(spark: SparkSession, path, fmt: str = "csv",
     elif fmt == "json":
         df = scan_json(spark, path, names)
     else:
-        df = scan_parquet(spark, path)
-        df = df.select(*[F.col(n).cast("string").alias(n) for n in names])
+        df = spark.read.schema(text_schema(names)).parquet(path)
     return df
 
 
-def run_label_from_path(path_col: Column | None = None) -> Column:
-    """The run label of a file: the name of its parent folder.
-
-    A Hive-style folder name (``run_label=20230210T000000``) gives the part
-    after ``=``, so both plain and partitioned layouts work.
-    """
-    path_col = F.col("_metadata.file_path") if path_col is None else path_col
-    return F.regexp_extract(path_col, r"/(?:[^/=]+=)?([^/]+)/[^/]+$", 1)
-
-
-def read_labelled_batches(spark: SparkSession, paths: Sequence[str], fmt: str = "csv",
-                          names: Sequence[str] = APPLICATION_FIELDS) -> DataFrame:
-    """Read many run folders in one scan, adding ``run_label`` from each file's folder."""
-    df = read_batch(spark, list(paths), fmt, names) if check_format(fmt) != "parquet" else \
-        spark.read.parquet(*paths)
-    cols = [F.col(n).cast("string").alias(n) for n in names]
-    return df.select(run_label_from_path().alias("run_label"), *cols)
-
-
 def write_run_partitions(df: DataFrame, path: str, partition_col: str = "etl_time") -> None:
     """Write Parquet partitioned by run, replacing only the runs present in ``df``."""
     (df.write.option("partitionOverwriteMode", "dynamic")

@@ -110,9 +110,17 @@ def test_rerun_replaces_only_its_run_and_empties_a_side(spark, scratch):
     assert result_set(R.read_outputs(spark, out)) == once
 
 
-def test_read_labelled_batches_takes_label_from_folder(spark, scratch):
+def test_read_runs_takes_label_from_folder(spark, scratch):
     land(spark, os.path.join(scratch, "in"), "20230210T010000", ROWS[:2], "csv")
     df = R.read_runs(spark, os.path.join(scratch, "in"), "csv")
     assert {r[0] for r in df.select("run_label").collect()} == {"20230210T010000"}
     assert df.where(F.col("name").isNull()).count() == 0
-    assert files.run_label_from_path is not None
+
+
+def test_empty_parquet_folder_gives_empty_typed_outputs(spark, scratch):
+    path = os.path.join(scratch, "in")
+    spark.createDataFrame([], SCHEMA).write.parquet(path)
+    got = R.process_application_batch(spark, path, os.path.join(scratch, "out"), "parquet",
+                                      etl_time="20230101000000")
+    assert got.count() == 0 and "accepted" in got.columns
+    assert files.check_format("PARQUET") == "parquet"

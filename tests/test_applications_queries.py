@@ -32,3 +32,9 @@ def test_run_stats_match_sql(spark, request, which):
     cols = ["etl_time", "nb_rows", "percent_valid_email", "percent_valid_mobile_number", "percent_over_18",
             "percent_succeed_application"]
     assert_same_rows(Q.application_run_stats(spark, tables), Q.RUN_STATS_WITHOUT_PATH_SQL, tables, cols)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_rejection_reasons_match_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert assert_same_rows(Q.application_rejection_reasons(spark, tables), Q.REJECTION_REASONS_SQL, tables) > 0

@@ -19,3 +19,9 @@ CASES = [
 def test_query_matches_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert assert_same_rows(query(spark, tables), sql, tables) > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_series_gaps_match_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(Q.case_series_gaps(spark, tables), Q.CASE_SERIES_GAPS_SQL, tables)
