@@ -27,10 +27,10 @@ def select_features(df: DataFrame, label: str = LABEL, features: Sequence[str] =
     return df.select(key, F.col(label).alias("label"), *features)
 
 
-def feature_indexers(features: Sequence[str] = FEATURES) -> list[StringIndexer]:
-    """One indexer per feature; categories sorted by text, unknown ones refused."""
-    return [StringIndexer(inputCol=f, outputCol=f"{f}__idx", stringOrderType="alphabetAsc",
-                          handleInvalid="error") for f in features]
+def feature_indexer(features: Sequence[str] = FEATURES) -> StringIndexer:
+    """One indexer for all features, fitted in a single pass; categories sorted by text, unknown ones refused."""
+    return StringIndexer(inputCols=list(features), outputCols=[f"{f}__idx" for f in features],
+                         stringOrderType="alphabetAsc", handleInvalid="error")
 
 
 def label_indexer(label: str = LABEL, out: str = "label_index") -> StringIndexer:
@@ -40,16 +40,21 @@ def label_indexer(label: str = LABEL, out: str = "label_index") -> StringIndexer
 
 def one_hot_stages(features: Sequence[str] = FEATURES, out: str = "features") -> list:
     """Indexers, a one-hot encoder keeping every category, and the assembler."""
-    idx = feature_indexers(features)
+    idx = feature_indexer(features)
     enc = OneHotEncoder(inputCols=[f"{f}__idx" for f in features], outputCols=[f"{f}__vec" for f in features],
                         dropLast=False, handleInvalid="error")
     asm = VectorAssembler(inputCols=[f"{f}__vec" for f in features], outputCol=out)
-    return [*idx, enc, asm]
+    return [idx, enc, asm]
 
 
-def indicator_names(indexer_models, features: Sequence[str] = FEATURES) -> list[str]:
+def feature_categories(model) -> list[list[str]]:
+    """Sorted categories per feature, from a fitted encoding pipeline (its first stage is the indexer)."""
+    return [list(c) for c in model.stages[0].labelsArray]
+
+
+def indicator_names(categories: Sequence[Sequence[str]], features: Sequence[str] = FEATURES) -> list[str]:
     """``feature_category`` names in the order of the assembled vector."""
-    return [f"{f}_{label}" for f, m in zip(features, indexer_models) for label in m.labels]
+    return [f"{f}_{label}" for f, cats in zip(features, categories) for label in cats]
 
 
 def one_hot_long(df: DataFrame, features: Sequence[str] = FEATURES, key: str = KEY) -> DataFrame:
@@ -60,7 +65,7 @@ def one_hot_long(df: DataFrame, features: Sequence[str] = FEATURES, key: str = K
     fitted categories, so no join is needed.
     """
     model = Pipeline(stages=one_hot_stages(features)).fit(df)
-    names = indicator_names(model.stages[:len(features)], features)
+    names = indicator_names(feature_categories(model), features)
     encoded = model.transform(df).select(key, F.posexplode(vector_to_array("features")).alias("pos", "value"))
     name_at = F.array(*[F.lit(n) for n in names])
     return encoded.select(key, F.get(name_at, F.col("pos")).alias("indicator"), "value")

@@ -37,6 +37,15 @@ TUNING_PARAMS = {"numTrees": 10, "maxDepth": 3, "seed": FT.SPLIT_SEED}
 MAX_NODE_FRACTION = 0.4999
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's parallelism.
+
+    Tree training runs one task per input partition; a small training set
+    read back from one file would otherwise train on a single core.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit_encoders(data: DataFrame):
     """Feature encoders and the label indexer, fitted on all records as the notebook does."""
     feats = Pipeline(stages=FT.one_hot_stages()).fit(data)
@@ -54,10 +63,14 @@ def fit_forest(train: DataFrame, encoding_data: DataFrame | None = None, **param
     params = {**FOREST_PARAMS, **TRAINING_SETTINGS, **params}
     feats, lab = fit_encoders(train if encoding_data is None else encoding_data)
     if params.get("featureSubsetStrategy") == "sqrt":
-        n_features = sum(len(m.labels) for m in feats.stages[:len(FT.FEATURES)])
+        n_features = sum(len(c) for c in FT.feature_categories(feats))
         params["featureSubsetStrategy"] = str(max(1, math.isqrt(n_features)))
     forest = RandomForestClassifier(featuresCol="features", labelCol="label_index", **params)
-    fitted_forest = forest.fit(lab.transform(feats.transform(train)))
+    encoded = spread(lab.transform(feats.transform(train)).select("features", "label_index")).cache()
+    try:
+        fitted_forest = forest.fit(encoded)
+    finally:
+        encoded.unpersist()
     decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=lab.labels)
     return PipelineModel(stages=[*feats.stages, fitted_forest, decode])
 
@@ -67,7 +80,7 @@ def label_names(model: PipelineModel) -> list[str]:
 
 
 def feature_names(model: PipelineModel, features: Sequence[str] = FT.FEATURES) -> list[str]:
-    return FT.indicator_names(model.stages[:len(features)], features)
+    return FT.indicator_names(FT.feature_categories(model), features)
 
 
 def forest_stage(model: PipelineModel):
@@ -159,15 +172,19 @@ def tune_forest(train: DataFrame, encoding_data: DataFrame, fractions: Sequence[
                                                   metricName="accuracy")
     cv = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
                         foldCol=fold_col, parallelism=parallelism, seed=FT.SPLIT_SEED)
-    cv_model = cv.fit(lab.transform(feats.transform(train)))
+    encoded = spread(lab.transform(feats.transform(train)).select("features", "label_index", fold_col)).cache()
+    try:
+        cv_model = cv.fit(encoded)
+    finally:
+        encoded.unpersist()
     return list(cv_model.avgMetrics), cv_model, feats, lab
 
 
 def valid_inputs(model: PipelineModel, features: Sequence[str] = FT.FEATURES):
     """Condition that every feature value is a category the model knows."""
     cond = F.lit(True)
-    for f, m in zip(features, model.stages[:len(features)]):
-        cond = cond & F.coalesce(F.col(f).isin(*m.labels), F.lit(False))
+    for f, cats in zip(features, FT.feature_categories(model)):
+        cond = cond & F.coalesce(F.col(f).isin(*cats), F.lit(False))
     return cond
 
 

@@ -80,19 +80,18 @@ def stratified_split_cars(spark: SparkSession, tables_dir: str, out_dir: str | N
             .unionByName(test.select(FT.KEY, FT.LABEL, F.lit("test").alias("split"))))
 
 
-def train_forest_run(spark: SparkSession, records: DataFrame, out_dir: str):
-    """Split, fit the forest (encoders fitted on all records), save model and splits.
+def train_forest_run(spark: SparkSession, records: DataFrame, out_dir: str, save_model: bool = True):
+    """Split (both splits saved), fit the forest with encoders fitted on all records, and save the model.
 
-    Returns ``(model, train, test, model_path)``.
+    Returns ``(model, train, test, model_path)``; the path is None when the
+    model is not saved.
     """
     train, test = split_records(spark, records, out_dir)
-    train = train.cache()
-    try:
-        model = M.fit_forest(train, encoding_data=records)
-    finally:
-        train.unpersist()
-    path = os.path.join(out_dir, "model")
-    model.write().save(path)
+    model = M.fit_forest(train, encoding_data=records)
+    path = None
+    if save_model:
+        path = os.path.join(out_dir, "model")
+        model.write().save(path)
     return model, train, test, path
 
 
@@ -104,14 +103,14 @@ def scored_test_split(model: PipelineModel, test: DataFrame) -> DataFrame:
 def train_buying_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the price-band forest on the training split and predict the test split."""
     out_dir = out_dir or new_work_dir(spark, "car-forest")
-    model, _, test, _ = train_forest_run(spark, _cars(spark, tables_dir), out_dir)
+    model, _, test, _ = train_forest_run(spark, _cars(spark, tables_dir), out_dir, save_model=False)
     return scored_test_split(model, test).select(FT.KEY, FT.LABEL, "predicted", "score")
 
 
 def forest_feature_importances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The trained forest's normalized importance of every named indicator."""
     out_dir = out_dir or new_work_dir(spark, "car-forest")
-    model, *_ = train_forest_run(spark, _cars(spark, tables_dir), out_dir)
+    model, *_ = train_forest_run(spark, _cars(spark, tables_dir), out_dir, save_model=False)
     return M.feature_importances(spark, model, 21)
 
 
@@ -123,14 +122,14 @@ def _confusion(spark: SparkSession, model: PipelineModel, test: DataFrame) -> Da
 def confusion_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts of every (predicted, actual) label pair on the test split, zeros included."""
     out_dir = out_dir or new_work_dir(spark, "car-forest")
-    model, _, test, _ = train_forest_run(spark, _cars(spark, tables_dir), out_dir)
+    model, _, test, _ = train_forest_run(spark, _cars(spark, tables_dir), out_dir, save_model=False)
     return _confusion(spark, model, test)
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-label precision, recall, F1 and support, with accuracy and averages, on the test split."""
     out_dir = out_dir or new_work_dir(spark, "car-forest")
-    model, _, test, _ = train_forest_run(spark, _cars(spark, tables_dir), out_dir)
+    model, _, test, _ = train_forest_run(spark, _cars(spark, tables_dir), out_dir, save_model=False)
     return M.classification_metrics(_confusion(spark, model, test))
 
 
@@ -177,11 +176,7 @@ def tune_buying_classifier(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or new_work_dir(spark, "car-tuning")
     records = _cars(spark, tables_dir)
     train, test = split_records(spark, records, out_dir)
-    train = FT.stratified_folds(train).cache()
-    try:
-        scores, cv_model, feats, lab = M.tune_forest(train, records)
-    finally:
-        train.unpersist()
+    scores, cv_model, feats, lab = M.tune_forest(FT.stratified_folds(train), records)
     best_i = max(range(len(scores)), key=lambda i: (scores[i], -M.TUNING_FRACTIONS[i]))
     best = cv_model.bestModel
     decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=lab.labels)

@@ -68,10 +68,17 @@ def test_confusion_and_metrics_from_rule_predictions(spark):
     assert rep["weighted avg"]["recall"] == pytest.approx((3 * 2 / 3 + 2 * 1 / 2 + 1) / 6)
 
 
+def test_forest_rows(spark, sf001, scratch):
+    out = Q.train_buying_forest(spark, sf001, out_dir=scratch)
+    assert out.columns == ["eval_id", "buying", "predicted", "score"]
+    assert out.count() == out.select("eval_id").distinct().count() > 0
+
+
 def test_forest_properties(spark, sf001, scratch):
     """Beats the majority class, importances sum to 1, the reloaded model agrees, scores are probabilities."""
-    out = Q.train_buying_forest(spark, sf001, out_dir=scratch)
-    rows = out.collect()
+    records = spark.read.parquet(f"{sf001}/car_evaluations.parquet")
+    model, _, test, _ = Q.train_forest_run(spark, records, scratch)
+    rows = Q.scored_test_split(model, test).collect()
     acc = sum(r["buying"] == r["predicted"] for r in rows) / len(rows)
     assert acc >= 0.30
     assert all(0.25 <= r["score"] <= 1.0 and r["predicted"] in {"high", "low", "med", "vhigh"} for r in rows)
@@ -92,8 +99,9 @@ def test_persisted_model_predicts_the_same(spark, sf001, scratch):
 def test_scoring_handles_unknown_inputs(spark, sf001, scratch):
     from pyspark.ml import PipelineModel
     from shoreline.operators import models as M
-    Q.train_buying_forest(spark, sf001, out_dir=scratch)
-    model = PipelineModel.load(f"{scratch}/model")
+    records = spark.read.parquet(f"{sf001}/car_evaluations.parquet")
+    _, _, _, path = Q.train_forest_run(spark, records, scratch)
+    model = PipelineModel.load(path)
     # made-up scoring requests, including unknown and badly cased values
     req = spark.createDataFrame([
         (1, "MED", "2", "small", "low", "unacc"), (2, "med", "2", "small", "low", "unacc"),
