@@ -93,7 +93,7 @@ def profile_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.profile_table(read_table(spark, tables_dir, "applications"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ check SQL
 # DuckDB statements over the table registered as a view named
 # ``applications``; the tests compare each query with its statement.
 

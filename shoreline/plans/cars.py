@@ -190,7 +190,7 @@ def tune_buying_classifier(spark: SparkSession, tables_dir: str, out_dir: str |
         rows, "min_fraction double, mean_accuracy double, is_best boolean, test_accuracy double")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ check SQL
 
 CAR_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, \"{c}\" AS value, count(*) AS nb FROM car_evaluations "

@@ -72,7 +72,7 @@ def daily_new_cases(spark: SparkSession, tables_dir: str, status: str = DEFAULT_
     return TS.daily_new_cases(days)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ check SQL
 
 _RECORD_TYPE = ("STRUCT(Country VARCHAR, CountryCode VARCHAR, Status VARCHAR, Cases BIGINT, \"Date\" VARCHAR)[]")
 

@@ -85,7 +85,7 @@ def load_sales_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return K.union_all(report)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ check SQL
 
 _NOT_NULL_RULES = [(t, c) for t in SALES_TABLES for c in K.not_null_columns(t)]
 _LENGTH_RULES = [(t, c, n) for t, lim in K.MAX_LENGTHS.items() for c, n in lim.items()]

@@ -64,7 +64,7 @@ def sales_by_member_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sales_by_member_status(members, orders, lines)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ check SQL
 # DuckDB statements over views named after the tables.
 
 _LINES_CTE = """lines AS (SELECT DISTINCT id, order_id, item_id, total_items_price, total_items_weight

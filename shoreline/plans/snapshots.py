@@ -56,7 +56,7 @@ def mask_member_data(spark: SparkSession, tables_dir: str, salt: str = "analytic
     return N.mask_member_data(read_table(spark, tables_dir, "members"), salt)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ check SQL
 
 COMPLETED_ORDERS_SQL = """WITH done AS (
   SELECT order_id, max(updated_at) AS completed_at FROM order_updates

@@ -51,7 +51,7 @@ def upload_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.upload_metadata(uploads)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ check SQL
 
 RETENTION_ACTIONS_SQL = """SELECT DISTINCT upload_id, object_key, landed_at,
        CAST(uploaded_at AT TIME ZONE 'UTC' AS DATE) AS upload_date,
