@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.operators import constraints as K
-from shoreline.session import new_work_dir
+from shoreline.session import checkpoint_root, new_work_dir
 from shoreline.sources.tables import read_table
 
 SALES_TABLES = ("members", "catalog_items", "shop_orders", "order_lines")
@@ -39,11 +39,15 @@ def load_sales_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | Non
     NOT NULL or length rule, repeats a unique key (every row carrying a
     repeated key is refused, since none can be told apart as the right
     one; exact copies of order lines are loaded once), or points to a
-    missing parent. Accepted rows go to ``<out>/<table>``, refused rows
+    missing parent. Surrogate keys are drawn once: the checked rows are
+    checkpointed to the shared checkpoint folder (which also survives the
+    loss of an executor), so both outputs see the same keys; later tables
+    check their foreign keys against the written parents. Accepted rows go to ``<out>/<table>``, refused rows
     with their reasons to ``<out>/quarantine/<table>``. Returns one row
     per (table, outcome, reason) with its row count.
     """
     out_dir = out_dir or new_work_dir(spark, "sales-snapshot")
+    checkpoint_root(spark)
     raw = {n: read_table(spark, tables_dir, n) for n in SALES_TABLES}
     raw["order_lines"] = raw["order_lines"].dropDuplicates()
     typed = {n: K.conform_table(K.apply_defaults(K.assign_surrogate_keys(df), n), n) for n, df in raw.items()}
@@ -67,7 +71,7 @@ def load_sales_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | Non
                 df = df.join(parents, df[fk] == parents[f"_pk_{fk}"], "left").drop(f"_pk_{fk}")
                 reasons.append(F.when(F.col(fk).isNotNull() & F.col(f"_has_{fk}").isNull(),
                                       F.lit(f"foreign_key:{fk_name}")))
-        df = df.withColumn("_reasons", F.array_compact(F.array(*reasons)))
+        df = df.withColumn("_reasons", F.array_compact(F.array(*reasons))).checkpoint()
         table_cols = [f.name for f in K.SALES_SCHEMAS[name].fields]
         good_path = os.path.join(out_dir, name)
         df.where(F.size("_reasons") == 0).select(*table_cols).write.mode("errorifexists").parquet(good_path)
