@@ -5,8 +5,9 @@ every application with native expressions, and writes:
 
 * ``<out>/accepted`` and ``<out>/rejected``: the nine published columns as
   Parquet, partitioned by ``etl_time``. Only the runs being processed are
-  replaced (dynamic partition overwrite); a run with no rows on a side gets
-  an empty partition, so no row is ever left on both sides after a rerun.
+  replaced (dynamic partition overwrite); when a rerun leaves a run with no
+  rows on a side, that side's stored partition is emptied, so no row is ever
+  left on both sides.
 * ``<out>/stats``: one quality row per run as headerless CSV, either appended
   to a log (the hourly job) or replaced per run (backfills and the stream).
 
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 
 from shoreline.operators import applications as A
 from shoreline.sources import files
-from shoreline.streaming.common import read_if_exists
+from shoreline.sources.tables import read_if_exists
 
 LABEL = "run_label"
 PUBLISHED_SCHEMA = T.StructType([
@@ -53,7 +54,8 @@ def default_etl_time() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
 
 
-def run_schema(fmt: str) -> T.StructType:
+def run_schema() -> T.StructType:
+    """The raw fields as text plus the run label taken from the folder name."""
     return files.text_schema([*files.APPLICATION_FIELDS, LABEL])
 
 
@@ -63,7 +65,7 @@ def read_runs(spark: SparkSession, root: str, fmt: str = "csv", labels: Iterable
     With ``labels`` only those run folders are read (partition pruning).
     """
     fmt = files.check_format(fmt)
-    reader = spark.read.schema(run_schema(fmt))
+    reader = spark.read.schema(run_schema())
     if fmt == "csv":
         reader = reader.option("header", "true")
     df = reader.format(fmt).load(root)

@@ -23,7 +23,7 @@ def start_application_ingest(spark: SparkSession, root: str, out_dir: str, check
                              processing_time: str = "1 minute") -> StreamingQuery:
     """Start the ingest; with ``available_now`` it stops once the landed files are processed."""
     fmt = files.check_format(fmt)
-    reader = spark.readStream.schema(R.run_schema(fmt)).format(fmt)
+    reader = spark.readStream.schema(R.run_schema()).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
     if max_files_per_trigger:

@@ -2,26 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-    """The dataset at ``path``, or None when nothing has been written there yet."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        df = reader.load(path)
-        df.schema  # resolves the path
-        return df
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process what has landed, then surface any failure."""
     query.awaitTermination()

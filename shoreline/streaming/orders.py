@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoreline.operators import snapshots as N
-from shoreline.streaming.common import read_if_exists
+from shoreline.sources.tables import read_if_exists
 
 ORDER_COLUMNS = ("id", "member_id", "created_at", "updated_at", "status")
 
