@@ -1,8 +1,9 @@
 """Sales queries: joins of orders, lines and members; spending and item popularity.
 
 Order lines may arrive as exact copies sharing an ``id``; every job counts a
-line once. The copies are removed inside the shuffle the job needs anyway
-(by order id), never by a separate pass over the line table.
+line once. Copies are collapsed map-side before any shuffle, and per-order
+sums are merged map-side too, so neither a large group of copies nor one
+very large order lands whole on a single task.
 """
 
 from __future__ import annotations
@@ -12,16 +13,15 @@ from pyspark.sql import functions as F
 
 
 def distinct_lines_by_order(order_lines: DataFrame, *cols: str) -> DataFrame:
-    """Lines with a known order, one per line id, hash-partitioned by ``order_id``.
+    """Lines with a known order, one per line id.
 
-    Copies are identical rows sharing ``id`` (and therefore ``order_id``),
-    so a ``distinct`` over the kept columns removes them inside the
-    order-id partitioning with a hash aggregate and no second shuffle, and
-    later aggregations or joins by ``order_id`` reuse the same partitioning.
+    Copies are identical rows sharing ``id``, so a ``distinct`` over the
+    kept columns removes them; it is planned as a map-side dedupe before the
+    shuffle, so even a group of copies holding a large share of all lines
+    is collapsed within each task before anything moves.
     """
     keep = ["order_id", "id", *[c for c in cols if c not in ("order_id", "id")]]
-    lines = order_lines.select(*keep).where(F.col("order_id").isNotNull())
-    return lines.repartition("order_id").distinct()
+    return order_lines.select(*keep).where(F.col("order_id").isNotNull()).distinct()
 
 
 def line_totals_by_order(order_lines: DataFrame) -> DataFrame:
@@ -39,12 +39,24 @@ def known_member_ids(members: DataFrame) -> DataFrame:
 
 
 def orders_with_lines(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Every order with each of its distinct lines; orders without lines keep one NULL row."""
+    """Every order with each of its distinct lines; orders without lines keep one NULL row.
+
+    Written as an inner join plus the orders that have no line, rather than
+    a left join: adaptive execution can split a skewed partition of either
+    side of an inner join (one order with a huge number of lines), but never
+    the non-preserved side of an outer join.
+    """
     lines = distinct_lines_by_order(order_lines, "item_id", "total_items_price", "total_items_weight")
     o = orders.select(F.col("id").alias("order_id"), "member_id", "status", "created_at")
-    return (o.join(lines, "order_id", "left")
-            .select("order_id", "member_id", "status", "created_at", F.col("id").alias("line_id"),
-                    "item_id", "total_items_price", "total_items_weight"))
+    cols = ["order_id", "member_id", "status", "created_at", F.col("id").alias("line_id"),
+            "item_id", "total_items_price", "total_items_weight"]
+    matched = o.join(lines, "order_id").select(*cols)
+    ordered = lines.select("order_id").distinct()
+    alone = o.join(ordered, "order_id", "left_anti").select(
+        "order_id", "member_id", "status", "created_at", F.lit(None).cast("string").alias("line_id"),
+        F.lit(None).cast("string").alias("item_id"), F.lit(None).cast("decimal(18,2)").alias("total_items_price"),
+        F.lit(None).cast("decimal(18,3)").alias("total_items_weight"))
+    return matched.unionByName(alone)
 
 
 def orders_of_members(orders: DataFrame, members: DataFrame) -> DataFrame:
