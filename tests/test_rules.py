@@ -18,6 +18,7 @@ def evaluate(spark, values, expr, type_="string"):
     return [r[0] for r in one_column(spark, values, type_).select(expr(F.col("v"))).collect()]
 
 
+# Made-up addresses, names and numbers, written to hit each rule's edge cases.
 @pytest.mark.parametrize("email,default,strict", [
     ("Allison_Guzman@jackson-frazier.com", True, True),
     ("Allison@jackson-frazier.net", True, True),
