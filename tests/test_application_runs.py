@@ -124,3 +124,16 @@ def test_empty_parquet_folder_gives_empty_typed_outputs(spark, scratch):
                                       etl_time="20230101000000")
     assert got.count() == 0 and "accepted" in got.columns
     assert files.check_format("PARQUET") == "parquet"
+
+
+def test_command_line(spark, scratch, capsys):
+    from shoreline.__main__ import main
+    path = land(spark, os.path.join(scratch, "in"), "R", ROWS, "json")
+    out = os.path.join(scratch, "out")
+    assert main(["process", "--input", path, "--output", out, "--format", "json", "--etl-time", "R",
+                 "--no-stats"], spark) == 0
+    assert capsys.readouterr().out.strip() == "accepted 4 rejected 2"
+    assert not os.path.exists(os.path.join(out, "stats"))
+    assert main(["backfill", "--root", os.path.join(scratch, "in"), "--output", out, "--runs", "R",
+                 "--format", "json"], spark) == 0
+    assert R.read_stats(spark, out, replaced=True).count() == 1
