@@ -111,3 +111,33 @@ def test_scoring_handles_unknown_inputs(spark, sf001, scratch):
     got = {r["query_id"]: (r["buying"], r["score"]) for r in M.score_table(model, req).collect()}
     assert got[1] == got[2] and got[1][0] in {"high", "low", "med", "vhigh"}
     assert all(got[i] == (None, None) for i in (3, 4, 5, 6))
+
+
+def test_tuning_picks_one_best_and_saves_it(spark, sf001, scratch):
+    rows = Q.tune_buying_classifier(spark, sf001, out_dir=scratch).collect()
+    assert sorted(r["min_fraction"] for r in rows) == [0.2, 0.5]
+    assert sum(r["is_best"] for r in rows) == 1
+    best = [r for r in rows if r["is_best"]][0]
+    assert all(0.0 <= r["mean_accuracy"] <= 1.0 for r in rows)
+    assert best["mean_accuracy"] == max(r["mean_accuracy"] for r in rows)
+    assert 0.0 <= best["test_accuracy"] <= 1.0
+    assert all(r["test_accuracy"] is None for r in rows if not r["is_best"])
+    from pyspark.ml import PipelineModel
+    assert PipelineModel.load(f"{scratch}/best_model") is not None
+
+
+def test_notebook_job_from_headerless_text(spark, sf001, scratch):
+    cars = spark.read.parquet(f"{sf001}/car_evaluations.parquet")
+    text = f"{scratch}/car.data"
+    cars.select(*Q.CAR_COLUMNS).write.option("header", "false").csv(text)
+    report, model_path = Q.train_evaluate_from_text(spark, text, out_dir=f"{scratch}/run")
+    rows = {r["label"]: r for r in report.collect()}
+    n = cars.count()
+    assert set(rows) == {"high", "low", "med", "vhigh", "accuracy", "macro avg", "weighted avg"}
+    assert sum(rows[c]["support"] for c in ("high", "low", "med", "vhigh")) == math.ceil(0.3 * n)
+    for c in ("high", "low", "med", "vhigh"):
+        p, r, f = rows[c]["precision"], rows[c]["recall"], rows[c]["f1"]
+        assert f == pytest.approx(0 if p + r == 0 else 2 * p * r / (p + r))
+    assert rows["accuracy"]["f1"] > 0.30
+    scored = Q.score_requests(spark, model_path, spark.read.parquet(f"{sf001}/car_queries.parquet"))
+    assert scored.count() == spark.read.parquet(f"{sf001}/car_queries.parquet").count()
