@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 
 from shoreline.operators import applications as A
 from shoreline.sources import files
-from shoreline.sources.tables import read_if_exists
 
 LABEL = "run_label"
 PUBLISHED_SCHEMA = T.StructType([
@@ -62,15 +61,17 @@ def run_schema() -> T.StructType:
 def read_runs(spark: SparkSession, root: str, fmt: str = "csv", labels: Iterable[str] | None = None) -> DataFrame:
     """All rows of a landing root, with ``run_label`` from the folders and ``input_path`` per file.
 
-    With ``labels`` only those run folders are read (partition pruning).
+    With ``labels`` only those run folders are listed and read; labels
+    without a folder give no rows.
     """
     fmt = files.check_format(fmt)
-    reader = spark.read.schema(run_schema())
+    reader = spark.read.schema(run_schema()).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    df = reader.format(fmt).load(root)
-    if labels is not None:
-        df = df.where(F.col(LABEL).isin(list(labels)))
+    df = reader.load(root) if labels is None else files.read_partitions(reader, root, LABEL, labels)
+    if df is None:
+        schema = T.StructType([*run_schema().fields, T.StructField("input_path", T.StringType())])
+        return spark.createDataFrame([], schema)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]+$", 1)
     return df.select(*files.APPLICATION_FIELDS, LABEL, folder.alias("input_path"))
 
@@ -80,9 +81,10 @@ def read_run_folder(spark: SparkSession, path: str, fmt: str = "csv") -> DataFra
     return files.read_batch(spark, path, fmt).withColumn("input_path", F.lit(path))
 
 
-def existing_runs(spark: SparkSession, path: str) -> set[str]:
-    """Run labels that already have a partition under ``path`` (from the file listing only)."""
-    stored = read_if_exists(spark, path, T.StructType(PUBLISHED_SCHEMA.fields[:-1]))
+def existing_runs(spark: SparkSession, path: str, labels: Iterable[str]) -> set[str]:
+    """Which of ``labels`` already have a partition under ``path`` (a listing of just those folders)."""
+    reader = spark.read.schema(T.StructType(PUBLISHED_SCHEMA.fields[:-1])).format("parquet")
+    stored = files.read_partitions(reader, path, "etl_time", labels)
     if stored is None:
         return set()
     found = set()
@@ -100,14 +102,13 @@ def _write_empty_sides(spark: SparkSession, out_dir: str, decided: DataFrame, la
     this a rerun whose rows all moved to the other side would leave them on
     both sides.
     """
-    stored = {side: existing_runs(spark, os.path.join(out_dir, side)) for side in SIDES}
-    if not any(stored.values()):
-        return
     counts = {r["etl_time"]: (r["n_ok"], r["n"]) for r in
               decided.groupBy("etl_time").agg(F.sum(F.col("is_succeed").cast("long")).alias("n_ok"),
                                               F.count(F.lit(1)).alias("n")).collect()}
     labels = set(labels) | set(counts)
-    present = {side: runs & labels for side, runs in stored.items()}
+    present = {side: existing_runs(spark, os.path.join(out_dir, side), labels) for side in SIDES}
+    if not any(present.values()):
+        return
     empty = spark.createDataFrame([], T.StructType(PUBLISHED_SCHEMA.fields[:-1]))
     for side, labels_present in present.items():
         for label in sorted(labels_present):
@@ -152,13 +153,18 @@ def process_rows(spark: SparkSession, raw: DataFrame, out_dir: str, stats: str |
 
 
 def read_outputs(spark: SparkSession, out_dir: str, labels: Iterable[str] | None = None) -> DataFrame:
-    """Both written sides with an ``accepted`` flag, optionally only some runs."""
+    """Both written sides with an ``accepted`` flag; with ``labels`` only those runs' folders are read."""
     frames = []
     for side, ok in SIDES.items():
-        df = spark.read.schema(PUBLISHED_SCHEMA).parquet(os.path.join(out_dir, side))
-        if labels is not None:
-            df = df.where(F.col("etl_time").isin(list(labels)))
-        frames.append(df.withColumn("accepted", F.lit(ok)))
+        path = os.path.join(out_dir, side)
+        reader = spark.read.schema(PUBLISHED_SCHEMA).format("parquet")
+        if labels is None:
+            df = reader.load(path)
+        else:
+            df = files.read_partitions(reader, path, "etl_time", labels)
+            if df is None:
+                df = spark.createDataFrame([], PUBLISHED_SCHEMA)
+        frames.append(df.select(*PUBLISHED_SCHEMA.fieldNames()).withColumn("accepted", F.lit(ok)))
     return frames[0].unionByName(frames[1])
 
 

@@ -6,8 +6,10 @@ column as text, as the files were typed; nothing is inferred.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -66,6 +68,32 @@ def read_batch(spark: SparkSession, path, fmt: str = "csv",
     return df
 
 
+_GLOB_SPECIAL = re.compile(r"([\\{}\[\]*?,])")
+
+
+def partition_glob(root: str, column: str, values) -> str:
+    """A path pattern matching only the ``column=value`` folders of ``values`` under ``root``.
+
+    Reading through it lists just those folders, instead of every partition
+    of the dataset, which matters once a dataset holds years of hourly runs.
+    """
+    escaped = sorted({_GLOB_SPECIAL.sub(r"\\\1", str(v)) for v in values})
+    return f"{root.rstrip('/')}/{column}={{{','.join(escaped)}}}"
+
+
+def read_partitions(reader, root: str, column: str, values) -> DataFrame | None:
+    """Only the named partitions of a partitioned dataset (partition column kept), or None if none exist."""
+    values = list(values)
+    if not values:
+        return None
+    try:
+        return reader.option("basePath", root).load(partition_glob(root, column, values))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def write_run_partitions(df: DataFrame, path: str, partition_col: str = "etl_time") -> None:
     """Write Parquet partitioned by run, replacing only the runs present in ``df``."""
     (df.write.option("partitionOverwriteMode", "dynamic")

@@ -137,3 +137,8 @@ def test_command_line(spark, scratch, capsys):
     assert main(["backfill", "--root", os.path.join(scratch, "in"), "--output", out, "--runs", "R",
                  "--format", "json"], spark) == 0
     assert R.read_stats(spark, out, replaced=True).count() == 1
+
+
+def test_partition_glob_lists_only_named_folders():
+    assert files.partition_glob("/x/out/", "etl_time", ["B", "A", "A"]) == "/x/out/etl_time={A,B}"
+    assert files.partition_glob("/x", "k", ["a,b"]) == "/x/k={a\\,b}"
