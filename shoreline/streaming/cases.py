@@ -2,7 +2,8 @@
 
 Every micro-batch appends its usable daily records to a record log
 partitioned by series, then recomputes only the series it touched from the
-whole log and replaces their partitions of the result. A later fetch wins
+log (listing only those series' folders) and replaces their partitions of
+the result. A later fetch wins
 whatever the arrival order, a revised figure updates its day and the
 neighbouring differences, and a replayed batch only repeats identical log
 rows, which the latest-fetch rule ignores.
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoreline.operators import timeseries as TS
 from shoreline.sources import case_api as API
+from shoreline.sources import files
 
 LOG_KEYS = ("series_status", "series_country")
 
@@ -41,7 +43,11 @@ def start_case_stream(spark: SparkSession, landing: str, schema, out_dir: str, c
         touched = [tuple(r) for r in recs.select(*LOG_KEYS).distinct().collect()]
         if not touched:
             return
-        log = spark.read.parquet(log_path)
+        statuses = {st for st, _ in touched}
+        countries = {c for _, c in touched}
+        log = spark.read.option("basePath", log_path).parquet(
+            files.partition_glob(log_path, "series_status", statuses) + "/" +
+            files.partition_glob("", "series_country", countries).lstrip("/"))
         cond = F.lit(False)
         for st, country in touched:
             cond = cond | ((F.col("series_status") == st) & (F.col("series_country") == country))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoreline.operators import snapshots as N
+from shoreline.sources import files
 from shoreline.sources.tables import read_if_exists
 
 ORDER_COLUMNS = ("id", "member_id", "created_at", "updated_at", "status")
@@ -51,8 +52,10 @@ def start_order_completions(spark: SparkSession, landing: str, schema, store: st
         touched = [r[0] for r in done.select("bucket").distinct().collect()]
         if not touched:
             return
-        base = spark.read.parquet(os.path.join(store, "base")).where(F.col("bucket").isin(touched))
-        log = spark.read.parquet(log_path).where(F.col("bucket").isin(touched))
+        base = files.read_partitions(spark.read.format("parquet"), os.path.join(store, "base"), "bucket", touched)
+        if base is None:
+            return
+        log = files.read_partitions(spark.read.format("parquet"), log_path, "bucket", touched)
         snap = N.complete_orders(base, log.select("order_id", "completed_at"))
         snap = snap.withColumn("bucket", bucket_of("id", buckets))
         (snap.write.option("partitionOverwriteMode", "dynamic").partitionBy("bucket")

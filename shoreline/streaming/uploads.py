@@ -1,8 +1,8 @@
 """Streaming landing of image uploads as stored objects with queryable metadata.
 
 The object store itself is the record of what has landed: each micro-batch
-drops rows already stored (an anti-join on upload id within the batch's
-upload dates, which prunes to those date partitions) and appends the rest,
+drops rows already stored (an anti-join on upload id against only the
+stored folders of the batch's upload dates) and appends the rest,
 content bytes included, partitioned by upload date. Redeliveries however
 late, replays and restarts therefore store every upload once.
 """
@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoreline.operators import snapshots as N
-from shoreline.sources.tables import read_if_exists
+from shoreline.sources import files
 
 METADATA_COLUMNS = ("upload_id", "channel", "object_key", "content_type", "size_bytes", "sha256",
                     "uploaded_at", "landed_at", "upload_date")
@@ -30,12 +31,18 @@ def start_upload_ingest(spark: SparkSession, landing: str, schema, store: str, c
     stream = reader.parquet(landing)
 
     def land(batch: DataFrame, batch_id: int):
-        rows = batch.dropDuplicates(["upload_id"])
-        objects = N.upload_metadata(rows, keep=("content", "uploader_ref"))
-        stored = read_if_exists(spark, store)
-        if stored is not None:
-            objects = objects.join(stored.select("upload_date", "upload_id"), ["upload_date", "upload_id"], "left_anti")
-        objects.write.mode("append").partitionBy("upload_date").parquet(store)
+        rows = batch.dropDuplicates(["upload_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            dates = [r[0].isoformat() for r in
+                     rows.select(N.utc_date("uploaded_at").alias("d")).distinct().collect()]
+            objects = N.upload_metadata(rows, keep=("content", "uploader_ref"))
+            stored = files.read_partitions(spark.read.format("parquet"), store, "upload_date", dates)
+            if stored is not None:
+                objects = objects.join(stored.select("upload_date", "upload_id"), ["upload_date", "upload_id"],
+                                       "left_anti")
+            objects.write.mode("append").partitionBy("upload_date").parquet(store)
+        finally:
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
