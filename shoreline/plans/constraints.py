@@ -31,6 +31,41 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.union_all([K.duplicate_keys(read_table(spark, tables_dir, t), t, c) for t, c in K.UNIQUE_KEYS])
 
 
+def refusal_reasons(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """Adds ``_reasons``, the rules a typed row of table ``name`` breaks (empty when it may be loaded).
+
+    Repeated unique keys are found with a partially aggregated count and
+    joined back; foreign keys are checked against the already loaded
+    parent tables in ``parents``.
+    """
+    reasons = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in K.not_null_columns(name)]
+    reasons += [F.when(F.length(c) > n, F.lit(f"max_length:{c}")) for c, n in K.MAX_LENGTHS.get(name, {}).items()]
+    for table, c in K.UNIQUE_KEYS:
+        if table == name:
+            dups = K.duplicate_keys(df, table, c).select(F.col("key_value").alias(f"_dup_{c}"),
+                                                         F.lit(True).alias(f"_is_dup_{c}"))
+            df = df.join(dups, df[c] == dups[f"_dup_{c}"], "left").drop(f"_dup_{c}")
+            reasons.append(F.when(F.col(f"_is_dup_{c}"), F.lit(f"duplicate:{c}")))
+    for fk_name, child, fk, parent, pk in K.FOREIGN_KEYS:
+        if child == name:
+            known = parents[parent].select(F.col(pk).alias(f"_pk_{fk}"), F.lit(True).alias(f"_has_{fk}"))
+            df = df.join(known, df[fk] == known[f"_pk_{fk}"], "left").drop(f"_pk_{fk}")
+            reasons.append(F.when(F.col(fk).isNotNull() & F.col(f"_has_{fk}").isNull(),
+                                  F.lit(f"foreign_key:{fk_name}")))
+    return df.withColumn("_reasons", F.array_compact(F.array(*reasons)))
+
+
+def _load_report(spark: SparkSession, name: str, loaded_path: str, refused_path: str) -> DataFrame:
+    """Rows loaded, and rows refused per reason, for one table."""
+    loaded = spark.read.parquet(loaded_path).agg(F.count(F.lit(1)).alias("nb_rows")).select(
+        F.lit(name).alias("table_name"), F.lit("loaded").alias("outcome"),
+        F.lit(None).cast("string").alias("reason"), "nb_rows")
+    refused = (spark.read.parquet(refused_path).select(F.explode("reasons").alias("reason"))
+               .groupBy("reason").agg(F.count(F.lit(1)).alias("nb_rows"))
+               .select(F.lit(name).alias("table_name"), F.lit("quarantined").alias("outcome"), "reason", "nb_rows"))
+    return loaded.unionByName(refused)
+
+
 def load_sales_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load raw exports into the typed sales tables, quarantining refused rows.
 
@@ -39,53 +74,31 @@ def load_sales_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | Non
     NOT NULL or length rule, repeats a unique key (every row carrying a
     repeated key is refused, since none can be told apart as the right
     one; exact copies of order lines are loaded once), or points to a
-    missing parent. Surrogate keys are drawn once: the checked rows are
-    checkpointed to the shared checkpoint folder (which also survives the
-    loss of an executor), so both outputs see the same keys; later tables
-    check their foreign keys against the written parents. Accepted rows go to ``<out>/<table>``, refused rows
-    with their reasons to ``<out>/quarantine/<table>``. Returns one row
-    per (table, outcome, reason) with its row count.
+    missing parent. Tables load parents first, so foreign keys are checked
+    against what was actually loaded. The checked rows are checkpointed to
+    the shared checkpoint folder, so surrogate keys are drawn once and both
+    outputs agree even if an executor is lost. Accepted rows go to
+    ``<out>/<table>``, refused rows with their reasons to
+    ``<out>/quarantine/<table>``. Returns one row per (table, outcome,
+    reason) with its row count.
     """
     out_dir = out_dir or new_work_dir(spark, "sales-snapshot")
     checkpoint_root(spark)
     raw = {n: read_table(spark, tables_dir, n) for n in SALES_TABLES}
     raw["order_lines"] = raw["order_lines"].dropDuplicates()
-    typed = {n: K.conform_table(K.apply_defaults(K.assign_surrogate_keys(df), n), n) for n, df in raw.items()}
+    loaded: dict[str, DataFrame] = {}
     report = []
-    loaded_keys: dict[str, DataFrame] = {}
     for name in SALES_TABLES:
-        df = typed[name]
-        reasons = []
-        for c in K.not_null_columns(name):
-            reasons.append(F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")))
-        for c, n in K.MAX_LENGTHS.get(name, {}).items():
-            reasons.append(F.when(F.length(c) > n, F.lit(f"max_length:{c}")))
-        for t, c in K.UNIQUE_KEYS:
-            if t == name:
-                dups = K.duplicate_keys(df, t, c).select(F.col("key_value").alias(f"_dup_{c}"), F.lit(True).alias(f"_is_dup_{c}"))
-                df = df.join(dups, df[c] == dups[f"_dup_{c}"], "left").drop(f"_dup_{c}")
-                reasons.append(F.when(F.col(f"_is_dup_{c}"), F.lit(f"duplicate:{c}")))
-        for fk_name, child, fk, parent, pk in K.FOREIGN_KEYS:
-            if child == name:
-                parents = loaded_keys[parent].select(F.col(pk).alias(f"_pk_{fk}"), F.lit(True).alias(f"_has_{fk}"))
-                df = df.join(parents, df[fk] == parents[f"_pk_{fk}"], "left").drop(f"_pk_{fk}")
-                reasons.append(F.when(F.col(fk).isNotNull() & F.col(f"_has_{fk}").isNull(),
-                                      F.lit(f"foreign_key:{fk_name}")))
-        df = df.withColumn("_reasons", F.array_compact(F.array(*reasons))).checkpoint()
+        typed = K.conform_table(K.apply_defaults(K.assign_surrogate_keys(raw[name]), name), name)
+        checked = refusal_reasons(typed, name, loaded).checkpoint()
         table_cols = [f.name for f in K.SALES_SCHEMAS[name].fields]
-        good_path = os.path.join(out_dir, name)
-        df.where(F.size("_reasons") == 0).select(*table_cols).write.mode("errorifexists").parquet(good_path)
-        (df.where(F.size("_reasons") > 0).select(*table_cols, F.col("_reasons").alias("reasons"))
-           .write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine", name)))
-        loaded_keys[name] = spark.read.parquet(good_path)
-        loaded = loaded_keys[name].agg(F.count(F.lit(1)).alias("nb_rows")).select(
-            F.lit(name).alias("table_name"), F.lit("loaded").alias("outcome"), F.lit(None).cast("string").alias("reason"),
-            "nb_rows")
-        refused = (spark.read.parquet(os.path.join(out_dir, "quarantine", name))
-                   .select(F.explode("reasons").alias("reason")).groupBy("reason").count()
-                   .select(F.lit(name).alias("table_name"), F.lit("quarantined").alias("outcome"), "reason",
-                           F.col("count").alias("nb_rows")))
-        report += [loaded, refused]
+        loaded_path = os.path.join(out_dir, name)
+        refused_path = os.path.join(out_dir, "quarantine", name)
+        checked.where(F.size("_reasons") == 0).select(*table_cols).write.mode("errorifexists").parquet(loaded_path)
+        (checked.where(F.size("_reasons") > 0).select(*table_cols, F.col("_reasons").alias("reasons"))
+         .write.mode("errorifexists").parquet(refused_path))
+        loaded[name] = spark.read.parquet(loaded_path)
+        report.append(_load_report(spark, name, loaded_path, refused_path))
     return K.union_all(report)
 
 
