@@ -7,6 +7,8 @@ by ``decide_applications``, so all rules are evaluated in a single pass.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,12 @@ def assign_membership_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def application_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-run quality report: names counted and the share of rows passing each check."""
-    return A.run_quality_stats(decided(spark, tables_dir), table_path(tables_dir, "applications"))
+    """Per-run quality report: names counted and the share of rows passing each check.
+
+    ``input_path`` names the table the runs were read from, relative to the
+    tables folder.
+    """
+    return A.run_quality_stats(decided(spark, tables_dir), os.path.basename(table_path(tables_dir, "applications")))
 
 
 def membership_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,6 +190,7 @@ SELECT etl_time, count(name) AS nb_rows,
   floor((20000 * sum(over_18::INT) + count(*)) / (2 * count(*))) / 10000.0 AS percent_over_18,
   floor((20000 * sum(is_succeed::INT) + count(*)) / (2 * count(*))) / 10000.0 AS percent_succeed_application
 FROM final GROUP BY etl_time"""
+RUN_STATS_SQL = f"""SELECT *, 'applications.parquet' AS input_path FROM ({RUN_STATS_WITHOUT_PATH_SQL})"""
 MEMBERSHIP_ID_COLLISIONS_SQL = f"""WITH {DECIDED_APPLICATIONS_CTE}
 SELECT membership_id, count(*) AS nb_rows, count(DISTINCT trim(email, ' ')) AS nb_emails,
        count(DISTINCT etl_time) AS nb_runs

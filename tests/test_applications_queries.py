@@ -32,6 +32,7 @@ def test_run_stats_match_sql(spark, request, which):
     cols = ["etl_time", "nb_rows", "percent_valid_email", "percent_valid_mobile_number", "percent_over_18",
             "percent_succeed_application"]
     assert_same_rows(Q.application_run_stats(spark, tables), Q.RUN_STATS_WITHOUT_PATH_SQL, tables, cols)
+    assert_same_rows(Q.application_run_stats(spark, tables), Q.RUN_STATS_SQL, tables)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
