@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,23 @@ def completion_times(updates: DataFrame, status: str = "completed") -> DataFrame
             .groupBy("order_id").agg(F.max("updated_at").alias("completed_at")))
 
 
+def late_completion_updates(updates: DataFrame, status: str = "completed") -> DataFrame:
+    """Counted updates that arrived after a later-dated one of the same order had already arrived.
+
+    Such an update must not move the order's ``updated_at`` back; listing
+    them shows how often teams deliver out of order. Redelivered copies
+    (same ``update_id``) count once. The window is per order, which holds
+    only that order's few updates.
+    """
+    counted = (updates.where(normalized("new_status") == status)
+               .select("update_id", "order_id", "updated_at", "received_at", "team").dropDuplicates(["update_id"]))
+    earlier = Window.partitionBy("order_id").orderBy("received_at", "update_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    seen = counted.withColumn("latest_applied", F.max("updated_at").over(earlier))
+    return seen.where(F.col("updated_at") < F.col("latest_applied")).select(
+        "update_id", "order_id", "team", "updated_at", "received_at", "latest_applied")
+
+
 def complete_orders(orders: DataFrame, completions: DataFrame) -> DataFrame:
     """Orders with a reported completion become ``completed`` at the latest reported time.
 

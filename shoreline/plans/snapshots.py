@@ -31,6 +31,11 @@ def complete_orders(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return write_snapshot(spark, snap, "shop_orders", out_dir)
 
 
+def late_completion_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completion updates that arrived after a later-dated completion of the same order."""
+    return N.late_completion_updates(read_table(spark, tables_dir, "order_updates"))
+
+
 def apply_catalog_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catalog snapshot after the sales team's additions and removals."""
     items = read_table(spark, tables_dir, "catalog_items")
@@ -110,3 +115,13 @@ MASKED_MEMBERS_SQL = """SELECT sha256('analytics' || id) AS member_key,
        CASE WHEN contains(email, '@') THEN lower(split_part(email, '@', -1)) END AS email_domain,
        CAST(year(date_of_birth AT TIME ZONE 'UTC') AS INTEGER) AS birth_year, approved, created_at, updated_at
 FROM members"""
+
+LATE_COMPLETION_UPDATES_SQL = """WITH counted AS (
+  SELECT DISTINCT update_id, order_id, updated_at, received_at, team FROM order_updates
+  WHERE lower(trim(new_status, ' ')) = 'completed'),
+seen AS (
+  SELECT *, max(updated_at) OVER (PARTITION BY order_id ORDER BY received_at, update_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_applied
+  FROM counted)
+SELECT update_id, order_id, team, updated_at, received_at, latest_applied FROM seen
+WHERE updated_at < latest_applied"""

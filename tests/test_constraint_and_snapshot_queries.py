@@ -41,3 +41,9 @@ def test_latest_member_records(spark, request, which):
 def test_complete_orders_marks_only_counted_updates(spark, sf001):
     snap = N.complete_orders(spark, sf001)
     assert snap.where(F.col("updated_at").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_late_completion_updates_match_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(N.late_completion_updates(spark, tables), N.LATE_COMPLETION_UPDATES_SQL, tables)
