@@ -13,6 +13,7 @@ QUERIES = [
     sales.orders_of_members, sales.order_shipping_totals, sales.sales_by_member_status,
     constraints.foreign_key_orphans, constraints.column_violations, constraints.duplicate_keys,
     snapshots.lines_orphaned_by_catalog_removal, snapshots.latest_member_records, snapshots.mask_member_data,
+    snapshots.late_completion_updates,
     cases.daily_new_cases, cases.case_series_backfill, cases.case_series_gaps, cases.order_case_series,
     uploads.upload_daily_volume, uploads.upload_objects,
 ]
