@@ -25,3 +25,19 @@ def test_query_matches_sql(spark, request, which, query, sql):
 def test_series_gaps_match_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     assert_same_rows(Q.case_series_gaps(spark, tables), Q.CASE_SERIES_GAPS_SQL, tables)
+
+
+def test_range_defaults_to_last_30_days_and_filters_country(spark):
+    import datetime as dt
+
+    from shoreline.operators import timeseries as TS
+    rows = [("a", "confirmed", dt.date(2023, 5, d), d) for d in range(1, 32)] + \
+           [("b", "confirmed", dt.date(2023, 5, 31), 7), ("a", "deaths", dt.date(2023, 5, 31), 1)]
+    days = spark.createDataFrame(rows, "country string, status string, date date, cases long")
+    last30 = TS.select_series_range(days, end=dt.date(2023, 5, 31))
+    assert sorted({r["date"].day for r in last30.collect()}) == list(range(1, 32))
+    assert last30.where("status = 'deaths'").count() == 0
+    only_b = TS.select_series_range(days, start="2023-05-01", end="2023-05-31", country="b").collect()
+    assert [(r["country"], r["cases"]) for r in only_b] == [("b", 7)]
+    one_day = TS.select_series_range(days, start="2023-05-10", end="2023-05-10", country="a").collect()
+    assert [r["cases"] for r in one_day] == [10]
