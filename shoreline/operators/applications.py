@@ -6,7 +6,7 @@ transform is one projection inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreline.functions import cleaning as C
@@ -135,3 +135,30 @@ def rejection_reasons(decided: DataFrame) -> DataFrame:
     return (decided.where(~F.col("is_succeed"))
             .select("etl_time", F.explode(failed).alias("failed_check"))
             .groupBy("etl_time", "failed_check").agg(F.count(F.lit(1)).alias("nb_rows")))
+
+
+def membership_id_reissues(accepted: DataFrame) -> DataFrame:
+    """A proposed distinct id for every person sharing a membership id with another person.
+
+    People are told apart by trimmed email. Within an id, people are
+    ordered by the first run they appear in, then email; the first keeps
+    the id and the n-th (n > 1) gets ``<id>-<n>``. Ranks are computed within
+    (id, first run) groups and offset by the counts of earlier runs, so an
+    id shared by very many people is never ranked on a single task.
+    """
+    people = (accepted.where(F.col("membership_id").isNotNull())
+              .select("membership_id", F.trim("email").alias("email"), "etl_time")
+              .groupBy("membership_id", "email")
+              .agg(F.min("etl_time").alias("first_run"), F.count(F.lit(1)).alias("nb_rows")))
+    per_run = people.groupBy("membership_id", "first_run").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("membership_id").orderBy("first_run").rowsBetween(Window.unboundedPreceding, -1)
+    totals = Window.partitionBy("membership_id")
+    offsets = per_run.select("membership_id", "first_run",
+                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+                             F.sum("_n").over(totals).alias("nb_people"))
+    local = Window.partitionBy("membership_id", "first_run").orderBy("email")
+    ranked = people.join(offsets.where(F.col("nb_people") > 1), ["membership_id", "first_run"]) \
+        .withColumn("rank", (F.col("_off") + F.row_number().over(local)).cast("int"))
+    new_id = F.when(F.col("rank") == 1, F.col("membership_id")) \
+        .otherwise(F.concat(F.col("membership_id"), F.lit("-"), F.col("rank").cast("string")))
+    return ranked.select("membership_id", "email", "first_run", "nb_rows", "rank", new_id.alias("new_membership_id"))

@@ -89,6 +89,11 @@ def membership_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.membership_id_collisions(A.accepted_applications(decided(spark, tables_dir)))
 
 
+def membership_id_reissues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proposed distinct ids for people who were issued the same membership id."""
+    return A.membership_id_reissues(A.accepted_applications(decided(spark, tables_dir)))
+
+
 def application_rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected applications per run and failed check, to see why runs reject."""
     return A.rejection_reasons(decided(spark, tables_dir))
@@ -227,3 +232,16 @@ failed AS (
   UNION ALL SELECT etl_time, 'over_18' FROM final WHERE NOT is_succeed AND NOT over_18
   UNION ALL SELECT etl_time, 'is_valid_name' FROM final WHERE NOT is_succeed AND NOT is_valid_name)
 SELECT etl_time, failed_check, count(*) AS nb_rows FROM failed GROUP BY etl_time, failed_check"""
+
+MEMBERSHIP_ID_REISSUES_SQL = f"""WITH {DECIDED_APPLICATIONS_CTE},
+people AS (
+  SELECT membership_id, trim(email, ' ') AS email, min(etl_time) AS first_run, count(*) AS nb_rows
+  FROM final WHERE is_succeed AND membership_id IS NOT NULL GROUP BY membership_id, trim(email, ' ')),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY membership_id ORDER BY first_run, email) AS INTEGER) AS rank,
+         count(*) OVER (PARTITION BY membership_id) AS nb_people
+  FROM people)
+SELECT membership_id, email, first_run, nb_rows, rank,
+       CASE WHEN rank = 1 THEN membership_id ELSE membership_id || '-' || CAST(rank AS VARCHAR) END
+         AS new_membership_id
+FROM ranked WHERE nb_people > 1"""

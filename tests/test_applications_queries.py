@@ -39,3 +39,22 @@ def test_run_stats_match_sql(spark, request, which):
 def test_rejection_reasons_match_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     assert assert_same_rows(Q.application_rejection_reasons(spark, tables), Q.REJECTION_REASONS_SQL, tables) > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_membership_id_reissues_match_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(Q.membership_id_reissues(spark, tables), Q.MEMBERSHIP_ID_REISSUES_SQL, tables)
+
+
+def test_membership_id_reissues_rank_across_runs(spark):
+    from shoreline.operators import applications as A
+    # made-up accepted rows: Lim_4f45b is shared by three people over two runs, Tan_x by one person
+    rows = [("Lim_4f45b", " c@x.com", "R2"), ("Lim_4f45b", "b@x.com", "R1"), ("Lim_4f45b", "a@x.com", "R2"),
+            ("Lim_4f45b", "b@x.com", "R3"), ("Tan_x", "t@x.com", "R1"), ("Tan_x", "t@x.com", "R2"),
+            (None, "n@x.com", "R1")]
+    accepted = spark.createDataFrame(rows, "membership_id string, email string, etl_time string")
+    got = {r["email"]: (r["first_run"], r["nb_rows"], r["new_membership_id"])
+           for r in A.membership_id_reissues(accepted).collect()}
+    assert got == {"b@x.com": ("R1", 2, "Lim_4f45b"), "a@x.com": ("R2", 1, "Lim_4f45b-2"),
+                   "c@x.com": ("R2", 1, "Lim_4f45b-3")}
