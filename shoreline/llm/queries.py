@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm import exact_dedup, language_id, sentencepiece_codec
+from shoreline.llm import exact_dedup, language_id, near_dedup, sentencepiece_codec
 from shoreline.sources.tables import read_table
 
 
@@ -49,3 +49,8 @@ def token_digests(spark: SparkSession, tables_dir: str, model_path: str | None =
 
     return read_table(spark, tables_dir, "documents") \
         .select("doc_id", digests(sentencepiece_codec.encode_text("text", path)).alias("t")).select("doc_id", "t.*")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_dedup.near_groups(read_table(spark, tables_dir, "documents"), width=3, percent=85)
