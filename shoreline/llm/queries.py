@@ -10,7 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm import exact_dedup, language_id, near_dedup, sentencepiece_codec
+from shoreline.llm import exact_dedup, language_id, near_dedup, quality_rules, secret_ledger, sentencepiece_codec, spans
+from shoreline.llm.common import saved
+from shoreline.llm.text_statistics import COUNTS, SHARES, with_statistics
 from shoreline.sources.tables import read_table
 
 
@@ -54,3 +56,26 @@ def token_digests(spark: SparkSession, tables_dir: str, model_path: str | None =
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_dedup.near_groups(read_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts for each kind and the places of all findings."""
+    docs = read_table(spark, tables_dir, "documents")
+    ledger = saved(secret_ledger.scan_new_blobs(docs), "secret-ledger")
+    found = secret_ledger.findings_by_path(docs, ["doc_id"], ledger)
+    kinds = ["assign", "access", "hex"]
+    base = F.filter("findings", lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *[spans.count_kind(F.col("findings"), k).alias(f"n_{k}") for k in kinds],
+                        F.sha2(spans.listed(base).cast("binary"), 256).alias("base_sha256"),
+                        spans.listed(F.col("findings")).alias("spans"))
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document, and whether fixed limits and learned rules keep it."""
+    stats = saved(with_statistics(read_table(spark, tables_dir, "documents"), ["doc_id"]), "text-statistics")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    rules = quality_rules.learn_rules(stats.join(labels, "doc_id"), SHARES)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    rule = quality_rules.decision(rules)
+    return stats.select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & rule.isNull()).alias("kept"),
+                        rule.alias("rule"))
