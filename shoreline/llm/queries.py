@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm import exact_dedup, language_id, near_dedup, quality_rules, secret_ledger, sentencepiece_codec, spans
+from shoreline.llm import (exact_dedup, language_id, near_dedup, personal_data, quality_ranking, quality_rules, secret_ledger,
+                           sentencepiece_codec, spans)
 from shoreline.llm.common import saved
 from shoreline.llm.text_statistics import COUNTS, SHARES, with_statistics
 from shoreline.sources.tables import read_table
@@ -79,3 +80,25 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     rule = quality_rules.decision(rules)
     return stats.select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & rule.isNull()).alias("kept"),
                         rule.alias("rule"))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents is held out from training."""
+    stats = saved(with_statistics(read_table(spark, tables_dir, "documents"), ["doc_id"]), "text-statistics") \
+        .withColumn("held_out", F.coalesce(_fold("doc_id", 5) == 0, F.lit(False)))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    ranking = quality_ranking.train(stats.where("not held_out").join(labels, "doc_id"), SHARES)
+    return stats.select("doc_id", "held_out", ranking.score().alias("score")) \
+        .withColumn("predicted", (F.col("score") >= quality_ranking.THRESHOLD).cast("int"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts for each kind and the places of all findings."""
+    found = saved(personal_data.candidates(read_table(spark, tables_dir, "documents"), ["doc_id"]), "personal-candidates")
+    spans_found = found.select("doc_id", personal_data.personal_spans(F.col("candidates"), personal_data.train(found))
+                               .alias("found"))
+    kinds = list(personal_data.BASE)
+    base = F.filter("found", lambda s: s["kind"].isin(kinds))
+    return spans_found.select("doc_id", *[spans.count_kind(F.col("found"), k).alias(f"n_{k}") for k in kinds],
+                              F.sha2(spans.listed(base).cast("binary"), 256).alias("base_sha256"),
+                              spans.listed(F.col("found")).alias("spans"))
