@@ -10,9 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm import (exact_dedup, language_id, near_dedup, personal_data, quality_ranking, quality_rules, secret_ledger,
-                           sentencepiece_codec, spans)
-from shoreline.llm.common import saved
+from shoreline.llm import (exact_dedup, language_id, mixing, near_dedup, personal_data, quality_ranking, quality_rules,
+                           secret_ledger, sentencepiece_codec, spans)
+from shoreline.llm.common import WORD, saved
 from shoreline.llm.text_statistics import COUNTS, SHARES, with_statistics
 from shoreline.sources.tables import read_table
 
@@ -102,3 +102,15 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spans_found.select("doc_id", *[spans.count_kind(F.col("found"), k).alias(f"n_{k}") for k in kinds],
                               F.sha2(spans.listed(base).cast("binary"), 256).alias("base_sha256"),
                               spans.listed(F.col("found")).alias("spans"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of 150 % of all words takes from every document, by source weights 5, 2, 1 in turn."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size"))
+    placed = saved(mixing.place_documents(docs), "mix-documents")
+    sizes = placed.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = saved(mixing.source_targets(mixing.cycled_weights(sizes, [5, 2, 1])), "mix-targets")
+    taken = mixing.words_taken(placed, mixing.mix(placed, targets))
+    return taken.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))) \
+        .select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
