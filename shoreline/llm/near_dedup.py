@@ -13,8 +13,11 @@ shingle sets. Large groups are not expanded into pairs:
 1. Documents with the same shingle set form one class.
 2. In each band bucket, documents are compared with a common leader, and linked
    documents are joined into components.
-3. Only documents that share a bucket but not a component are compared one by
-   one, so no link between two components is lost.
+3. Documents whose buckets still hold several components are searched for the
+   remaining links between components. With the shingles of each set in one common
+   order, two similar sets share a shingle among their first few. Shingles known
+   to one component only come first in that order, so the many variants of one text
+   that differ by their own words do not meet at all, and no link is lost.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreline.llm.common import WORD, as_binary, saved
@@ -34,7 +37,7 @@ from shoreline.llm.common import WORD, as_binary, saved
 ROWS_PER_BAND = 6
 # Chance that bands miss a pair of documents at the similarity threshold.
 MISS_CHANCE = 1e-6
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 
 _WORD = re.compile(WORD.encode())
 _CACHED_WORDS = 1 << 20
@@ -194,28 +197,43 @@ def _links_of(buckets: DataFrame, rows: DataFrame, width: int, percent: int) ->
     groups, links = nodes.select("id", F.col("id").alias("component")), nodes.sparkSession.createDataFrame([], "a long, b long")
     for turn in range(LEADER_ROUNDS + 1):
         placed = buckets.join(groups, "id")
-        split = saved(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.min_by(F.struct("id", "n_shingles", "component"),
-                                                    F.xxhash64("id", F.lit(turn))).alias("leader"),
-                                           F.mode("component", True).alias("main")).where("low <> high"), "split-bands")
+        split = saved(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(
+            F.struct("id", "n_shingles", "component"), F.xxhash64("id", F.lit(turn))).alias("leader"))
+            .where("low <> high").select("band", "leader"), "split-bands")
         if split.isEmpty():
             break
         if turn < LEADER_ROUNDS:
-            pairs = placed.join(split, "band").where("component <> leader.component").select(
-                F.col("id").alias("a"), F.col("leader.id").alias("b"), F.col("n_shingles").alias("m"),
-                F.col("leader.n_shingles").alias("n"))
+            # Sets whose sizes differ too much cannot be similar.
+            pairs = placed.join(split, "band").where("component <> leader.component") \
+                .where(F.least("n_shingles", "leader.n_shingles") * 100 >= F.greatest("n_shingles", "leader.n_shingles") * percent) \
+                .select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
         else:
-            # Documents outside a bucket's main component meet all others of the bucket.
-            placed = saved(placed.join(split.select("band", "main"), "band"), "split-buckets")
-            outside = placed.where("component <> main").select("band", F.col("id").alias("a"), F.col("n_shingles").alias("m"),
-                                                               F.col("component").alias("own"))
-            pairs = outside.join(placed.select("band", F.col("id").alias("b"), F.col("n_shingles").alias("n"), "component",
-                                               "main"), "band") \
-                .where("own <> component and (component = main or a < b)").select("a", "b", "m", "n")
-        # Sets whose sizes differ too much cannot be similar.
-        pairs = pairs.where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent).select("a", "b").distinct()
+            open_ids = placed.join(split, "band", "left_semi").select("id", "component").distinct()
+            pairs = _pairs_across(sets.join(open_ids, "id"), percent)
         found = saved(_linked(pairs, sets, percent), "confirmed-links")
         links = links.unionByName(found)
         if turn < LEADER_ROUNDS:
             groups = components(nodes, links)
     return links
+
+
+def _pairs_across(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) from different components that may reach the similarity.
+
+    ``sets`` has (id, shingles, component). Two sets of m and n shingles need an
+    overlap of o = percent * (m + n) / (100 + percent), so the first m - o + 1 shingles of one and the
+    first n - o + 1 of the other have one in common, in whatever order all sets share.
+    """
+    rows = sets.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    known = rows.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("low"),
+                                        F.max("component").alias("high"), F.mode("component", True).alias("main")) \
+        .where("low <> high").select("shingle", "sets", "main")
+    own = Window.partitionBy("id")
+    ranked = rows.join(known, "shingle").select(
+        "*", (F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "shingle"))).alias("place"))
+    first = saved(ranked.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1), "first-shingles")
+    a = first.where("component <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "place")])
+    overlap = F.ceil((F.col("n_a") + F.col("n")) * percent / (100 + percent))
+    return a.join(first, "shingle").where("component_a <> component and (component = main or id_a < id)") \
+        .where((F.col("place_a") <= F.col("n_a") - overlap + 1) & (F.col("place") <= F.col("n") - overlap + 1)) \
+        .select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
