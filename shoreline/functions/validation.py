@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # some domain label is followed by one of c, o, m, n, e, t or |, so .org and
 # trailing text pass while .biz, .info and upper case fail. The classes spell
 # out "letter, digit or underscore in any script".
-EMAIL_PATTERN = r"^[\p{L}\p{N}_.]+@([\p{L}\p{N}_-]+\.)+[cemnot|]"
+EMAIL_PATTERN = r"^[\p{L}\p{N}_.]+@([\p{L}\p{N}_-]+\.)+[comnet|]"
 # What the pattern was meant to say, for callers who want it.
 STRICT_EMAIL_PATTERN = r"^[\p{L}\p{N}_.]+@([\p{L}\p{N}_-]+\.)+(com|net)\z"
 

@@ -87,12 +87,20 @@ def not_null_columns(table: str) -> list[str]:
     return [f.name for f in SALES_SCHEMAS[table].fields if not f.nullable]
 
 
-def conform_table(df: DataFrame, table: str) -> DataFrame:
-    """Cast and order columns into a sales schema; missing columns become NULL."""
+def conform_table(df: DataFrame, table: str, malformed: str | None = None) -> DataFrame:
+    """Cast and order columns into a sales schema; missing columns become NULL.
+
+    A value that its type cannot hold becomes NULL; ``malformed`` names a
+    column that then lists the columns where this happened.
+    """
     schema = SALES_SCHEMAS[table]
     present = set(df.columns)
-    cols = [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+    cols = [(F.col(f.name) if f.name in present else F.lit(None)).try_cast(f.dataType).alias(f.name)
             for f in schema.fields]
+    if malformed:
+        lost = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
+                for f in schema.fields if f.name in present]
+        cols.append(F.array_compact(F.array(*lost)).alias(malformed))
     return df.select(*cols)
 
 
@@ -145,10 +153,10 @@ def orphan_rows(child: DataFrame, parent: DataFrame, fk: str, pk: str, name: str
                 row_key: str = "id") -> DataFrame:
     """Child rows whose non-NULL key matches no parent key; copies sharing ``row_key`` count once."""
     keys = child.select(F.col(row_key).alias("row_id"), F.col(fk).alias("missing_value")) \
-        .where(F.col("missing_value").isNotNull()).distinct()
+        .where(F.col("missing_value").isNotNull())
     parents = parent.select(F.col(pk).alias("missing_value"))
     return keys.join(parents, "missing_value", "left_anti") \
-        .select(F.lit(name).alias("fk"), "row_id", "missing_value")
+        .select(F.lit(name).alias("fk"), "row_id", "missing_value").distinct()
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -29,6 +29,9 @@ FOREST_PARAMS = {"numTrees": 100, "impurity": "gini", "featureSubsetStrategy": "
 # ids avoids re-walking every tree for every row at each level.
 TRAINING_SETTINGS = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 
+# Rows are dealt to this many training tasks; raise it for a training set beyond some tens of GB.
+TRAINING_PARTITIONS = 32
+
 # Tuning grid: 10 trees of depth 3, minimum node size as a share of the
 # training rows. Spark bounds its per-child share below 0.5, so 0.5 runs as
 # the nearest value it accepts.
@@ -37,13 +40,14 @@ TUNING_PARAMS = {"numTrees": 10, "maxDepth": 3, "seed": FT.SPLIT_SEED}
 MAX_NODE_FRACTION = 0.4999
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the session's parallelism.
+def spread(df: DataFrame, key: str = FT.KEY, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Deal the rows to a fixed number of partitions by key, sorted within each.
 
-    Tree training runs one task per input partition; a small training set
-    read back from one file would otherwise train on a single core.
+    Tree training draws its samples by partition and row position, so the same
+    rows must stand in the same places on a cluster of any size for a seed to
+    give the same forest.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def fit_encoders(data: DataFrame):
@@ -66,7 +70,7 @@ def fit_forest(train: DataFrame, encoding_data: DataFrame | None = None, **param
         n_features = sum(len(c) for c in FT.feature_categories(feats))
         params["featureSubsetStrategy"] = str(max(1, math.isqrt(n_features)))
     forest = RandomForestClassifier(featuresCol="features", labelCol="label_index", **params)
-    encoded = spread(lab.transform(feats.transform(train)).select("features", "label_index")).cache()
+    encoded = spread(lab.transform(feats.transform(train)).select(FT.KEY, "features", "label_index")).cache()
     try:
         fitted_forest = forest.fit(encoded)
     finally:

@@ -24,6 +24,12 @@ def distinct_lines_by_order(order_lines: DataFrame, *cols: str) -> DataFrame:
     return order_lines.select(*keep).where(F.col("order_id").isNotNull()).distinct()
 
 
+def line_prices_by_order(order_lines: DataFrame) -> DataFrame:
+    """Per order: summed price of its distinct lines (NULL prices skipped)."""
+    return distinct_lines_by_order(order_lines, "total_items_price").groupBy("order_id") \
+        .agg(F.sum("total_items_price").alias("total_price"))
+
+
 def line_totals_by_order(order_lines: DataFrame) -> DataFrame:
     """Per order: distinct lines, summed weight and summed price (NULL prices skipped)."""
     lines = distinct_lines_by_order(order_lines, "total_items_price", "total_items_weight")
@@ -39,24 +45,12 @@ def known_member_ids(members: DataFrame) -> DataFrame:
 
 
 def orders_with_lines(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Every order with each of its distinct lines; orders without lines keep one NULL row.
-
-    Written as an inner join plus the orders that have no line, rather than
-    a left join: adaptive execution can split a skewed partition of either
-    side of an inner join (one order with a huge number of lines), but never
-    the non-preserved side of an outer join.
-    """
+    """Every order with each of its distinct lines; orders without lines keep one NULL row."""
     lines = distinct_lines_by_order(order_lines, "item_id", "total_items_price", "total_items_weight")
     o = orders.select(F.col("id").alias("order_id"), "member_id", "status", "created_at")
-    cols = ["order_id", "member_id", "status", "created_at", F.col("id").alias("line_id"),
-            "item_id", "total_items_price", "total_items_weight"]
-    matched = o.join(lines, "order_id").select(*cols)
-    ordered = lines.select("order_id").distinct()
-    alone = o.join(ordered, "order_id", "left_anti").select(
-        "order_id", "member_id", "status", "created_at", F.lit(None).cast("string").alias("line_id"),
-        F.lit(None).cast("string").alias("item_id"), F.lit(None).cast("decimal(18,2)").alias("total_items_price"),
-        F.lit(None).cast("decimal(18,3)").alias("total_items_weight"))
-    return matched.unionByName(alone)
+    return o.join(lines, "order_id", "left").select(
+        "order_id", "member_id", "status", "created_at", F.col("id").alias("line_id"), "item_id", "total_items_price",
+        "total_items_weight")
 
 
 def orders_of_members(orders: DataFrame, members: DataFrame) -> DataFrame:
@@ -74,7 +68,7 @@ def member_spending(orders: DataFrame, order_lines: DataFrame, members: DataFram
     large share of all orders is reduced map-side before the shuffle by
     member id. A member whose orders have no priced line gets NULL.
     """
-    per_order = line_totals_by_order(order_lines).select("order_id", "total_price")
+    per_order = line_prices_by_order(order_lines)
     o = orders.select(F.col("id").alias("order_id"), "member_id").where(F.col("member_id").isNotNull())
     spent = (o.join(per_order, "order_id", "left")
              .groupBy("member_id").agg(F.sum("total_price").cast("decimal(28,2)").alias("spending")))
@@ -126,7 +120,7 @@ def latest_approval(members: DataFrame) -> DataFrame:
 def sales_by_member_status(members: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Members, their orders and revenue, grouped by current approval status."""
     status = latest_approval(members.where(F.col("id").isNotNull()))
-    per_order = line_totals_by_order(order_lines).select("order_id", "total_price")
+    per_order = line_prices_by_order(order_lines)
     o = orders.select(F.col("id").alias("order_id"), "member_id").where(F.col("member_id").isNotNull())
     per_member = (o.join(per_order, "order_id", "left")
                   .groupBy("member_id")

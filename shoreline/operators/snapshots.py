@@ -179,10 +179,15 @@ def distinct_uploads(uploads: DataFrame, *cols: str) -> DataFrame:
     return uploads.select(*keep).dropDuplicates(["upload_id"])
 
 
+def retention_cutoff(as_of: dt.datetime | str, days: int) -> Column:
+    """Uploads that landed after this instant are kept."""
+    return utc_instant(as_of) - F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(days))
+
+
 def retention_actions(uploads: DataFrame, as_of: dt.datetime | str = "2024-03-22T00:00:00",
                       days: int = 7) -> DataFrame:
     """``keep`` when an upload landed after ``as_of - days``, else ``purge``."""
-    cutoff = utc_instant(as_of) - F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(days))
+    cutoff = retention_cutoff(as_of, days)
     u = distinct_uploads(uploads, "object_key", "landed_at", "uploaded_at")
     return u.select(
         "upload_id", "object_key", "landed_at", utc_date("uploaded_at").alias("upload_date"),

@@ -19,11 +19,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,10 +64,13 @@ def read_runs(spark: SparkSession, root: str, fmt: str = "csv", labels: Iterable
     without a folder give no rows.
     """
     fmt = files.check_format(fmt)
-    reader = spark.read.schema(run_schema()).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    df = reader.load(root) if labels is None else files.read_partitions(reader, root, LABEL, labels)
+    path = root if labels is None else files.partition_glob(root, LABEL, labels)
+    try:
+        df = files.read_named(spark, path, fmt, files.APPLICATION_FIELDS, LABEL, root) if labels != [] else None
+    except AnalysisException as err:
+        if labels is None or "PATH_NOT_FOUND" not in str(err):
+            raise
+        df = None
     if df is None:
         schema = T.StructType([*run_schema().fields, T.StructField("input_path", T.StringType())])
         return spark.createDataFrame([], schema)
@@ -81,40 +83,22 @@ def read_run_folder(spark: SparkSession, path: str, fmt: str = "csv") -> DataFra
     return files.read_batch(spark, path, fmt).withColumn("input_path", F.lit(path))
 
 
-def existing_runs(spark: SparkSession, path: str, labels: Iterable[str]) -> set[str]:
-    """Which of ``labels`` already have a partition under ``path`` (a listing of just those folders)."""
-    reader = spark.read.schema(T.StructType(PUBLISHED_SCHEMA.fields[:-1])).format("parquet")
-    stored = files.read_partitions(reader, path, "etl_time", labels)
-    if stored is None:
-        return set()
-    found = set()
-    for f in stored.inputFiles():
-        m = re.search(r"/etl_time=([^/]+)/[^/]+$", f)
-        if m:
-            found.add(unquote(m.group(1)))
-    return found
-
-
 def _write_empty_sides(spark: SparkSession, out_dir: str, decided: DataFrame, labels: set[str]) -> None:
-    """Empty the stored partition of each processed run that now has no rows on a side.
+    """Leave an empty partition for each processed run on the side where it has no rows.
 
     Dynamic overwrite replaces only partitions that receive rows, so without
     this a rerun whose rows all moved to the other side would leave them on
-    both sides.
+    both sides. A first run leaves the same folders as a rerun.
     """
     counts = {r["etl_time"]: (r["n_ok"], r["n"]) for r in
               decided.groupBy("etl_time").agg(F.sum(F.col("is_succeed").cast("long")).alias("n_ok"),
                                               F.count(F.lit(1)).alias("n")).collect()}
-    labels = set(labels) | set(counts)
-    present = {side: existing_runs(spark, os.path.join(out_dir, side), labels) for side in SIDES}
-    if not any(present.values()):
-        return
     empty = spark.createDataFrame([], T.StructType(PUBLISHED_SCHEMA.fields[:-1]))
-    for side, labels_present in present.items():
-        for label in sorted(labels_present):
-            n_ok, n = counts.get(label, (0, 0))
-            if (n_ok if SIDES[side] else n - n_ok) == 0:
-                empty.write.mode("overwrite").parquet(os.path.join(out_dir, side, f"etl_time={label}"))
+    for label in sorted(set(labels) | {c for c in counts if c is not None}):
+        n_ok, n = counts.get(label, (0, 0))
+        for side, accepted in SIDES.items():
+            if (n_ok if accepted else n - n_ok) == 0:
+                empty.write.mode("overwrite").parquet(os.path.join(out_dir, side, files.partition_folder("etl_time", label)))
 
 
 def write_decided(spark: SparkSession, decided: DataFrame, out_dir: str, stats: str | None,
@@ -137,19 +121,19 @@ def write_decided(spark: SparkSession, decided: DataFrame, out_dir: str, stats:
 
 
 def process_rows(spark: SparkSession, raw: DataFrame, out_dir: str, stats: str | None = "append",
-                 etl_time: str | None = None, expected_labels: Iterable[str] = ()) -> DataFrame:
+                 etl_time: str | None = None, expected_labels: Iterable[str] | None = None) -> DataFrame:
     """Decide raw rows (``run_label`` or a fixed ``etl_time``), write outputs, return the decided rows.
 
-    The decided rows are persisted once and reused by the three sinks.
+    Only the rows of ``expected_labels`` are returned, or all stored rows without them. The decided rows are persisted once and reused by the three sinks.
     """
     decided = A.decide_applications(raw, etl_time=etl_time, keep=("input_path",))
     decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        labels = set(expected_labels) | ({etl_time} if etl_time else set())
-        write_decided(spark, decided, out_dir, stats, labels)
+        labels = {etl_time} if etl_time else None if expected_labels is None else set(expected_labels)
+        write_decided(spark, decided, out_dir, stats, labels or ())
     finally:
         decided.unpersist()
-    return read_outputs(spark, out_dir, labels or None)
+    return read_outputs(spark, out_dir, labels)
 
 
 def read_outputs(spark: SparkSession, out_dir: str, labels: Iterable[str] | None = None) -> DataFrame:
@@ -193,7 +177,7 @@ def process_application_runs(spark: SparkSession, root: str, out_dir: str, fmt:
     """Process every run under a landing root (or only ``labels``), each run labelled by its folder."""
     labels = None if labels is None else sorted(set(labels))
     raw = read_runs(spark, root, fmt, labels)
-    return process_rows(spark, raw, out_dir, stats, expected_labels=labels or ())
+    return process_rows(spark, raw, out_dir, stats, expected_labels=labels)
 
 
 def backfill_runs(spark: SparkSession, root: str, out_dir: str, labels: Iterable[str],

@@ -153,7 +153,7 @@ decided AS (
   SELECT run_label AS etl_time, name_raw, email_raw, dob_raw, mobile_raw, name, email, mobile_no, birth_date,
          tok2[1] AS first_name,
          CASE WHEN len(tok2) > 1 THEN array_to_string(tok2[2:], ' ') END AS last_name,
-         coalesce(regexp_matches(email, '^[\\p{{L}}\\p{{N}}_.]+@([\\p{{L}}\\p{{N}}_-]+\\.)+[cemnot|]'), false)
+         coalesce(regexp_matches(email, '^[\\p{{L}}\\p{{N}}_.]+@([\\p{{L}}\\p{{N}}_-]+\\.)+[comnet|]'), false)
            AS is_valid_email,
          coalesce(length(CAST(mobile_no AS VARCHAR)) = 8, false) AS is_valid_mobile_number,
          coalesce(birth_date <= DATE '2003-01-01', false) AS over_18,

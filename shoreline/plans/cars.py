@@ -133,6 +133,21 @@ def classification_metrics(spark: SparkSession, tables_dir: str, out_dir: str |
     return M.classification_metrics(_confusion(spark, model, test))
 
 
+def compare_train_test_quality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The classification report of one forest on its training and its test split, to show overfitting.
+
+    Each split's confusion counts are written to ``<out>/confusion`` first.
+    """
+    out_dir = out_dir or new_work_dir(spark, "car-forest")
+    model, train, test, _ = train_forest_run(spark, _cars(spark, tables_dir), out_dir, save_model=False)
+    reports = []
+    for name, rows in (("train", train), ("test", test)):
+        path = os.path.join(out_dir, "confusion", f"split={name}")
+        _confusion(spark, model, rows).write.mode("errorifexists").parquet(path)
+        reports.append(M.classification_metrics(spark.read.parquet(path)).select(F.lit(name).alias("split"), "*"))
+    return reports[0].unionByName(reports[1])
+
+
 def persist_training_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train, save, reload, and check the reloaded model predicts the test split the same."""
     out_dir = out_dir or new_work_dir(spark, "car-forest")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoreline.operators import constraints as K
@@ -34,18 +34,25 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refusal_reasons(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
     """Adds ``_reasons``, the rules a typed row of table ``name`` breaks (empty when it may be loaded).
 
-    Repeated unique keys are found with a partially aggregated count and
-    joined back; foreign keys are checked against the already loaded
+    Of the rows that carry one unique key, the newest that breaks no other rule
+    may be loaded (a member exported again keeps the latest record), and the others
+    are refused as duplicates; foreign keys are checked against the already loaded
     parent tables in ``parents``.
     """
     reasons = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in K.not_null_columns(name)]
     reasons += [F.when(F.length(c) > n, F.lit(f"max_length:{c}")) for c, n in K.MAX_LENGTHS.get(name, {}).items()]
+    if "_malformed" in df.columns:
+        reasons += [F.when(F.array_contains("_malformed", f.name), F.lit(f"malformed:{f.name}"))
+                    for f in K.SALES_SCHEMAS[name].fields]
+    columns = K.SALES_SCHEMAS[name].fieldNames()
+    newest = [F.desc_nulls_last("updated_at")] if "updated_at" in columns else []
     for table, c in K.UNIQUE_KEYS:
         if table == name:
-            dups = K.duplicate_keys(df, table, c).select(F.col("key_value").alias(f"_dup_{c}"),
-                                                         F.lit(True).alias(f"_is_dup_{c}"))
-            df = df.join(dups, df[c] == dups[f"_dup_{c}"], "left").drop(f"_dup_{c}")
-            reasons.append(F.when(F.col(f"_is_dup_{c}"), F.lit(f"duplicate:{c}")))
+            # Rows without a key never meet in one group.
+            key = [F.col(c), F.when(F.col(c).isNull(), F.xxhash64(*columns))]
+            order = Window.partitionBy(*key).orderBy(F.size(F.array_compact(F.array(*reasons))) > 0, *newest, F.xxhash64(*columns))
+            df = df.withColumn(f"_copy_{c}", F.col(c).isNotNull() & (F.row_number().over(order) > 1))
+            reasons.append(F.when(F.col(f"_copy_{c}"), F.lit(f"duplicate:{c}")))
     for fk_name, child, fk, parent, pk in K.FOREIGN_KEYS:
         if child == name:
             known = parents[parent].select(F.col(pk).alias(f"_pk_{fk}"), F.lit(True).alias(f"_has_{fk}"))
@@ -71,10 +78,8 @@ def load_sales_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     Each table is conformed to its schema, given its defaults and a key
     where one is missing, and checked: a row is refused when it breaks a
-    NOT NULL or length rule, repeats a unique key (every row carrying a
-    repeated key is refused, since none can be told apart as the right
-    one; exact copies of order lines are loaded once), or points to a
-    missing parent. Tables load parents first, so foreign keys are checked
+    NOT NULL or length rule, holds a value that its column's type cannot,
+    repeats the unique key of a newer row, or points to a missing parent. Tables load parents first, so foreign keys are checked
     against what was actually loaded. The checked rows are checkpointed to
     the shared checkpoint folder, so surrogate keys are drawn once and both
     outputs agree even if an executor is lost. Accepted rows go to
@@ -89,7 +94,7 @@ def load_sales_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | Non
     loaded: dict[str, DataFrame] = {}
     report = []
     for name in SALES_TABLES:
-        typed = K.conform_table(K.apply_defaults(K.assign_surrogate_keys(raw[name]), name), name)
+        typed = K.conform_table(K.apply_defaults(K.assign_surrogate_keys(raw[name]), name), name, "_malformed")
         checked = refusal_reasons(typed, name, loaded).checkpoint()
         table_cols = [f.name for f in K.SALES_SCHEMAS[name].fields]
         loaded_path = os.path.join(out_dir, name)

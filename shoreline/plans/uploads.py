@@ -30,9 +30,7 @@ def purge_expired_uploads(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     decisions_path = os.path.join(out_dir, "decisions")
     N.retention_actions(uploads, as_of, days).write.mode("errorifexists").parquet(decisions_path)
     decisions = spark.read.parquet(decisions_path)
-    keep_ids = decisions.where(F.col("action") == "keep").select("upload_id")
-    kept = N.distinct_uploads(uploads, *[c for c in uploads.columns if c != "upload_id"]) \
-        .join(keep_ids, "upload_id", "left_semi")
+    kept = N.distinct_uploads(uploads.where(F.col("landed_at") > N.retention_cutoff(as_of, days)), *uploads.columns)
     kept.withColumn("upload_date", N.utc_date("uploaded_at")).write.mode("errorifexists") \
         .partitionBy("upload_date").parquet(os.path.join(out_dir, "kept"))
     decisions.where(F.col("action") == "purge").select("upload_id", "object_key", "upload_date") \
@@ -47,8 +45,7 @@ def upload_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upload_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metadata of every distinct upload (size, SHA-256, upload date), as the landing job stores it."""
-    uploads = read_table(spark, tables_dir, "image_uploads").dropDuplicates(["upload_id"])
-    return N.upload_metadata(uploads)
+    return N.upload_metadata(read_table(spark, tables_dir, "image_uploads")).dropDuplicates(["upload_id"])
 
 
 # ------------------------------------------------------------ check SQL

@@ -30,7 +30,7 @@ CASE_BODY = T.ArrayType(CASE_RECORD)
 def parsed_body(body: str = "body") -> Column:
     """The body as an array of records, NULL unless it is a well-formed JSON array."""
     text = F.col(body)
-    is_array = F.ltrim(text).startswith("[")
+    is_array = text.rlike(r"^\s*\[")
     return F.when(is_array, F.from_json(text, CASE_BODY))
 
 
@@ -51,7 +51,7 @@ def flatten_case_responses(responses: DataFrame) -> DataFrame:
     and ``series_status`` beside the record's fields, since a series is keyed
     by the request.
     """
-    ok = responses.where(usable()).select(
+    ok = responses.where(F.col("http_status") == 200).select(  # exploding skips bodies that are not arrays
         "response_id", "fetched_at", F.col("country").alias("series_country"),
         F.col("status").alias("series_status"), F.explode(parsed_body()).alias("r"))
     return ok.select(

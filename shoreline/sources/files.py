@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUPPORTED_FORMATS = ("csv", "json", "parquet")
@@ -31,11 +32,10 @@ def check_format(fmt: str) -> str:
 
 
 def scan_csv(spark: SparkSession, path, names: Sequence[str] | None = None) -> DataFrame:
-    """CSV with a header; every column is read as a string."""
-    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    """CSV with a header; every column is read as a string, the ``names`` by their header."""
     if names is not None:
-        reader = reader.schema(text_schema(names))
-    return reader.csv(path)
+        return read_named(spark, path, "csv", names)
+    return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
 
 
 def scan_parquet(spark: SparkSession, path) -> DataFrame:
@@ -58,17 +58,45 @@ def scan_headerless_csv(spark: SparkSession, path, names: Sequence[str]) -> Data
 def read_batch(spark: SparkSession, path, fmt: str = "csv",
                names: Sequence[str] = APPLICATION_FIELDS) -> DataFrame:
     """Read a run folder (or several) in one of the supported formats, all columns as text."""
-    fmt = check_format(fmt)
+    return read_named(spark, path, check_format(fmt), names)
+
+
+def read_named(spark: SparkSession, path, fmt: str, names: Sequence[str], partition: str | None = None,
+               base: str | None = None) -> DataFrame:
+    """The ``names`` of a dataset as text, found by name whatever their order or type.
+
+    ``partition`` names the partition column below ``base``, which stays text
+    too. A missing name is an error; so is a CSV file whose header differs from
+    the first file's, rather than values under the wrong name.
+    """
+    reader = spark.read.format(fmt)
+    if base:
+        reader = reader.option("basePath", base)
+    columns = [*names, partition] if partition else list(names)
+    if fmt == "json":
+        return reader.schema(text_schema(columns)).load(path)
     if fmt == "csv":
-        df = scan_csv(spark, path, names)
-    elif fmt == "json":
-        df = scan_json(spark, path, names)
-    else:
-        df = spark.read.schema(text_schema(names)).parquet(path)
-    return df
+        reader = reader.option("header", "true").option("enforceSchema", "false")
+    fields = [f for f in reader.load(path).schema.fields if f.name != partition]
+    if not fields:
+        return spark.createDataFrame([], text_schema(columns)).withColumn("_metadata", F.lit(None).cast(
+            "struct<file_path:string>"))
+    missing = sorted(set(names) - {f.name for f in fields})
+    if missing:
+        raise ValueError(f"{path} lacks the column{'s' * (len(missing) > 1)} {', '.join(missing)}")
+    if partition:
+        fields = [*fields, T.StructField(partition, T.StringType())]
+    return reader.schema(T.StructType(fields)).load(path).withColumns({n: F.col(n).cast("string") for n in names})
+
+
+# Characters that Spark writes as %XX in the names of partition folders.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_GLOB_SPECIAL = re.compile(r"([},])")
 
 
-_GLOB_SPECIAL = re.compile(r"([\\{}\[\]*?,])")
+def partition_folder(column: str, value) -> str:
+    """The folder name that Spark gives a partition."""
+    return f"{column}={_ESCAPED.sub(lambda m: f'%{ord(m[0]):02X}', str(value))}"
 
 
 def partition_glob(root: str, column: str, values) -> str:
@@ -77,7 +105,7 @@ def partition_glob(root: str, column: str, values) -> str:
     Reading through it lists just those folders, instead of every partition
     of the dataset, which matters once a dataset holds years of hourly runs.
     """
-    escaped = sorted({_GLOB_SPECIAL.sub(r"\\\1", str(v)) for v in values})
+    escaped = sorted({_GLOB_SPECIAL.sub(r"\\\1", partition_folder("", v)[1:]) for v in values})
     return f"{root.rstrip('/')}/{column}={{{','.join(escaped)}}}"
 
 

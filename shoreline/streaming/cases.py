@@ -48,10 +48,8 @@ def start_case_stream(spark: SparkSession, landing: str, schema, out_dir: str, c
         log = spark.read.option("basePath", log_path).parquet(
             files.partition_glob(log_path, "series_status", statuses) + "/" +
             files.partition_glob("", "series_country", countries).lstrip("/"))
-        cond = F.lit(False)
-        for st, country in touched:
-            cond = cond | ((F.col("series_status") == st) & (F.col("series_country") == country))
-        days = TS.latest_daily_records(log.where(cond))
+        series = spark.createDataFrame(touched, "series_status string, series_country string")
+        days = TS.latest_daily_records(log.join(series, list(LOG_KEYS), "left_semi"))
         fresh = TS.daily_new_cases(TS.select_series_range(days, status, start, end))
         (fresh.write.option("partitionOverwriteMode", "dynamic").partitionBy("status", "country")
          .mode("overwrite").parquet(result_path))

@@ -28,13 +28,17 @@ def bucket_of(c: str, buckets: int) -> Column:
 
 
 def prepare_order_store(spark: SparkSession, orders: DataFrame, store: str, buckets: int = 64) -> None:
-    """Write the base orders and the first snapshot, bucketed; kept as is if already written."""
-    if read_if_exists(spark, os.path.join(store, "orders")) is not None:
-        return
+    """Write the base orders and the first snapshot, bucketed.
+
+    A dataset whose write has finished stays as it is. One that a stopped run left
+    unfinished is written again, so the preparation can be repeated after a stop at any point.
+    """
     base = orders.select(*ORDER_COLUMNS).withColumn("bucket", bucket_of("id", buckets))
-    base.write.mode("errorifexists").partitionBy("bucket").parquet(os.path.join(store, "base"))
-    spark.read.parquet(os.path.join(store, "base")).write.mode("errorifexists") \
-        .partitionBy("bucket").parquet(os.path.join(store, "orders"))
+    for name in ("base", "orders"):
+        path = os.path.join(store, name)
+        if read_if_exists(spark, os.path.join(path, "_SUCCESS"), "value string", "text") is None:
+            base.write.option("partitionOverwriteMode", "static").mode("overwrite").partitionBy("bucket").parquet(path)
+        base = spark.read.parquet(path)
 
 
 def start_order_completions(spark: SparkSession, landing: str, schema, store: str, checkpoint: str,

@@ -80,7 +80,7 @@ def test_forest_properties(spark, sf001, scratch):
     model, _, test, _ = Q.train_forest_run(spark, records, scratch)
     rows = Q.scored_test_split(model, test).collect()
     acc = sum(r["buying"] == r["predicted"] for r in rows) / len(rows)
-    assert acc >= 0.30
+    assert acc >= 0.33
     assert all(0.25 <= r["score"] <= 1.0 and r["predicted"] in {"high", "low", "med", "vhigh"} for r in rows)
     from pyspark.ml import PipelineModel
     from shoreline.operators import models as M
@@ -138,6 +138,6 @@ def test_notebook_job_from_headerless_text(spark, sf001, scratch):
     for c in ("high", "low", "med", "vhigh"):
         p, r, f = rows[c]["precision"], rows[c]["recall"], rows[c]["f1"]
         assert f == pytest.approx(0 if p + r == 0 else 2 * p * r / (p + r))
-    assert rows["accuracy"]["f1"] > 0.30
+    assert rows["accuracy"]["f1"] >= 0.33
     scored = Q.score_requests(spark, model_path, spark.read.parquet(f"{sf001}/car_queries.parquet"))
     assert scored.count() == spark.read.parquet(f"{sf001}/car_queries.parquet").count()

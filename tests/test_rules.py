@@ -20,11 +20,11 @@ def evaluate(spark, values, expr, type_="string"):
 
 # Made-up addresses, names and numbers, written to hit each rule's edge cases.
 @pytest.mark.parametrize("email,default,strict", [
-    ("Allison_Guzman@jackson-frazier.com", True, True),
-    ("Allison@jackson-frazier.net", True, True),
-    ("Melissa_Riley@murray.biz", False, False),
-    ("Allison@jackson-frazier..net", False, False),
-    ("Allison@abc", False, False),
+    ("Arlo@pell-varn.net", True, True),
+    ("arlo_v@pell-varn.com", True, True),
+    ("Bexa_Osk@quade.biz", False, False),
+    ("Arlo@pell-varn..net", False, False),
+    ("Arlo@abc", False, False),
     ("a@b.org", True, False), ("a@b.edu", True, False), ("a@x.co.biz", True, False),
     ("a@b.com junk", True, False), ("é@b.com", True, True),
     ("a@b.COM", False, False), ("a@b.info", False, False), ("a+b@c.com", False, False),
@@ -50,7 +50,7 @@ def test_birth_dates(spark, raw, expected):
     ("2387 9991", 23879991), ("23879991", 23879991), ("a2387 9991", None), ("01234567", 1234567),
     ("-1234567", -1234567), ("+91234567", 91234567), ("9123.0", None), ("1e7", None), (None, None),
     ("9123_4567", 91234567), ("+6591234567", None), ("x80000000", None), ("", None), ("   ", None),
-    ("9209  0098", 92090098), ("91__23", None), ("_9123", None), ("\t91234567", None),
+    ("9209  0098", 92090098), ("91__23", None), ("91234567\n", None), ("_9123", None), ("\t91234567", None),
 ])
 def test_mobile_normalization(spark, raw, expected):
     assert evaluate(spark, [raw], lambda c: C.normalize_mobile(C.strip_spaces(c))) == [expected]
@@ -71,8 +71,8 @@ def test_adult_rule(spark, birthday, adult):
 
 
 @pytest.mark.parametrize("name,first,last", [
-    ("Mr. Scott Martinez", "Scott", "Martinez"), ("Mr. Scott Martinez PhD", "Scott", "Martinez"),
-    ("Scott Martinez PhD", "Scott", "Martinez"), ("", None, None), ("Mr. Scott", "Scott", None),
+    ("Mr. Arlo Pell", "Arlo", "Pell"), ("Mr. Arlo Pell PhD", "Arlo", "Pell"),
+    ("Arlo Pell PhD", "Arlo", "Pell"), ("", None, None), ("Mr. Arlo", "Arlo", None),
     ("Ana de la Cruz", "Ana", "de la Cruz"), ("Ana Lim Jr. MD", "Ana", "Lim Jr."), ("mr. Bo Lim", "mr.", "Bo Lim"),
     ("Mr.", None, None), ("PhD", None, None), (None, None, None), ("   ", None, None),
     ("\tAna\t Lim ", "Ana", "Lim"), ("Prof. Ana Lim", "Prof.", "Ana Lim"), ("Ana", "Ana", None),
