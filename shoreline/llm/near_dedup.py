@@ -40,7 +40,7 @@ MISS_CHANCE = 1e-6
 LEADER_ROUNDS = 2
 
 _WORD = re.compile(WORD.encode())
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 1 << 18
 _word_hashes: dict[bytes, int] = {}
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -118,7 +118,10 @@ def _sketched(docs: DataFrame, width: int, bands: int) -> DataFrame:
             yield pd.DataFrame({"id": batch["id"], "n_shingles": [r[0] for r in rows],
                                 "set_key": [r[1] for r in rows], "bands": [r[2] for r in rows]})
 
-    return docs.select("id", "text").mapInPandas(compute, "id long, n_shingles long, set_key string, bands array<long>")
+    # Ids travel as text: pandas would round large ones beside a null.
+    return docs.select(F.col("id").cast("string").alias("id"), "text") \
+        .mapInPandas(compute, "id string, n_shingles long, set_key string, bands array<long>") \
+        .withColumn("id", F.col("id").cast("long"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

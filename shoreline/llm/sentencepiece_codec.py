@@ -9,18 +9,23 @@ marked word once and joins the ids back by position; no text is shuffled.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MARKER = "▁"
 _MARKED_WORD = re.compile(" +[^ ]*")
 # A task's table starts anew once its words hold this many characters.
-TABLE_CHARS = 1 << 23
+TABLE_CHARS = 1 << 22
+# Documents encoded between two outputs of ``encode_documents``.
+_ROWS_AT_ONCE = 256
 
 
 class WordTable:
@@ -88,3 +93,25 @@ def decode_ids(ids: Column | str, model_path: str) -> Column:
         return pd.Series([None if r is None else table.decode(np.asarray(r)) for r in rows], dtype=object)
 
     return decode(ids)
+
+
+def encode_documents(docs: DataFrame, keep: list[str], text: str, model_path: str) -> DataFrame:
+    """The ``keep`` columns with ``token_ids`` and the text that they ``decoded`` to.
+
+    Both come from one pass in small pieces, so a task holds the ids of a few documents only.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_table(model_path)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                rows = batch.slice(start, _ROWS_AT_ONCE)
+                ids = [table.encode(t.as_py() or "") for t in rows.column(len(keep))]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists, pa.array([table.decode(i) for i in ids], pa.string())],
+                                                 [*keep, "token_ids", "decoded"])
+
+    rows = docs.select(*keep, F.col(text).alias("_text"))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.StringType())])
+    return rows.mapInArrow(encode, schema)

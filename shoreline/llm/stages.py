@@ -65,5 +65,5 @@ def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     ``model_path`` defaults to the SentencePiece model in the folder that ``TOKENIZER_DIR`` names.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return docs.select("doc_id", "lang", "source", sentencepiece_codec.encode_text("text", path).alias("token_ids")) \
-        .withColumn("text", sentencepiece_codec.decode_ids("token_ids", path))
+    return sentencepiece_codec.encode_documents(docs, ["doc_id", "lang", "source"], "text", path) \
+        .withColumnRenamed("decoded", "text")
