@@ -143,4 +143,5 @@ def identify(text: str, model: LanguageModel, spark) -> Column:
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 
-    return predict(as_binary(text))
+    # Marked so that a filter on the result does not run it a second time.
+    return predict.asNondeterministic()(as_binary(text))
