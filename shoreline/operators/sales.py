@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoreline.operators.snapshots import member_key, utc_date
+
 
 def distinct_lines_by_order(order_lines: DataFrame, *cols: str) -> DataFrame:
     """Lines with a known order, one per line id.
@@ -131,3 +133,64 @@ def sales_by_member_status(members: DataFrame, orders: DataFrame, order_lines: D
         F.coalesce(F.sum("nb_orders"), F.lit(0)).cast("long").alias("nb_orders"),
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
     )
+
+
+def line_orders(order_lines: DataFrame) -> DataFrame:
+    """Distinct (item_id, order_id) of lines that have both."""
+    return order_lines.select("item_id", "order_id").where("item_id is not null and order_id is not null").distinct()
+
+
+def items_bought_together(order_lines: DataFrame) -> DataFrame:
+    """For each pair of items that share an order, the number of orders with both.
+
+    The join on the order makes every pair of an order once, since each pair is part of the result; a
+    very large order is split by adaptive execution, and counts merge map-side.
+    """
+    one = line_orders(order_lines)
+    other = one.select("order_id", F.col("item_id").alias("item_b"))
+    return one.withColumnRenamed("item_id", "item_a").join(other, "order_id").where("item_a < item_b") \
+        .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("nb_orders"))
+
+
+def catalog_items_last_ordered(items: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Each catalog item with the time of its latest order and its number of orders."""
+    placed = orders.select(F.col("id").alias("order_id"), F.col("created_at").alias("ordered_at"))
+    sold = line_orders(order_lines).join(placed, "order_id").groupBy("item_id").agg(
+        F.max("ordered_at").alias("last_ordered_at"), F.count(F.lit(1)).alias("nb_orders"))
+    return items.select(F.col("id").alias("item_id"), "item_name", "created_at").join(sold, "item_id", "left") \
+        .select("item_id", "item_name", "created_at", "last_ordered_at",
+                F.coalesce("nb_orders", F.lit(0)).cast("long").alias("nb_orders"))
+
+
+def monthly_manufacturer_sales(items: DataFrame, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Orders, revenue and weight per UTC month of the order and manufacturer of the item.
+
+    Lines without a known item or manufacturer share the NULL group. Sums per order come first, so that
+    orders are counted without a distinct over a manufacturer's whole month.
+    """
+    lines = distinct_lines_by_order(order_lines, "item_id", "total_items_price", "total_items_weight")
+    placed = orders.select(F.col("id").alias("order_id"), F.trunc(utc_date("created_at"), "month").alias("month"))
+    makers = items.select(F.col("id").alias("item_id"), "manufacture_name")
+    per_order = lines.join(placed, "order_id").join(makers, "item_id", "left") \
+        .groupBy("month", "manufacture_name", "order_id") \
+        .agg(F.sum("total_items_price").alias("price"), F.sum("total_items_weight").alias("weight"))
+    return per_order.groupBy("month", "manufacture_name").agg(
+        F.count(F.lit(1)).alias("nb_orders"), F.sum("price").cast("decimal(28,2)").alias("revenue"),
+        F.sum("weight").cast("decimal(28,3)").alias("total_weight"))
+
+
+def sales_facts(members: DataFrame, items: DataFrame, orders: DataFrame, order_lines: DataFrame,
+                salt: str = "analytics") -> DataFrame:
+    """Every line of a known order with its order, item and member status, without personal data.
+
+    Members appear by the pseudonymous key that masked member data carries for the same ``salt``.
+    """
+    lines = distinct_lines_by_order(order_lines, "item_id", "total_items_price", "total_items_weight") \
+        .withColumnRenamed("id", "line_id")
+    approval = latest_approval(members.where("id is not null"))
+    placed = orders.select(F.col("id").alias("order_id"), utc_date("created_at").alias("order_date"), "status", "member_id") \
+        .join(approval, "member_id", "left").withColumn("member_key", member_key("member_id", salt))
+    names = items.select(F.col("id").alias("item_id"), "item_name", "manufacture_name")
+    return lines.join(placed, "order_id").join(names, "item_id", "left").select(
+        "line_id", "order_id", "order_date", "status", "member_key", "approved", "item_id", "item_name",
+        "manufacture_name", "total_items_price", "total_items_weight")

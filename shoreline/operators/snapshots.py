@@ -150,11 +150,16 @@ def latest_member_records(members: DataFrame) -> DataFrame:
     return best.select("id", *[F.col(f"s.{c}").alias(c) for c in cols])
 
 
+def member_key(member_id: str, salt: str) -> Column:
+    """The pseudonymous key that stands for a member in analysts' data."""
+    return F.sha2(F.concat(F.lit(salt), F.col(member_id)), 256)
+
+
 def mask_member_data(members: DataFrame, salt: str = "analytics") -> DataFrame:
     """Analyst-safe members: salted SHA-256 key, email domain, birth year, status and audit times."""
     email = F.col("email")
     return members.select(
-        F.sha2(F.concat(F.lit(salt), F.col("id")), 256).alias("member_key"),
+        member_key("id", salt).alias("member_key"),
         F.when(email.contains("@"), F.lower(F.substring_index(email, "@", -1))).alias("email_domain"),
         F.year(utc_date("date_of_birth")).alias("birth_year"),
         "approved", "created_at", "updated_at",
@@ -204,3 +209,17 @@ def upload_daily_volume(uploads: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("nb_uploads"),
                  F.sum("size_bytes").cast("long").alias("total_bytes"),
                  F.count_distinct("uploader_ref").alias("nb_uploaders")))
+
+
+def duplicate_content(uploads: DataFrame) -> DataFrame:
+    """Contents stored under several upload ids, with the bytes their extra copies take.
+
+    Contents count as equal when their SHA-256 and size are. Digests are computed at the scan, so
+    no image is shuffled.
+    """
+    stored = upload_metadata(uploads).select("upload_id", "sha256", "size_bytes", "uploaded_at").dropDuplicates(["upload_id"])
+    first = F.min(F.struct("uploaded_at", "upload_id"))["upload_id"]
+    return stored.groupBy("sha256", "size_bytes") \
+        .agg(F.count(F.lit(1)).alias("nb_uploads"), first.alias("first_upload_id")).where("nb_uploads > 1") \
+        .select("sha256", "size_bytes", "nb_uploads", "first_upload_id",
+                (F.col("size_bytes") * (F.col("nb_uploads") - 1)).alias("extra_bytes"))

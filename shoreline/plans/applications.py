@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.operators import applications as A
+from shoreline.operators import onboarding as O
 from shoreline.operators import profiling as P
+from shoreline.plans.snapshots import write_snapshot
+from shoreline.session import new_work_dir
 from shoreline.sources.tables import read_table, table_path
 
 
@@ -99,6 +102,23 @@ def application_rejection_reasons(spark: SparkSession, tables_dir: str) -> DataF
     return A.rejection_reasons(decided(spark, tables_dir))
 
 
+def onboard_accepted_applicants(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New members from accepted applications, with unique ids and emails.
+
+    Writes the refused applications with their reasons and a new snapshot of the members
+    table, old rows unchanged, to a fresh location; the table read is never overwritten.
+    """
+    out_dir = out_dir or new_work_dir(spark, "onboarding")
+    members = read_table(spark, tables_dir, "members")
+    accepted = A.decide_applications(read_table(spark, tables_dir, "applications"), keep=("run_label", "landed_at")) \
+        .where("is_succeed").select(*O.ORDER, "name", "birth_date")
+    winners, refused = O.onboard(accepted, members, lambda df, name: write_snapshot(spark, df, f"steps/{name}", out_dir))
+    new = write_snapshot(spark, O.as_members(winners), "new_members", out_dir)
+    write_snapshot(spark, refused.drop("row"), "refused_applications", out_dir)
+    write_snapshot(spark, O.with_new_members(members, new), "members", out_dir)
+    return new.select(*O.MEMBER_COLUMNS)
+
+
 def profile_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, and type and non-NULL count per column, of the raw table."""
     return P.profile_table(read_table(spark, tables_dir, "applications"))

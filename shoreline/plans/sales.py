@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoreline.operators import sales as S
+from shoreline.plans.snapshots import write_snapshot
 from shoreline.sources.tables import read_table
 
 
@@ -64,6 +65,28 @@ def sales_by_member_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sales_by_member_status(members, orders, lines)
 
 
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that contain both items, for every pair of items bought together."""
+    (lines,) = _tables(spark, tables_dir, "order_lines")
+    return S.items_bought_together(lines)
+
+
+def catalog_items_last_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each catalog item was last ordered, to find items that the catalog can do without."""
+    return S.catalog_items_last_ordered(*_tables(spark, tables_dir, "catalog_items", "shop_orders", "order_lines"))
+
+
+def monthly_manufacturer_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and weight sold per month and manufacturer."""
+    return S.monthly_manufacturer_sales(*_tables(spark, tables_dir, "catalog_items", "shop_orders", "order_lines"))
+
+
+def build_sales_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the analysts' dataset of order lines, with members behind pseudonymous keys, and return it."""
+    facts = S.sales_facts(*_tables(spark, tables_dir, "members", "catalog_items", "shop_orders", "order_lines"))
+    return write_snapshot(spark, facts, "sales_facts", out_dir)
+
+
 # ------------------------------------------------------------ check SQL
 # DuckDB statements over views named after the tables.
 
@@ -115,3 +138,29 @@ SELECT s.approved, count(*) AS nb_members, CAST(coalesce(sum(m.nb_orders), 0) AS
        CAST(sum(m.revenue) AS DECIMAL(28,2)) AS revenue
 FROM status s LEFT JOIN per_member m ON m.member_id = s.id
 GROUP BY s.approved"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = """SELECT a.item_id AS item_a, b.item_id AS item_b, count(DISTINCT a.order_id) AS nb_orders
+FROM order_lines a JOIN order_lines b ON a.order_id = b.order_id AND a.item_id < b.item_id
+GROUP BY 1, 2"""
+
+CATALOG_ITEMS_LAST_ORDERED_SQL = """SELECT c.id AS item_id, any_value(c.item_name) AS item_name,
+       any_value(c.created_at) AS created_at, max(o.created_at) AS last_ordered_at, count(DISTINCT o.id) AS nb_orders
+FROM catalog_items c LEFT JOIN order_lines l ON l.item_id = c.id LEFT JOIN shop_orders o ON o.id = l.order_id
+GROUP BY c.id"""
+
+MONTHLY_MANUFACTURER_SALES_SQL = f"""WITH {_LINES_CTE}
+SELECT CAST(date_trunc('month', o.created_at AT TIME ZONE 'UTC') AS DATE) AS month, c.manufacture_name,
+       count(DISTINCT o.id) AS nb_orders, CAST(sum(l.total_items_price) AS DECIMAL(28,2)) AS revenue,
+       CAST(sum(l.total_items_weight) AS DECIMAL(28,3)) AS total_weight
+FROM lines l JOIN shop_orders o ON o.id = l.order_id LEFT JOIN catalog_items c ON c.id = l.item_id
+GROUP BY 1, 2"""
+
+SALES_FACTS_SQL = f"""WITH {_LINES_CTE},
+status AS (
+  SELECT id, approved FROM members QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC,
+         CASE WHEN approved THEN 2 WHEN NOT approved THEN 1 ELSE 0 END DESC) = 1)
+SELECT l.id AS line_id, o.id AS order_id, CAST(o.created_at AT TIME ZONE 'UTC' AS DATE) AS order_date, o.status,
+       sha256('analytics' || o.member_id) AS member_key, s.approved, l.item_id, c.item_name, c.manufacture_name,
+       l.total_items_price, l.total_items_weight
+FROM lines l JOIN shop_orders o ON o.id = l.order_id LEFT JOIN catalog_items c ON c.id = l.item_id
+LEFT JOIN status s ON s.id = o.member_id"""

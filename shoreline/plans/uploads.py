@@ -48,6 +48,11 @@ def upload_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.upload_metadata(read_table(spark, tables_dir, "image_uploads")).dropDuplicates(["upload_id"])
 
 
+def duplicate_image_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pictures stored under several upload ids, with the bytes that the extra copies take."""
+    return N.duplicate_content(read_table(spark, tables_dir, "image_uploads"))
+
+
 # ------------------------------------------------------------ check SQL
 
 RETENTION_ACTIONS_SQL = """SELECT DISTINCT upload_id, object_key, landed_at,
@@ -66,3 +71,9 @@ UPLOAD_OBJECTS_SQL = """SELECT DISTINCT upload_id, channel, object_key, content_
        CAST(octet_length(content) AS BIGINT) AS size_bytes, lower(sha256(content)) AS sha256, uploaded_at,
        landed_at, CAST(uploaded_at AT TIME ZONE 'UTC' AS DATE) AS upload_date
 FROM image_uploads"""
+
+DUPLICATE_IMAGE_CONTENT_SQL = """WITH u AS (SELECT DISTINCT upload_id, content, uploaded_at FROM image_uploads)
+SELECT lower(sha256(content)) AS sha256, CAST(octet_length(content) AS BIGINT) AS size_bytes, count(*) AS nb_uploads,
+       arg_min(upload_id, (uploaded_at, upload_id)) AS first_upload_id,
+       CAST(octet_length(content) * (count(*) - 1) AS BIGINT) AS extra_bytes
+FROM u GROUP BY content HAVING count(*) > 1"""

@@ -10,6 +10,10 @@ CASES = [
     (Q.orders_of_members, Q.ORDERS_OF_MEMBERS_SQL),
     (Q.order_shipping_totals, Q.ORDER_SHIPPING_TOTALS_SQL),
     (Q.sales_by_member_status, Q.SALES_BY_MEMBER_STATUS_SQL),
+    (Q.items_bought_together, Q.ITEMS_BOUGHT_TOGETHER_SQL),
+    (Q.catalog_items_last_ordered, Q.CATALOG_ITEMS_LAST_ORDERED_SQL),
+    (Q.monthly_manufacturer_sales, Q.MONTHLY_MANUFACTURER_SALES_SQL),
+    (Q.build_sales_facts, Q.SALES_FACTS_SQL),
 ]
 
 

@@ -7,6 +7,7 @@ CASES = [
     (Q.purge_expired_uploads, Q.RETENTION_ACTIONS_SQL),
     (Q.upload_daily_volume, Q.UPLOAD_DAILY_VOLUME_SQL),
     (Q.upload_objects, Q.UPLOAD_OBJECTS_SQL),
+    (Q.duplicate_image_content, Q.DUPLICATE_IMAGE_CONTENT_SQL),
 ]
 
 
