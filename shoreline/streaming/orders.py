@@ -1,74 +1,59 @@
 """Streaming upsert of order completions into a stored orders table.
 
-The orders table is stored hash-bucketed by order id. Every micro-batch
-appends the latest completion time per order to a completion log (bucketed
-the same way), then rebuilds only the buckets it touched from the base
-orders and the whole log for those buckets. A completion time is a maximum,
-so duplicates, replays and late, out-of-order updates all converge to the
-same table, and an older update never moves ``updated_at`` back.
+The base orders are stored once. Every micro-batch appends the latest
+completion time per order to a log, so it writes no more than it received,
+and readers merge the log into the base. A completion time is a maximum, so
+duplicates, replays and late, out-of-order updates all converge to the same
+table, and an older update never moves ``updated_at`` back.
+
+To fold a long log into the base, stop the stream, prepare a new store from
+``read_orders`` of the old one, and start the stream on it with the same checkpoint.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoreline.operators import snapshots as N
-from shoreline.sources import files
 from shoreline.sources.tables import read_if_exists
 
 ORDER_COLUMNS = ("id", "member_id", "created_at", "updated_at", "status")
+COMPLETION_SCHEMA = "order_id string, completed_at timestamp"
 
 
-def bucket_of(c: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
+def prepare_order_store(spark: SparkSession, orders: DataFrame, store: str) -> None:
+    """Write the base orders.
 
-
-def prepare_order_store(spark: SparkSession, orders: DataFrame, store: str, buckets: int = 64) -> None:
-    """Write the base orders and the first snapshot, bucketed.
-
-    A dataset whose write has finished stays as it is. One that a stopped run left
-    unfinished is written again, so the preparation can be repeated after a stop at any point.
+    A finished base stays as it is. One that a stopped run left unfinished is written
+    again, so the preparation can be repeated after a stop at any point.
     """
-    base = orders.select(*ORDER_COLUMNS).withColumn("bucket", bucket_of("id", buckets))
-    for name in ("base", "orders"):
-        path = os.path.join(store, name)
-        if read_if_exists(spark, os.path.join(path, "_SUCCESS"), "value string", "text") is None:
-            base.write.option("partitionOverwriteMode", "static").mode("overwrite").partitionBy("bucket").parquet(path)
-        base = spark.read.parquet(path)
+    path = os.path.join(store, "base")
+    if read_if_exists(spark, os.path.join(path, "_SUCCESS"), "value string", "text") is None:
+        orders.select(*ORDER_COLUMNS).write.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
 
 
 def start_order_completions(spark: SparkSession, landing: str, schema, store: str, checkpoint: str,
-                            buckets: int = 64, max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
-    log_path = os.path.join(store, "completions")
+                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing)
 
-    def merge(batch: DataFrame, batch_id: int):
-        done = N.completion_times(batch).withColumn("bucket", bucket_of("order_id", buckets))
-        done.write.mode("append").partitionBy("bucket").parquet(log_path)
-        touched = [r[0] for r in done.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        base = files.read_partitions(spark.read.format("parquet"), os.path.join(store, "base"), "bucket", touched)
-        if base is None:
-            return
-        log = files.read_partitions(spark.read.format("parquet"), log_path, "bucket", touched)
-        snap = N.complete_orders(base, log.select("order_id", "completed_at"))
-        snap = snap.withColumn("bucket", bucket_of("id", buckets))
-        (snap.write.option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .mode("overwrite").parquet(os.path.join(store, "orders")))
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    def log(batch: DataFrame, batch_id: int):
+        N.completion_times(batch).write.mode("append").parquet(os.path.join(store, "completions"))
+
+    writer = stream.writeStream.foreachBatch(log).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_orders(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(store, "orders")).select(*ORDER_COLUMNS)
+    """The current orders: the base with every logged completion applied."""
+    orders = spark.read.parquet(os.path.join(store, "base"))
+    log = read_if_exists(spark, os.path.join(store, "completions"), COMPLETION_SCHEMA)
+    if log is None:
+        return orders.select(*ORDER_COLUMNS)
+    return N.complete_orders(orders, log).select(*ORDER_COLUMNS)

@@ -59,14 +59,13 @@ def test_case_stream_keeps_many_series_and_escaped_names(spark, scratch):
     assert {r.country for r in found} == set(names)
 
 
-def test_order_store_is_completed_after_a_stop_between_its_writes(spark, scratch):
+def test_order_store_is_completed_after_a_stopped_write(spark, scratch):
     orders = spark.createDataFrame([("o1", "m1", None, None, "paid")],
                                    "id string, member_id string, created_at timestamp, updated_at timestamp, status string")
-    SO.prepare_order_store(spark, orders, scratch, buckets=2)
-    for stopped in ("orders", "base"):  # as a stopped write leaves them
-        os.rename(os.path.join(scratch, stopped, "_SUCCESS"), os.path.join(scratch, f"{stopped}-marker"))
-        SO.prepare_order_store(spark, orders, scratch, buckets=2)
-        assert SO.read_orders(spark, scratch).count() == 1
+    SO.prepare_order_store(spark, orders, scratch)
+    os.rename(os.path.join(scratch, "base", "_SUCCESS"), os.path.join(scratch, "marker"))  # as a stopped write leaves it
+    SO.prepare_order_store(spark, orders, scratch)
+    assert SO.read_orders(spark, scratch).count() == 1
 
 
 def test_exported_again_member_keeps_the_latest_record(spark):

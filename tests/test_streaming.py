@@ -57,6 +57,18 @@ def test_uploads_land_once_despite_redelivery_restart_and_replay(spark, scratch)
     assert got[3]["upload_date"] == dt.date(2024, 3, 2)
 
 
+def test_image_bytes_stay_out_of_shuffles(spark, scratch):
+    row = (1, "api", "k/1.png", "image/png", bytearray(b"\x89PNG"), ts(1), ts(1, 1), "u1", None, None)
+    land(spark, [row, row], UPLOAD_SCHEMA, scratch)
+    batch = SU.with_places(spark.read.parquet(scratch))
+    chosen = SU.first_copies(batch).persist()
+    assert chosen.count() == 1
+    objects = SU.at_places(batch, chosen)
+    assert objects.count() == 1
+    plan = objects._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 UPDATE_SCHEMA = ("update_id long, order_id string, new_status string, updated_at timestamp, "
                  "received_at timestamp, team string")
 
@@ -66,18 +78,23 @@ def test_order_completions_never_move_back(spark, scratch):
     orders = spark.createDataFrame([("o1", "m1", ts(1), ts(1), "paid"), ("o2", "m2", ts(1), ts(1), "paid")],
                                    "id string, member_id string, created_at timestamp, updated_at timestamp, "
                                    "status string")
-    SO.prepare_order_store(spark, orders, store, buckets=4)
+    SO.prepare_order_store(spark, orders, store)
     land(spark, [(1, "o1", "Completed ", ts(5), ts(5), "logistics"), (2, "x", "completed", ts(5), ts(5), "t")],
          UPDATE_SCHEMA, landing)
-    run_available(SO.start_order_completions(spark, landing, UPDATE_SCHEMA, store, ck, buckets=4))
+    run_available(SO.start_order_completions(spark, landing, UPDATE_SCHEMA, store, ck))
     # an older completion arriving late, and a status that does not count
     land(spark, [(3, "o1", "COMPLETED", ts(3), ts(6), "logistics"), (4, "o2", "shipped", ts(6), ts(6), "logistics")],
          UPDATE_SCHEMA, landing)
-    run_available(SO.start_order_completions(spark, landing, UPDATE_SCHEMA, store, ck, buckets=4))
+    run_available(SO.start_order_completions(spark, landing, UPDATE_SCHEMA, store, ck))
     got = {r["id"]: (r["status"], r["updated_at"]) for r in SO.read_orders(spark, store).collect()}
     assert got["o1"][0] == "completed" and got["o1"][1].day == 5
     assert got["o2"][0] == "paid"
     assert sorted(got) == ["o1", "o2"]
+    # Batches write what they received; the log folds into the base of a new store.
+    assert spark.read.parquet(os.path.join(store, "completions")).count() == 3
+    SO.prepare_order_store(spark, SO.read_orders(spark, store), os.path.join(scratch, "folded"))
+    folded = SO.read_orders(spark, os.path.join(scratch, "folded"))
+    assert {r["id"]: (r["status"], r["updated_at"]) for r in folded.collect()} == got
 
 
 RESPONSE_SCHEMA = ("response_id long, country string, status string, requested_from string, requested_to string, "
