@@ -228,9 +228,10 @@ def _pairs_across(sets: DataFrame, percent: int) -> DataFrame:
     first n - o + 1 of the other have one in common, in whatever order all sets share.
     """
     rows = sets.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    known = rows.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("low"),
-                                        F.max("component").alias("high"), F.mode("component", True).alias("main")) \
-        .where("low <> high").select("shingle", "sets", "main")
+    # Counted for each component first, so a shingle that very many components share needs no list of them.
+    known = rows.groupBy("shingle", "component").agg(F.count("*").alias("sets")).groupBy("shingle").agg(
+        F.sum("sets").alias("sets"), F.count("*").alias("components"), F.max_by("component", F.struct("sets", "component")).alias("main")) \
+        .where("components > 1").select("shingle", "sets", "main")
     own = Window.partitionBy("id")
     ranked = rows.join(known, "shingle").select(
         "*", (F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "shingle"))).alias("place"))
