@@ -124,6 +124,24 @@ def test_case_stream_later_fetch_wins_whatever_the_arrival(spark, scratch):
                    "2023-01-04": (12, -1.0)}
 
 
+def test_case_store_does_not_grow_with_repeated_fetches(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
+    names = [f"country {i}" for i in range(20)] + ["cote d'ivoire"]
+    stored = []
+    for turn in range(4):
+        days = body([("2023-01-01", 10), ("2023-01-02", 12 + turn)])
+        land(spark, [(1000 * turn + i, name, "confirmed", "", "", ts(5 + turn), 200, days) for i, name in enumerate(names)],
+             RESPONSE_SCHEMA, landing)
+        run_available(SC.start_case_stream(spark, landing, RESPONSE_SCHEMA, out, ck))
+        stored.append(spark.read.parquet(os.path.join(out, "latest_records")).count())
+        if turn == 2:
+            drop_last_commit(ck)  # the next start repeats this batch first
+    assert stored == [2 * len(names)] + 3 * [4 * len(names)]
+    got = SC.read_daily_new_cases(spark, out).where("date = '2023-01-02'").collect()
+    assert sorted(r["country"] for r in got) == sorted(names)
+    assert {(r["cases"], r["new_cases"]) for r in got} == {(15, 5.0)}
+
+
 def test_application_stream_rebuilds_whole_runs(spark, scratch):
     root, out, ck = (os.path.join(scratch, p) for p in ("landing", "out", "ck"))
     schema = "name string, email string, date_of_birth string, mobile_no string"
