@@ -23,6 +23,7 @@ BLOCK_WORDS = 256
 # Documents of a source are summed in this many hashed parts before the parts are laid end to end.
 SHUFFLE_PARTS = 1024
 _SLOTS_PER_ROW = 1 << 14
+_SLOTS_PER_TASK = 1 << 19
 
 
 def _with_source(left: DataFrame, right: DataFrame, also: str | None = None, how: str = "inner") -> DataFrame:
@@ -75,8 +76,10 @@ def earlier_slots(slot: np.ndarray, below: np.ndarray, bits: int) -> np.ndarray:
     return total
 
 
-def _slots(sources: DataFrame, bits: int) -> DataFrame:
+def _slots(sources: DataFrame, n_slots: int) -> DataFrame:
     """(source_no, block, slot): which slot of the mix takes which block of a source."""
+    bits = max(1, (n_slots - 1).bit_length())
+
     @F.pandas_udf("long")
     def block_no(slot: pd.Series, first: pd.Series, past: pd.Series) -> pd.Series:
         at = slot.to_numpy(np.int64)
@@ -84,7 +87,7 @@ def _slots(sources: DataFrame, bits: int) -> DataFrame:
 
     runs = sources.where("blocks > 0").select("source_no", "first", (F.col("first") + F.col("blocks")).alias("past")) \
         .select("*", F.explode(F.sequence("first", F.col("past") - 1, F.lit(_SLOTS_PER_ROW))).alias("run")) \
-        .repartition("source_no", "run")
+        .repartition(n_slots // _SLOTS_PER_TASK + 1, "source_no", "run")
     points = runs.select("source_no", "first", "past", F.explode(F.sequence(
         "run", F.least(F.col("run") + _SLOTS_PER_ROW, F.col("past")) - 1)).alias("point"))
     slot = F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("bigint")
@@ -119,7 +122,8 @@ def mix(placed: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -
                     .withColumn("first", F.sum("blocks").over(numbered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("blocks")),
                     "mix-sources")
     points = sources.agg(F.sum("blocks")).first()[0] or 0
-    slots = _slots(sources, max(1, (points - 1).bit_length()) if points else 1)
+    # Spark cannot foresee how many slots the few sources unfold into, and would broadcast them all.
+    slots = _slots(sources, points).hint("merge")
     used = _with_source(placed.where("size > 0"), sources) \
         .select("source", "source_no", "start", "size", "goal", "source_size", F.explode(F.sequence(
             F.lit(0), F.ceil(F.col("goal") / F.col("source_size")))).alias("pass")) \
