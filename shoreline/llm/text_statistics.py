@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shoreline.llm.common import WORD
 
 WINDOW = 8
+# Word variety is measured over stretches of this many words, since the share of distinct words falls with length in any prose.
+STRETCH = 50
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SHARES = ["symbol_share", "capital_share", "mark_share", "repeat_share", "dup_line_share", "distinct_share", "mean_chars"]
 
@@ -19,8 +21,10 @@ def with_statistics(docs: DataFrame, keep: list[str], text: str = "text") -> Dat
     * ``n_symbols``: characters of ``#*$%&|<>``;
     * ``n_dup_lines``: lines with a word that equal an earlier line;
     * ``n_repeat_words``: words inside eight-word windows that occur twice or more;
-    * shares of these, of capitals (A-Z), of ``!?`` and of distinct words, and the mean
-      word length; all 0 for a text without words.
+    * ``distinct_share``: the mean share of distinct words over stretches of ``STRETCH`` words
+      that cover the whole text (the last one ends with it), so long texts compare with short ones;
+    * shares of the counts, of capitals (A-Z) and of ``!?``, and the mean word length. All are 0
+      for a text without words.
     """
     words = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text")) \
         .withColumn("_words", F.regexp_extract_all("_text", F.lit(WORD), F.lit(0))) \
@@ -38,7 +42,10 @@ def with_statistics(docs: DataFrame, keep: list[str], text: str = "text") -> Dat
     windows = counted.withColumn("_windows", F.when(F.size("_hashes") >= WINDOW, F.transform(
         F.sequence(F.lit(1), F.size("_hashes") - (WINDOW - 1)),
         lambda i: F.xxhash64(F.slice("_hashes", i, WINDOW)))).otherwise(F.array().cast("array<bigint>"))) \
-        .withColumn("_n_distinct", F.size(F.array_distinct("_hashes"))).drop("_hashes")
+        .withColumn("_distinct", F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size("_hashes"), F.lit(1)), F.lit(STRETCH)),
+            lambda i: F.size(F.array_distinct(F.slice(
+                "_hashes", F.greatest(F.least(i, F.size("_hashes") - (STRETCH - 1)), F.lit(1)), STRETCH))))).drop("_hashes")
     # Only texts that repeat a window are looked at further: sorted by hash, repeated windows stand side by side.
     ranked = windows.withColumn("_sorted", F.when(
         F.size(F.array_distinct("_windows")) < F.size("_windows"),
@@ -56,4 +63,5 @@ def with_statistics(docs: DataFrame, keep: list[str], text: str = "text") -> Dat
         *keep, *COUNTS, (F.col("n_symbols") / chars).alias("symbol_share"), (F.col("_capitals") / chars).alias("capital_share"),
         (F.col("_marks") / chars).alias("mark_share"), (F.col("n_repeat_words") / n).alias("repeat_share"),
         (F.col("n_dup_lines") / F.greatest("_n_lines", F.lit(1))).alias("dup_line_share"),
-        (F.col("_n_distinct") / n).alias("distinct_share"), (F.col("word_chars") / n).alias("mean_chars"))
+        (F.aggregate("_distinct", F.lit(0).cast("bigint"), lambda a, b: a + b)
+         / (F.size("_distinct") * F.least(n, F.lit(STRETCH)))).alias("distinct_share"), (F.col("word_chars") / n).alias("mean_chars"))

@@ -89,6 +89,30 @@ def test_statistics_rules_and_scores(spark):
     assert quality_rules.learn_rules(labelled.where("false"), SHARES) == []
 
 
+def varied_and_repetitive(spark):
+    """Made-up prose of 60 to 600 words (quality 1), texts of few words (quality 0), and prose of 60,000 words (no quality)."""
+    random.seed(7)
+    vocabulary = [f"w{i}" for i in range(400)]
+    prose = lambda n: " ".join(random.choices(vocabulary, k=n))
+    texts = [prose(random.randrange(60, 600)) for _ in range(90)]
+    texts += [" ".join(random.choices(random.sample(vocabulary, 12), k=random.randrange(60, 600))) for _ in range(60)]
+    stats = with_statistics(documents(spark, [*texts, prose(60_000)]), ["doc_id"]).cache()
+    return stats.where("doc_id < 150").withColumn("quality", (F.col("doc_id") < 90).cast("int")), stats.where("doc_id = 150")
+
+
+def test_rules_keep_long_clean_documents(spark):
+    labelled, long = varied_and_repetitive(spark)
+    rules = quality_rules.learn_rules(labelled, ["distinct_share"])
+    assert rules and long.where(quality_rules.decision(rules).isNull()).count() == 1
+
+
+def test_distinct_share_covers_the_whole_text(spark):
+    varied = [f"w{i}" for i in range(100)]
+    texts = ["", "a b a b", " ".join(varied), " ".join([*varied, *["x"] * 25])]
+    shares = [r.distinct_share for r in with_statistics(documents(spark, texts), ["doc_id"]).orderBy("doc_id").collect()]
+    assert shares == pytest.approx([0, 0.5, 1, (50 + 50 + 26) / 150])
+
+
 def test_repeated_windows(spark):
     phrase = "a b c d e f g h i"
     row = with_statistics(documents(spark, [f"{phrase} x {phrase}\nq\nq\n \n "]), ["doc_id"]).first()
