@@ -106,6 +106,12 @@ def test_rules_keep_long_clean_documents(spark):
     assert rules and long.where(quality_rules.decision(rules).isNull()).count() == 1
 
 
+def test_scores_of_long_clean_documents_are_good(spark):
+    labelled, long = varied_and_repetitive(spark)
+    score = quality_ranking.train(labelled, ["distinct_share"]).score()
+    assert long.where(score >= quality_ranking.THRESHOLD).count() == 1
+
+
 def test_distinct_share_covers_the_whole_text(spark):
     varied = [f"w{i}" for i in range(100)]
     texts = ["", "a b a b", " ".join(varied), " ".join([*varied, *["x"] * 25])]
