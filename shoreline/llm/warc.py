@@ -1,7 +1,7 @@
 """Derived WARC records: metadata and plain text for captured web responses.
 
 Each HTTP response record gives a ``metadata`` record, which keeps the source's
-headers and digests, and a ``conversion`` record with the page's plain text. Both
+headers and the digests of the captured bytes, and a ``conversion`` record with the page's plain text. Both
 refer to the response by its record id and share its target address and date.
 Record ids are computed from the response's id, so a rerun writes the same records.
 """
@@ -13,9 +13,11 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ _LINE_TAG = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|title|article|s
                        r"blockquote|form|hr|dl|dt|dd)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
+_CUT_CHUNK_SIZE = re.compile(rb"\r?\n?[0-9a-fA-F]*[ \t]*(?:;[^\r\n]*)?\r?")
+_PIECE = 4096
 
 
 def digest(data: bytes) -> str:
@@ -54,6 +59,64 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return lines[0], [(k.strip(), v.strip()) for k, _, v in (line.partition(":") for line in lines[1:])], payload
 
 
+def join_chunks(body: bytes) -> bytes:
+    """The data of a chunked body, also of one that was cut off; a body that is not chunked stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        if not (length := int(size[1], 16)):
+            return b"".join(parts)
+        at = min(size.end() + length, len(body))
+        parts.append(body[size.end():at])
+    return b"".join(parts) + (b"" if parts and _CUT_CHUNK_SIZE.fullmatch(body, at) else body[at:])
+
+
+def _inflated(data: bytes, wbits: int) -> bytes:
+    """What zlib can decompress of ``data``, which may hold several members or be cut off or damaged."""
+    out, stream = [], zlib.decompressobj(wbits)
+    try:
+        for start in range(0, len(data), _PIECE):
+            piece = data[start:start + _PIECE]
+            while piece:
+                out.append(stream.decompress(piece))
+                piece = stream.unused_data
+                if stream.eof:
+                    stream = zlib.decompressobj(wbits)
+    except zlib.error:
+        pass
+    return b"".join(out)
+
+
+def _streamed(data: bytes, codec: str) -> bytes:
+    """What Arrow can decompress of ``data``."""
+    out = []
+    try:
+        with pa.CompressedInputStream(pa.BufferReader(data), codec) as stream:
+            while piece := stream.read(_PIECE):
+                out.append(piece)
+    except OSError:
+        pass
+    return b"".join(out)
+
+
+def undo_codings(payload: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """The payload before the content and transfer codings that its headers name.
+
+    Undoes chunked, gzip, deflate, br and zstd. A payload that does not have a named coding stays
+    as it is, since captures may hold decoded pages under their old headers.
+    """
+    named = [coding.strip().lower() for header in ("content-encoding", "transfer-encoding")
+             for k, v in headers if k.lower() == header for coding in v.split(",")]
+    for coding in reversed(named):
+        if coding == "chunked":
+            payload = join_chunks(payload)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            # Some servers send deflate without the zlib header.
+            payload = _inflated(payload, 47) or (coding == "deflate" and _inflated(payload, -15)) or payload
+        elif coding in ("br", "zstd"):
+            payload = _streamed(payload, {"br": "brotli"}.get(coding, coding)) or payload
+    return payload
+
+
 def decode_payload(payload: bytes, headers: list[tuple[str, str]]) -> str:
     declared = _CHARSET.search(next((v for k, v in headers if k.lower() == "content-type"), ""))
     try:
@@ -75,7 +138,7 @@ def _derive(source_id: str, uri: str, date: str, block: bytes) -> Iterator[tuple
               ("source-block-digest", digest(block)), ("source-payload-digest", source_digest),
               ("source-payload-length", str(len(payload)))]
     about = "".join(f"{k}: {v}\r\n" for k, v in fields if v).encode()
-    text = page_text(decode_payload(payload, headers)).encode("utf-8", "replace")
+    text = page_text(decode_payload(undo_codings(payload, headers), headers)).encode("utf-8", "replace")
     for kind, content_type, body in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", text)):
         own_id, own_digest = derived_id(source_id, kind), digest(body)
         yield (own_id, source_id, kind, uri, date, content_type, own_digest, source_digest, body, serialize(

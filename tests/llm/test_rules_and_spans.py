@@ -1,8 +1,12 @@
 """Secrets, personal data, quality and mixing against plain versions of each rule. All texts and credentials are made up."""
 
+import gzip
+import os
 import random
 import re
+import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +161,43 @@ def test_warc_records_refer_to_their_response(spark):
     assert bytes(rows["", "conversion"].block) == b""
 
 
+PAGE = "<p>Café</p><p>two</p>".encode() * 50
+
+
+def chunked(body, size=100):
+    return b"".join(b"%x;note=1\r\n%s\r\n" % (len(part), part) for part in (body[i:i + size] for i in range(0, len(body), size))) \
+        + b"0\r\nExpires: 0\r\n\r\n"
+
+
+@pytest.mark.parametrize("headers, body", [
+    ("Transfer-Encoding: chunked", chunked(PAGE)),
+    ("Content-Encoding: gzip", gzip.compress(PAGE)),
+    ("Content-Encoding: gzip", gzip.compress(PAGE[:500]) + gzip.compress(PAGE[500:])),
+    ("content-encoding: deflate", zlib.compress(PAGE)),
+    ("Content-Encoding: deflate", zlib.compress(PAGE, wbits=-15)),
+    ("Content-Encoding: br", pa.compress(PAGE, "brotli", asbytes=True)),
+    ("Content-Encoding: zstd", pa.compress(PAGE, "zstd", asbytes=True)),
+    ("Transfer-Encoding: chunked\r\nContent-Encoding: X-GZIP", chunked(gzip.compress(PAGE), 7)),
+    ("Transfer-Encoding: gzip, chunked", chunked(gzip.compress(PAGE), 7)),
+    # Some crawlers store the decoded page under its old headers.
+    ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", PAGE),
+    ("Content-Encoding: deflate", PAGE), ("Content-Encoding: br", PAGE), ("Content-Encoding: utf-8", PAGE)])
+def test_warc_text_of_encoded_responses(spark, headers, body):
+    block = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
+    responses = spark.createDataFrame([("<urn:a>", "", "", bytearray(block))], "record_id string, target_uri string, warc_date string, block binary")
+    rows = {r.warc_type: r for r in warc.derive_records(responses).collect()}
+    assert bytes(rows["conversion"].block).decode() == "\n".join(["Café", "two"] * 50)
+    assert rows["conversion"].source_digest == warc.digest(body) and warc.digest(block).encode() in rows["metadata"].block
+
+
+def test_warc_text_of_cut_off_responses():
+    headers = [("Transfer-Encoding", "chunked"), ("Content-Encoding", "gzip")]
+    assert warc.undo_codings(chunked(PAGE)[:-16], headers[:1]) == PAGE
+    assert warc.undo_codings(chunked(PAGE)[:60], headers[:1]) == PAGE[:60 - len("64;note=1\r\n")]
+    part = warc.undo_codings(gzip.compress(os.urandom(9000).hex().encode())[:5000], headers[1:])
+    assert len(part) > 8000
+
+
 def test_stages_keep_columns_and_single_copies(spark):
     texts = ["the house and the garden by the river in the light of day"] * 2 + [None, "12", "a wholly different line of words here"]
     docs = documents(spark, texts, lang="en", source="s", _pass=1)
