@@ -129,6 +129,15 @@ def identify_text(text: bytes, model: LanguageModel) -> tuple[str, float]:
     return model.languages[best], float(likely[best] / likely.sum())
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text has a letter of any alphabet, without which no language can be told."""
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(_LETTER.search(t.as_py().decode("utf-8", "replace"))) for t in texts], pa.bool_())
+
+    return found(as_binary(text))
+
+
 def identify(text: str, model: LanguageModel, spark) -> Column:
     """Struct (lang_pred, score) for a text column; ``und`` with score 0 for null and for texts without a letter.
 

@@ -26,8 +26,13 @@ def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Drop documents in which no language can be told (no text or no letter); fill in missing languages."""
+    """Drop documents in which no language can be told (no text or no letter); fill in missing languages.
+
+    Languages are learned from the documents that have one. If none has, missing languages stay null.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(language_id.has_letter("text"))
     found = docs.withColumn("_language", language_id.identify("text", model, docs.sparkSession)["lang_pred"])
     return found.where(F.col("_language") != language_id.UNDETERMINED) \
         .withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns)

@@ -208,3 +208,8 @@ def test_stages_keep_columns_and_single_copies(spark):
     assert sorted(r.doc_id for r in docs.collect()) == [1, 4]
     assert {r.doc_id for r in stages.mix_sources(docs).collect()} == {1, 4}
     assert stages.tokenize(docs).count() == 2
+
+
+def test_documents_without_any_language_label_stay(spark):
+    docs = documents(spark, ["the house", None, "12 !", "été", ""], source="s").withColumn("lang", F.lit(None).cast("string"))
+    assert sorted((r.doc_id, r.lang) for r in stages.keep_known_languages(docs).collect()) == [(0, None), (3, None)]
