@@ -8,6 +8,7 @@ decision can name them.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,22 @@ from shoreline.llm import exact_dedup, language_id, mixing, near_dedup, sentence
 from shoreline.llm.common import WORD, saved
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that ``decisions`` (doc_id, kept) keep; a repeated row stays once."""
-    decisions = saved(decisions.select("doc_id", "kept"), "kept-documents").where("doc_id is not null")
-    if not decisions.groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"]) \
-            .unionByName(docs.where("doc_id is null"))
-    return docs.join(decisions.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``decide`` keeps; a repeated row stays once.
+
+    ``decide`` takes a documents table and returns (doc_id, kept). Where an id carries several texts,
+    each text is decided on by itself.
+    """
+    key, rows, asked = "doc_id", docs, docs
+    named = docs.where("doc_id is not null")
+    if not named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # Numbers rise with the ids, so the same copies stay as by id.
+        key, number = "_document", F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+        rows = saved(named.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
+                     .orderBy("doc_id").withColumn(key, number), "numbered-documents")
+        asked = rows.withColumn("doc_id", F.col(key)).drop(key)
+    dropped = saved(decide(asked).where("doc_id is not null and not kept").select(F.col("doc_id").alias(key)), "dropped-documents")
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
@@ -40,12 +50,12 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """Keep one document of each group of texts that are equal up to the case of A-Z."""
-    return _kept(docs, exact_dedup.find_copies(docs))
+    return _kept(docs, exact_dedup.find_copies)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group linked by similar word shingles."""
-    return _kept(docs, near_dedup.near_groups(docs, width=width, percent=percent))
+    return _kept(docs, lambda rows: near_dedup.near_groups(rows, width=width, percent=percent))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5) -> DataFrame:

@@ -213,3 +213,12 @@ def test_stages_keep_columns_and_single_copies(spark):
 def test_documents_without_any_language_label_stay(spark):
     docs = documents(spark, ["the house", None, "12 !", "été", ""], source="s").withColumn("lang", F.lit(None).cast("string"))
     assert sorted((r.doc_id, r.lang) for r in stages.keep_known_languages(docs).collect()) == [(0, None), (3, None)]
+
+
+@pytest.mark.parametrize("stage", [stages.drop_exact_copies, stages.drop_near_copies])
+def test_other_texts_of_an_id_stay_when_one_is_a_copy(spark, stage):
+    copied, own = "the house and the garden by the river", "a wholly different line of words here"
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, own), (3, own + " too"), (1, own + " as well"), (None, copied)],
+                                 "doc_id long, text string")
+    left = [r.text for r in stage(docs).where("doc_id is not null").collect()]
+    assert sorted(left) == sorted([copied, own, own + " too", own + " as well"])
