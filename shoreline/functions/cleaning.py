@@ -25,8 +25,9 @@ BIRTH_DATE_LAYOUTS = (
 )
 
 # A mobile number after its spaces are deleted: an optional sign, then ASCII
-# digits, where a single underscore may stand between two digits.
-MOBILE_SHAPE = r"^[+-]?[0-9]+(_[0-9]+)*\z"
+# digits, where a single underscore may stand between two digits. The group is
+# possessive, so a very long value does not use up the stack.
+MOBILE_SHAPE = r"^[+-]?[0-9]+(?:_[0-9]+)*+\z"
 
 
 def _col(c) -> Column:

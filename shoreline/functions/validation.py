@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 # last part is a character class with no end anchor: an address passes when
 # some domain label is followed by one of c, o, m, n, e, t or |, so .org and
 # trailing text pass while .biz, .info and upper case fail. The classes spell
-# out "letter, digit or underscore in any script".
-EMAIL_PATTERN = r"^[\p{L}\p{N}_.]+@([\p{L}\p{N}_-]+\.)+[comnet|]"
+# out "letter, digit or underscore in any script". Labels before the matching one
+# are passed possessively, since a plain repeated group would use up the stack on a very long address.
+EMAIL_PATTERN = r"^[\p{L}\p{N}_.]+@(?:[\p{L}\p{N}_-]+\.(?![comnet|]))*+[\p{L}\p{N}_-]+\.[comnet|]"
 # What the pattern was meant to say, for callers who want it.
-STRICT_EMAIL_PATTERN = r"^[\p{L}\p{N}_.]+@([\p{L}\p{N}_-]+\.)+(com|net)\z"
+STRICT_EMAIL_PATTERN = (r"^[\p{L}\p{N}_.]+@(?:[\p{L}\p{N}_-]+\.(?!(?:com|net)\z))*+"
+                        r"[\p{L}\p{N}_-]+\.(?:com|net)\z")
 
 # Applicants must be more than 18 completed years old on this fixed day.
 ADULT_AS_OF = dt.date(2022, 1, 1)

@@ -32,12 +32,10 @@ TRAINING_SETTINGS = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 # Rows are dealt to this many training tasks; raise it for a training set beyond some tens of GB.
 TRAINING_PARTITIONS = 32
 
-# Tuning grid: 10 trees of depth 3, minimum node size as a share of the
-# training rows. Spark bounds its per-child share below 0.5, so 0.5 runs as
-# the nearest value it accepts.
+# Tuning grid: 10 trees of depth 3, and the share of the training rows that a
+# node must hold to be split. Spark limits the parts instead of the node, so each part must hold half of it.
 TUNING_FRACTIONS = (0.2, 0.5)
 TUNING_PARAMS = {"numTrees": 10, "maxDepth": 3, "seed": FT.SPLIT_SEED}
-MAX_NODE_FRACTION = 0.4999
 
 
 def spread(df: DataFrame, key: str = FT.KEY, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
@@ -171,7 +169,7 @@ def tune_forest(train: DataFrame, encoding_data: DataFrame, fractions: Sequence[
     forest = RandomForestClassifier(featuresCol="features", labelCol="label_index", **TUNING_PARAMS,
                                     **TRAINING_SETTINGS)
     grid = ParamGridBuilder().addGrid(forest.minWeightFractionPerNode,
-                                      [min(f, MAX_NODE_FRACTION) for f in fractions]).build()
+                                      [f / 2 for f in fractions]).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction",
                                                   metricName="accuracy")
     cv = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,

@@ -126,6 +126,14 @@ def test_tuning_picks_one_best_and_saves_it(spark, sf001, scratch):
     assert PipelineModel.load(f"{scratch}/best_model") is not None
 
 
+def test_tuning_limits_each_part_to_half_of_the_node_share(spark, sf001):
+    from shoreline.operators import models as M
+    records = spark.read.parquet(f"{sf001}/car_evaluations.parquet")
+    _, fitted, _, _ = M.tune_forest(FT.stratified_folds(records), records)
+    limits = [v for grid in fitted.getEstimatorParamMaps() for p, v in grid.items() if p.name == "minWeightFractionPerNode"]
+    assert limits == [0.1, 0.25]
+
+
 def test_notebook_job_from_headerless_text(spark, sf001, scratch):
     cars = spark.read.parquet(f"{sf001}/car_evaluations.parquet")
     text = f"{scratch}/car.data"
