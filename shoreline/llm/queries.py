@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm import (exact_dedup, language_id, mixing, near_dedup, personal_data, quality_ranking, quality_rules,
+from shoreline.llm import (exact_dedup, language_id, merkle_manifest, mixing, near_dedup, personal_data, quality_ranking, quality_rules,
                            secret_ledger, sentencepiece_codec, spans)
 from shoreline.llm.common import WORD, saved
 from shoreline.llm.text_statistics import COUNTS, SHARES, with_statistics
@@ -114,3 +114,10 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken = mixing.words_taken(placed, mixing.mix(placed, targets))
     return taken.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))) \
         .select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle manifest of the documents, by source, checked against a copy that lost the line breaks of half of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    lossy = F.when(_fold("doc_id", 2) == 0, F.replace(F.col("text"), F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle_manifest.audit_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], received={"text": lossy})
