@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.llm import (exact_dedup, language_id, merkle_manifest, mixing, near_dedup, personal_data, quality_ranking, quality_rules,
-                           secret_ledger, sentencepiece_codec, spans)
+                           secret_ledger, sentencepiece_codec, spans, token_files)
 from shoreline.llm.common import WORD, saved
 from shoreline.llm.text_statistics import COUNTS, SHARES, with_statistics
+from shoreline.session import new_work_dir
 from shoreline.sources.tables import read_table
 
 
@@ -121,3 +124,20 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     lossy = F.when(_fold("doc_id", 2) == 0, F.replace(F.col("text"), F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
     return merkle_manifest.audit_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], received={"text": lossy})
+
+
+def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Write the token ids of every document to Parquet files; return place, number and checksum of those read back.
+
+    ``tokenizer_path`` defaults to the word tokenizer in the folder that ``TOKENIZER_DIR`` names.
+    """
+    @F.arrow_udf("long")
+    def checksums(lists: pa.Array) -> pa.Array:
+        ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
+
+    path = out_dir or new_work_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path,
+                                  tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksums("token_ids").alias("ids_crc32"))
