@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm import (exact_dedup, language_id, merkle_manifest, mixing, near_dedup, personal_data, quality_ranking, quality_rules,
-                           secret_ledger, sentencepiece_codec, spans, token_files)
+from shoreline.llm import (exact_dedup, language_id, merkle_manifest, mixing, near_dedup, personal_data, phrases,
+                           quality_ranking, quality_rules, secret_ledger, sentencepiece_codec, spans, token_files)
 from shoreline.llm.common import WORD, saved
 from shoreline.llm.text_statistics import COUNTS, SHARES, with_statistics
 from shoreline.session import new_work_dir
@@ -141,3 +141,8 @@ def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_path: s
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), path,
                                   tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksums("token_ids").alias("ids_crc32"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
