@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ def as_binary(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def release_memory() -> None:
+    """Return what earlier batches of texts took: Arrow keeps freed memory, and Spark keeps Python workers for later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def hashed_fraction(key: str, salt: str) -> Column:
     """A number in [0, 1) that depends on the key alone, for samples that reruns repeat."""
     return F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(salt)), F.lit(1 << 20)) / F.lit(float(1 << 20))

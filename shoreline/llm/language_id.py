@@ -14,7 +14,6 @@ the context trees about words rather than about layout.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,13 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoreline.llm.common import as_binary, hashed_fraction
+from shoreline.llm.common import as_binary, hashed_fraction, release_memory
 
 UNDETERMINED = "und"
 # Symbols: 0 for bytes outside letters, 1-26 for a-z, 27-90 for UTF-8 continuation bytes, 91-127 for lead bytes.
 SYMBOLS = 128
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _symbol_of_bytes() -> np.ndarray:
     table = np.zeros(256, np.int32)
@@ -97,6 +94,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text: str = "text", lang:
     def count(batches):
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
+            release_memory()
             for name, value in zip(batch["lang"], batch["text"], strict=True):
                 total = sums.setdefault(name, np.zeros(SYMBOLS ** 3, np.int32))
                 found, times = np.unique(trigrams(value), return_counts=True)
@@ -116,9 +114,14 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text: str = "text", lang:
     return LanguageModel(languages, bits)
 
 
+def _has_letter(text: bytes) -> bool:
+    """Whether a character has the Unicode category of letters, unlike ½ or ②."""
+    return any(map(str.isalpha, text.decode("utf-8", "replace")))
+
+
 def identify_text(text: bytes, model: LanguageModel) -> tuple[str, float]:
     """The language with the shortest code and its share of the languages' likelihood per 16 symbols."""
-    if not model.languages or not _LETTER.search(text.decode("utf-8", "replace")):
+    if not model.languages or not _has_letter(text):
         return UNDETERMINED, 0.0
     found = trigrams(text)
     total = np.zeros(len(model.languages))
@@ -133,7 +136,7 @@ def has_letter(text: str) -> Column:
     """Whether a text has a letter of any alphabet, without which no language can be told."""
     @F.arrow_udf("boolean")
     def found(texts: pa.Array) -> pa.Array:
-        return pa.array([bool(_LETTER.search(t.as_py().decode("utf-8", "replace"))) for t in texts], pa.bool_())
+        return pa.array([_has_letter(t.as_py()) for t in texts], pa.bool_())
 
     return found(as_binary(text))
 
@@ -148,6 +151,7 @@ def identify(text: str, model: LanguageModel, spark) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
+        release_memory()
         found = [identify_text(t.as_py(), shared.value) for t in texts]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
 CONTEXT_CHARS = 40
+# Matches that are placed at a time: adding one copies the list of those before it.
+_BLOCK = 64
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def find_spans(text: Column, pattern: str) -> Column:
@@ -28,8 +37,22 @@ def find_spans(text: Column, pattern: str) -> Column:
             F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")))
 
     none = F.array().cast(SPAN)
-    placed = F.aggregate(parts, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")), place,
-                         lambda done: done["spans"])
+
+    def placed_blocks(blocks: Column, ends: Column) -> Column:
+        return F.transform(blocks, lambda block, k: F.aggregate(
+            block, F.struct(F.when(k == 0, F.lit(0)).otherwise(F.get(ends, k - 1)).cast("bigint").alias("at"), none.alias("spans")), place,
+            lambda done: done["spans"]))
+
+    def chars(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0).cast("bigint"), lambda n, part: n + F.length(part["gap"]) + F.coalesce(F.length(part["value"]), F.lit(0)))
+
+    def running(sizes: Column) -> Column:
+        return F.aggregate(sizes, F.array().cast("array<bigint>"),
+                           lambda ends, n: F.concat(ends, F.array(n + F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0)))))
+
+    placed = _with(parts, lambda p: _with(
+        F.transform(F.sequence(F.lit(1), F.size(p), F.lit(_BLOCK)), lambda first: F.slice(p, first, _BLOCK)),
+        lambda blocks: _with(running(F.transform(blocks, chars)), lambda ends: F.flatten(placed_blocks(blocks, ends)))))
     return F.when(text.rlike(pattern), placed).otherwise(none)
 
 

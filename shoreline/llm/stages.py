@@ -23,16 +23,16 @@ def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFram
     ``decide`` takes a documents table and returns (doc_id, kept). Where an id carries several texts,
     each text is decided on by itself.
     """
-    key, rows, asked = "doc_id", docs, docs
+    key, rows, asked = "doc_id", docs.select("doc_id", F.struct("*").alias("row")), docs
     named = docs.where("doc_id is not null")
     if not named.groupBy("doc_id").count().where("count > 1").isEmpty():
         # Numbers rise with the ids, so the same copies stay as by id.
-        key, number = "_document", F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+        key, number = "number", F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
         rows = saved(named.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
-                     .orderBy("doc_id").withColumn(key, number), "numbered-documents")
-        asked = rows.withColumn("doc_id", F.col(key)).drop(key)
+                     .orderBy("doc_id").select(number.alias(key), F.struct("*").alias("row")), "numbered-documents")
+        asked = rows.select(F.col(key).alias("doc_id"), "row.text")
     dropped = saved(decide(asked).where("doc_id is not null and not kept").select(F.col("doc_id").alias(key)), "dropped-documents")
-    return rows.join(dropped, key, "left_anti").select(docs.columns)
+    return rows.join(dropped, key, "left_anti").select("row.*")
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
@@ -43,9 +43,9 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(language_id.has_letter("text"))
-    found = docs.withColumn("_language", language_id.identify("text", model, docs.sparkSession)["lang_pred"])
-    return found.where(F.col("_language") != language_id.UNDETERMINED) \
-        .withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns)
+    found = docs.select(F.struct("*").alias("row"), language_id.identify("text", model, docs.sparkSession)["lang_pred"].alias("found"))
+    return found.where(F.col("found") != language_id.UNDETERMINED) \
+        .select(F.col("row").withField("lang", F.coalesce("row.lang", "found")).alias("row")).select("row.*")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -71,7 +71,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     again = mixing.words_taken(placed, mixing.mix(placed, targets)).where("passes > 1 and id is not null") \
         .groupBy(F.col("id").alias("doc_id")).agg(F.max("passes").alias("_passes"))
     times = F.sequence(F.lit(1), F.coalesce("_passes", F.lit(1)))
-    return docs.join(again, "doc_id", "left").withColumn("_pass", F.explode(times)).select(docs.columns)
+    return docs.select(F.col("doc_id"), F.struct("*").alias("row")).join(again, "doc_id", "left") \
+        .select("row", F.explode(times)).select("row.*")
 
 
 def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:

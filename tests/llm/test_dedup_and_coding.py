@@ -96,7 +96,7 @@ def test_languages(spark):
     rows = [(i, t, c) for i, (t, c) in enumerate([("the house and the garden", "en"), ("das haus und der garten", "de")] * 20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = L.train(docs)
-    asked = documents(spark, ["The garden", "Der Garten", None, "", "12 !", "the " * 50_000])
+    asked = documents(spark, ["The garden", "Der Garten", None, "", "½ ² ①", "the " * 50_000])
     assert [r.p.lang_pred for r in asked.select("doc_id", L.identify("text", model, spark).alias("p")).orderBy("doc_id").collect()] \
         == ["en", "de", "und", "und", "und", "en"]
     none = L.train(docs.where("false"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shoreline.llm import mixing, personal_data, quality_ranking, quality_rules, secret_ledger, stages, warc
+from shoreline.llm import mixing, personal_data, quality_ranking, quality_rules, secret_ledger, spans, stages, warc
 from shoreline.llm.spans import listed
 from shoreline.llm.text_statistics import SHARES, with_statistics
 from tests.llm.test_dedup_and_coding import ODD, documents
@@ -200,13 +200,14 @@ def test_warc_text_of_cut_off_responses():
 
 def test_stages_keep_columns_and_single_copies(spark):
     texts = ["the house and the garden by the river in the light of day"] * 2 + [None, "12", "a wholly different line of words here"]
-    docs = documents(spark, texts, lang="en", source="s", _pass=1)
+    docs = documents(spark, texts, lang="en", source="s", _pass="mine", found="too", row=7)
     docs = docs.unionByName(docs.where("doc_id = 4"))
     for stage in (stages.keep_known_languages, stages.drop_exact_copies, stages.drop_near_copies):
         docs = stage(docs)
-        assert docs.columns == ["doc_id", "text", "lang", "source", "_pass"]
+        assert docs.columns == ["doc_id", "text", "lang", "source", "_pass", "found", "row"]
     assert sorted(r.doc_id for r in docs.collect()) == [1, 4]
-    assert {r.doc_id for r in stages.mix_sources(docs).collect()} == {1, 4}
+    mixed = stages.mix_sources(docs).collect()
+    assert {r.doc_id for r in mixed} == {1, 4} and {(r._pass, r.found, r.row) for r in mixed} == {("mine", "too", 7)}
     assert stages.tokenize(docs).count() == 2
 
 
@@ -222,3 +223,9 @@ def test_other_texts_of_an_id_stay_when_one_is_a_copy(spark, stage):
                                  "doc_id long, text string")
     left = [r.text for r in stage(docs).where("doc_id is not null").collect()]
     assert sorted(left) == sorted([copied, own, own + " too", own + " as well"])
+
+
+def test_texts_with_very_many_matches(spark):
+    text = "a1 é22 " * 100_000
+    row = documents(spark, [text]).select(spans.find_spans(F.col("text"), "[0-9]+").alias("s")).first()
+    assert [(s.start, s.end, s.value) for s in row.s] == [(m.start(), m.end(), m[0]) for m in re.finditer("[0-9]+", text)]
