@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoreline.operators import applications as A
 from shoreline.operators import onboarding as O
+from shoreline.operators import people
 from shoreline.operators import profiling as P
 from shoreline.plans.snapshots import write_snapshot
 from shoreline.session import new_work_dir
@@ -102,6 +103,15 @@ def application_rejection_reasons(spark: SparkSession, tables_dir: str) -> DataF
     return A.rejection_reasons(decided(spark, tables_dir))
 
 
+def applications_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicants across all runs, grouped into people although a name may be mistyped."""
+    name, email = F.lower(F.concat_ws(" ", "first_name", "last_name")), F.lower(F.trim("email"))
+    cleaned = decided(spark, tables_dir).where("first_name is not null").select(
+        name.alias("name"), F.when(email != "", email).alias("email"), F.col("birth_date").alias("date_of_birth"), "mobile_no")
+    work = new_work_dir(spark, "people")
+    return people.applications_by_person(cleaned, lambda df, part: write_snapshot(spark, df, part, work))
+
+
 def onboard_accepted_applicants(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """New members from accepted applications, with unique ids and emails.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoreline.operators import activity as V
 from shoreline.operators import sales as S
 from shoreline.plans.snapshots import write_snapshot
 from shoreline.sources.tables import read_table
@@ -87,6 +88,11 @@ def build_sales_facts(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_snapshot(spark, facts, "sales_facts", out_dir)
 
 
+def member_order_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many members of each first month order again in the months after it."""
+    return V.order_retention(orders_of_members(spark, tables_dir))
+
+
 # ------------------------------------------------------------ check SQL
 # DuckDB statements over views named after the tables.
 
@@ -164,3 +170,15 @@ SELECT l.id AS line_id, o.id AS order_id, CAST(o.created_at AT TIME ZONE 'UTC' A
        l.total_items_price, l.total_items_weight
 FROM lines l JOIN shop_orders o ON o.id = l.order_id LEFT JOIN catalog_items c ON c.id = l.item_id
 LEFT JOIN status s ON s.id = o.member_id"""
+
+MEMBER_ORDER_RETENTION_SQL = """WITH m AS (
+  SELECT DISTINCT member_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM shop_orders WHERE member_id IN (SELECT id FROM members)),
+f AS (SELECT member_id, min(month) AS first_month FROM m GROUP BY 1),
+latest AS (SELECT max(month) AS month FROM m),
+grid AS (SELECT first_month, count(*) AS nb_members, unnest(range(0, 1 + date_diff('month', first_month, (SELECT month FROM latest)))) AS later
+         FROM f GROUP BY first_month)
+SELECT g.first_month, CAST(g.later AS INTEGER) AS months_later, g.nb_members,
+       (SELECT count(*) FROM f JOIN m USING (member_id) WHERE f.first_month = g.first_month
+        AND date_diff('month', f.first_month, m.month) = g.later) AS nb_active
+FROM grid g"""

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoreline.operators import history as H
 from shoreline.operators import sales as S
 from shoreline.operators import snapshots as N
 from shoreline.session import new_work_dir
@@ -61,6 +62,18 @@ def mask_member_data(spark: SparkSession, tables_dir: str, salt: str = "analytic
     return N.mask_member_data(read_table(spark, tables_dir, "members"), salt)
 
 
+def sales_with_catalog_when_ordered(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order lines with the catalog entry that applied when they were ordered; also writes the catalog's history."""
+    items, changes, orders, lines = (read_table(spark, tables_dir, t) for t in ("catalog_items", "catalog_changes", "shop_orders", "order_lines"))
+    history = write_snapshot(spark, H.catalog_history(items, changes), "catalog_history", out_dir)
+    return H.lines_with_catalog_when_ordered(lines, orders, history)
+
+
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statuses reported for each order, with the period in which each applied."""
+    return H.order_status_history(read_table(spark, tables_dir, "shop_orders"), read_table(spark, tables_dir, "order_updates"))
+
+
 # ------------------------------------------------------------ check SQL
 
 COMPLETED_ORDERS_SQL = """WITH done AS (
@@ -125,3 +138,29 @@ seen AS (
   FROM counted)
 SELECT update_id, order_id, team, updated_at, received_at, latest_applied FROM seen
 WHERE updated_at < latest_applied"""
+
+# The catalog at each line's time, stated directly: of the changes up to then, the last one tells whether the item was
+# there, and the first addition after the last removal gives its values.
+SALES_WITH_CATALOG_SQL = """WITH l AS (
+  SELECT DISTINCT l.id AS line_id, l.order_id, o.created_at AS ordered_at, l.item_id, l.total_items_price
+  FROM order_lines l JOIN shop_orders o ON o.id = l.order_id),
+ev AS (SELECT DISTINCT change_id, lower(trim(action, ' ')) AS action, item_id, item_name, manufacture_name, coalesce(cost, 0) AS cost,
+       coalesce(weight_kg, 0) AS weight_kg, changed_at FROM catalog_changes WHERE lower(trim(action, ' ')) IN ('add', 'remove')),
+e AS (SELECT l.line_id, ev.*, (ev.changed_at, ev.change_id) AS k FROM l JOIN ev ON ev.item_id = l.item_id AND ev.changed_at <= l.ordered_at),
+r AS (SELECT line_id, max(k) FILTER (action = 'remove') AS removed, arg_max(action, k) AS last FROM e GROUP BY line_id),
+a AS (SELECT line_id, arg_min({'n': item_name, 'm': manufacture_name, 'c': cost, 'w': weight_kg}, k) AS v
+      FROM e JOIN r USING (line_id) WHERE action = 'add' AND (removed IS NULL OR k > removed) GROUP BY line_id)
+SELECT l.*, c.id IS NOT NULL AND removed IS NULL OR coalesce(last = 'add', false) AS in_catalog,
+       CASE WHEN c.id IS NOT NULL AND removed IS NULL THEN c.item_name ELSE v.n END AS item_name,
+       CASE WHEN c.id IS NOT NULL AND removed IS NULL THEN c.manufacture_name ELSE v.m END AS manufacture_name,
+       CAST(CASE WHEN c.id IS NOT NULL AND removed IS NULL THEN c.cost ELSE v.c END AS DECIMAL(18,2)) AS cost,
+       CAST(CASE WHEN c.id IS NOT NULL AND removed IS NULL THEN c.weight_kg ELSE v.w END AS DECIMAL(18,3)) AS weight_kg
+FROM l LEFT JOIN catalog_items c ON c.id = l.item_id LEFT JOIN r USING (line_id) LEFT JOIN a USING (line_id)"""
+
+ORDER_STATUS_HISTORY_SQL = """WITH u AS (
+  SELECT order_id, updated_at, arg_max(lower(trim(new_status, ' ')), update_id) AS status
+  FROM order_updates WHERE order_id IN (SELECT id FROM shop_orders) GROUP BY 1, 2),
+numbered AS (SELECT *, count(*) FILTER (status IS DISTINCT FROM before) OVER (PARTITION BY order_id ORDER BY updated_at) AS period
+  FROM (SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY updated_at) AS before FROM u)),
+periods AS (SELECT order_id, period, any_value(status) AS status, min(updated_at) AS valid_from FROM numbered GROUP BY 1, 2)
+SELECT order_id, status, valid_from, lead(valid_from) OVER (PARTITION BY order_id ORDER BY period) AS valid_to FROM periods"""

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoreline.operators import activity as V
 from shoreline.operators import snapshots as N
 from shoreline.session import new_work_dir
 from shoreline.sources.tables import read_table
@@ -53,6 +54,11 @@ def duplicate_image_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.duplicate_content(read_table(spark, tables_dir, "image_uploads"))
 
 
+def upload_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """Each uploader's uploads grouped into sessions, with what each session brought."""
+    return V.upload_sessions(read_table(spark, tables_dir, "image_uploads"), gap_seconds)
+
+
 # ------------------------------------------------------------ check SQL
 
 RETENTION_ACTIONS_SQL = """SELECT DISTINCT upload_id, object_key, landed_at,
@@ -77,3 +83,10 @@ SELECT lower(sha256(content)) AS sha256, CAST(octet_length(content) AS BIGINT) A
        arg_min(upload_id, (uploaded_at, upload_id)) AS first_upload_id,
        CAST(octet_length(content) * (count(*) - 1) AS BIGINT) AS extra_bytes
 FROM u GROUP BY content HAVING count(*) > 1"""
+
+UPLOAD_SESSIONS_SQL = """WITH u AS (SELECT DISTINCT upload_id, uploader_ref, uploaded_at, octet_length(content) AS size FROM image_uploads),
+s AS (SELECT *, count(*) FILTER (before IS NULL OR uploaded_at - before >= INTERVAL 1 HOUR)
+        OVER (PARTITION BY uploader_ref ORDER BY uploaded_at, upload_id) AS session
+      FROM (SELECT *, lag(uploaded_at) OVER (PARTITION BY uploader_ref ORDER BY uploaded_at, upload_id) AS before FROM u))
+SELECT uploader_ref, min(uploaded_at) AS started_at, max(uploaded_at) AS ended_at, count(*) AS nb_uploads, CAST(sum(size) AS BIGINT) AS total_bytes
+FROM s GROUP BY uploader_ref, session"""

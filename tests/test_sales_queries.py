@@ -14,6 +14,7 @@ CASES = [
     (Q.catalog_items_last_ordered, Q.CATALOG_ITEMS_LAST_ORDERED_SQL),
     (Q.monthly_manufacturer_sales, Q.MONTHLY_MANUFACTURER_SALES_SQL),
     (Q.build_sales_facts, Q.SALES_FACTS_SQL),
+    (Q.member_order_retention, Q.MEMBER_ORDER_RETENTION_SQL),
 ]
 
 
