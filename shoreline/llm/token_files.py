@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,12 +33,24 @@ ENCODINGS = {"dictionary": {"parquet.enable.dictionary": "true"},
              "delta": {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"}}
 
 _WORD = re.compile(WORD)
+_RUN = re.compile("[A-Za-z]+|[^A-Za-z]+")
 # A task's table starts anew once its words hold this many characters.
 _TABLE_CHARS = 1 << 22
 # Ids that a task holds between two outputs; a longer document is put out alone.
 _IDS_AT_ONCE = 1 << 20
 
 
+def _ids(tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _letters_stand_alone(tokenizer) -> bool:
+    """Whether runs of ASCII letters are encoded apart from the characters beside them, apostrophes aside."""
+    beside = [chr(c) for c in range(0x21, 0x7F) if not chr(c).isalpha() and chr(c) != "'"]
+    return all(_ids(tokenizer, f"ab{c}Cd") == _ids(tokenizer, "ab") + _ids(tokenizer, c) + _ids(tokenizer, "Cd") for c in beside) \
+        and [t.id for t in tokenizer.model.tokenize("".join(map(chr, range(0x61, 0x7B))))] == _ids(tokenizer, "".join(map(chr, range(0x41, 0x5B))))
+
+
 @lru_cache(maxsize=1)
 def _tokenizer(path: str):
     # Each task uses the one core that Spark gives it.
@@ -45,33 +58,51 @@ def _tokenizer(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    apart, together = ([i for t in texts for i in tokenizer.encode(t, add_special_tokens=False).ids]
-                       for texts in (["a", "b", "."], [" a\n b . "]))
-    if apart != together:
+    if _ids(tokenizer, " a\n b . ") != [i for t in ("a", "b", ".") for i in _ids(tokenizer, t)]:
         raise ValueError(f"{path} encodes white space, so words cannot be encoded alone")
-    return tokenizer
+    return tokenizer, _letters_stand_alone(tokenizer)
 
 
 class WordIds:
     """Ids of words, encoded on first use."""
 
     def __init__(self, tokenizer_path: str):
-        self.tokenizer = _tokenizer(tokenizer_path)
+        self.tokenizer, self.letters_alone = _tokenizer(tokenizer_path)
         self.words: dict[str, bytes] = {}
+        self.letters: dict[str, bytes] = {}
         self.chars = 0
 
+    def _add(self, words: list[str]) -> None:
+        """Encode the words that the table lacks."""
+        new, other = {word for word in words if word not in self.words}, []
+        for word in new:
+            # Apostrophes may join letters, and special tokens hold angle brackets.
+            if self.letters_alone and word.isascii() and "'" not in word and "<" not in word:
+                self.words[word] = b"".join([self._run(run) for run in _RUN.findall(word)])
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.words[word] = array("i", found.ids).tobytes()
+        self.chars += sum(map(len, new))
+
+    def _run(self, run: str) -> bytes:
+        """Ids of a run of ASCII letters, which the model takes as it is, or of the characters between such runs."""
+        run = run.lower()
+        found = self.letters.get(run)
+        if found is None:
+            ids = [t.id for t in self.tokenizer.model.tokenize(run)] if run.isalpha() else _ids(self.tokenizer, run)
+            found = self.letters[run] = array("i", ids).tobytes()
+        return found
+
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers, without special tokens."""
         words = _WORD.findall(text)
         if self.chars > _TABLE_CHARS:
-            self.words, self.chars = {}, 0
+            self.words, self.letters, self.chars = {}, {}, 0
         try:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:
-            new = list({word for word in words if word not in self.words})
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.words[word] = np.array(found.ids, "<i4").tobytes()
-            self.chars += sum(map(len, new))
+            self._add(words)
             return b"".join(map(self.words.__getitem__, words))
 
 
@@ -118,8 +149,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     Columns that are not used are not read, the token ids among them.
     """
     rows = spark.read.parquet(path)
-    # One row for each file.
+    # One row for each file. The driver lists all files anyway, so it can hold and broadcast these.
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return rows.join(starts, "part").withColumn("start", F.col("before") + F.col("part_start")).drop("part", "part_start", "before")
+    return rows.join(F.broadcast(starts), "part").withColumn("start", F.col("before") + F.col("part_start")).drop("part", "part_start", "before")
