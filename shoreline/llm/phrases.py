@@ -182,7 +182,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, id_col: st
         for ids, languages, texts in _slices(batches):
             phrases, out = Phrases(texts, languages), []
             for document, times in enumerate(np.bincount(phrases.document, minlength=len(texts)).tolist()):
-                out.append((languages[document], 0, b"", times, None))
+                out.append((languages[document], b"", times, None))
             for n in range(1, longest + 1):
                 at, keys = phrases.possible(n, filters.value), phrases.fingerprints(n)
                 at = at[_in_filter(keys[at], filters.value[n - 1])]
@@ -193,19 +193,19 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, id_col: st
                     times = np.bincount(group[~other], minlength=len(first))
                     for k, count in zip(at[first].tolist(), times.tolist(), strict=True):
                         document = phrases.document[k]
-                        out.append((languages[document], n, phrases.text(k, n), count, ids[document]))
+                        out.append((languages[document], phrases.text(k, n), count, ids[document]))
                     at = at[other]
-            lang, n_words, phrase, times, first_id = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(n_words, pa.int32()), pa.array(phrase, pa.binary()).cast(pa.string()),
-                                              pa.array(times, pa.int64()), pa.array(first_id, batch_type)],
-                                             ["lang", "n_words", "phrase", "times", "first_id"])
+            lang, phrase, times, first_id = zip(*out, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(times, pa.int64()),
+                                              pa.array(first_id, batch_type)], ["lang", "phrase", "times", "first_id"])
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     batch_type = to_arrow_type(id_type)
-    return rows.mapInArrow(materialise, f"lang string, n_words int, phrase string, times long, first_id {id_type.simpleString()}") \
-        .groupBy("lang", "n_words", "phrase").agg(F.sum("times").alias("times"), F.min("first_id").alias("first_id")) \
-        .where((F.col("times") >= least) | (F.col("n_words") == 0))
+    return rows.mapInArrow(materialise, f"lang string, phrase string, times long, first_id {id_type.simpleString()}") \
+        .groupBy("lang", "phrase").agg(F.sum("times").alias("times"), F.min("first_id").alias("first_id")) \
+        .where((F.col("times") >= least) | (F.col("phrase") == "")) \
+        .select("lang", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("n_words"), "phrase", "times", "first_id")
 
 
 def _cut(phrase: Column, k: Column) -> tuple[Column, Column]:
@@ -228,12 +228,12 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered_per
     """
     counted = saved(count_phrases(docs, longest, least, id_col, text, lang), "phrase-counts")
     phrases = counted.where("n_words > 0")
-    parts = phrases.select("lang", F.col("phrase").alias("part"), "times")
+    parts = phrases.select(F.col("lang").alias("of"), F.col("phrase").alias("part"), "times")
     first, rest = _cut(F.col("phrase"), F.col("k"))
     cuts = phrases.where("n_words > 1").select("*", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)).alias("k")) \
-        .select("lang", "phrase", "n_words", "first_id", F.col("times").alias("a"), "k", first.alias("first"), rest.alias("rest")) \
-        .join(parts.select("lang", F.col("part").alias("first"), F.col("times").alias("l")), ["lang", "first"]) \
-        .join(parts.select("lang", F.col("part").alias("rest"), F.col("times").alias("r")), ["lang", "rest"]) \
+        .select("lang", "phrase", "first_id", F.col("times").alias("a"), "k") \
+        .join(parts.withColumnRenamed("times", "l"), (F.col("lang") == F.col("of")) & (first == F.col("part"))).drop("of", "part") \
+        .join(parts.withColumnRenamed("times", "r"), (F.col("lang") == F.col("of")) & (rest == F.col("part"))).drop("of", "part") \
         .withColumn("score", F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * _exact("a") * _exact("a"), _exact("l") * _exact("r")))
     scored = cuts.groupBy("lang", "phrase").agg(F.first("a").alias("a"), F.first("first_id").alias("first_id"),
                                                 F.min(F.struct("score", "k", "l", "r")).alias("cut"))
