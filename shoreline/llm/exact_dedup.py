@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoreline.llm.common import as_binary, saved
+from shoreline.llm.common import as_binary, release_memory, saved
 
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_103_515_245, 1_566_083_941)
@@ -62,6 +62,7 @@ def fingerprint(text: bytes) -> tuple[int, int]:
 
 
 def _identify_texts(texts: pa.Array) -> pa.Array:
+    release_memory()
     prints, sizes, digests = [], [], []
     for value in texts:
         text = value.as_py().lower()  # bytes.lower() changes A-Z only

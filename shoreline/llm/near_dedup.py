@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoreline.llm.common import WORD, as_binary, saved
+from shoreline.llm.common import WORD, as_binary, release_memory, saved
 
 ROWS_PER_BAND = 6
 # Chance that bands miss a pair of documents at the similarity threshold.
@@ -41,7 +41,6 @@ LEADER_ROUNDS = 2
 
 _WORD = re.compile(WORD.encode())
 _CACHED_WORDS = 1 << 18
-_word_hashes: dict[bytes, int] = {}
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,21 +55,22 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def shingles(text: bytes, width: int) -> np.ndarray:
+def shingles(text: bytes, width: int, known: dict[bytes, int]) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct ``width``-word shingles, A-Z lower-cased.
 
-    A text with fewer words is one shingle; a text without words has none.
+    A text with fewer words is one shingle; a text without words has none. ``known`` keeps the hashes
+    of words between the texts of a task.
     """
     words = _WORD.findall(text.lower())
     if not words:
         return np.zeros(0, np.uint64)
-    if len(_word_hashes) > _CACHED_WORDS:
-        _word_hashes.clear()
+    if len(known) > _CACHED_WORDS:
+        known.clear()
     try:
-        hashes = np.array([_word_hashes[w] for w in words], np.uint64)
+        hashes = np.array([known[w] for w in words], np.uint64)
     except KeyError:
-        _word_hashes.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words))
-        hashes = np.array([_word_hashes[w] for w in words], np.uint64)
+        known.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words))
+        hashes = np.array([known[w] for w in words], np.uint64)
     width = min(width, len(hashes))
     out = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
@@ -109,10 +109,12 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
 def _sketched(docs: DataFrame, width: int, bands: int) -> DataFrame:
     """(id, n_shingles, set_key, bands): what is needed to propose candidates, without the sets."""
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[bytes, int] = {}
         for batch in batches:
+            release_memory()
             rows = []
             for text in batch["text"]:
-                found = shingles(text, width)
+                found = shingles(text, width, known)
                 rows.append((len(found), xxhash.xxh3_128_hexdigest(found.tobytes()),
                              band_keys(sketch(found, bands * ROWS_PER_BAND)) if len(found) else None))
             yield pd.DataFrame({"id": batch["id"], "n_shingles": [r[0] for r in rows],
@@ -190,9 +192,11 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", wid
 def _links_of(buckets: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirmed links that connect all similar documents of the buckets."""
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[bytes, int] = {}
         for batch in batches:
+            release_memory()
             yield pd.DataFrame({"id": batch["id"],
-                                "shingles": [shingles(t, width).view(np.int64) for t in batch["text"]]})
+                                "shingles": [shingles(t, width, known).view(np.int64) for t in batch["text"]]})
 
     nodes = saved(buckets.select("id").distinct(), "candidates")
     sets = saved(rows.join(nodes, "id", "left_semi").mapInPandas(full_sets, "id long, shingles array<long>")

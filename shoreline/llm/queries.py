@@ -48,9 +48,9 @@ def token_digests(spark: SparkSession, tables_dir: str, model_path: str | None =
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(rows: pd.Series) -> pd.DataFrame:
-        table = sentencepiece_codec.word_table(path)
+        model = sentencepiece_codec.load_model(path)
         return pd.DataFrame([(len(ids), hashlib.sha256(np.asarray(ids, "<u4").tobytes()).hexdigest(),
-                              hashlib.sha256(table.decode(ids).encode()).hexdigest()) for ids in rows],
+                              hashlib.sha256(model.decode(np.asarray(ids).tolist()).encode()).hexdigest()) for ids in rows],
                             columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return read_table(spark, tables_dir, "documents") \

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoreline.llm.common import release_memory
+
 MARKER = "▁"
 _MARKED_WORD = re.compile(" +[^ ]*")
 # A task's table starts anew once its words hold this many characters.
@@ -28,14 +30,20 @@ TABLE_CHARS = 1 << 22
 _ROWS_AT_ONCE = 256
 
 
+@lru_cache(maxsize=1)
+def load_model(path: str) -> sentencepiece.SentencePieceProcessor:
+    """The model, loaded once for each Python worker."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    if any(re.search(f"[^{MARKER}]{MARKER}", model.id_to_piece(i)) for i in range(model.get_piece_size())):
+        raise ValueError("pieces of this model cross white space, so words cannot be segmented alone")
+    return model
+
+
 class WordTable:
-    """Ids of marked words, segmented on first use, and texts of runs of ids."""
+    """Ids of marked words, segmented on first use, and texts of runs of ids. Each task has its own."""
 
     def __init__(self, model_path: str):
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        if any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece in pieces):
-            raise ValueError("pieces of this model cross white space, so words cannot be segmented alone")
+        self.model = load_model(model_path)
         self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (self.model.bos_id(), self.model.eos_id()))
         self.alone = np.array([self.model.piece_to_id(MARKER)], "<u4").tobytes()
         self.words: dict[str, bytes] = {}
@@ -65,12 +73,6 @@ class WordTable:
         return self.model.decode(ids.tolist())
 
 
-@lru_cache(maxsize=2)
-def word_table(model_path: str) -> WordTable:
-    """One table for each Python worker and model."""
-    return WordTable(model_path)
-
-
 def encode_text(text: str, model_path: str) -> Column:
     """Token ids of a text column, with begin and end ids.
 
@@ -78,9 +80,11 @@ def encode_text(text: str, model_path: str) -> Column:
     ``model_path`` must exist on every executor.
     """
     @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        table = word_table(model_path)
-        return pd.Series([table.encode(t or "") for t in texts], dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        table = WordTable(model_path)
+        for texts in batches:
+            release_memory()
+            yield pd.Series([table.encode(t or "") for t in texts], dtype=object)
 
     return encode(F.col(text))
 
@@ -89,8 +93,8 @@ def decode_ids(ids: Column | str, model_path: str) -> Column:
     """Text of a column of token ids; begin and end ids leave no trace. Null ids give a null text."""
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        table = word_table(model_path)
-        return pd.Series([None if r is None else table.decode(np.asarray(r)) for r in rows], dtype=object)
+        model = load_model(model_path)
+        return pd.Series([None if r is None else model.decode(np.asarray(r).tolist()) for r in rows], dtype=object)
 
     return decode(ids)
 
@@ -101,8 +105,9 @@ def encode_documents(docs: DataFrame, keep: list[str], text: str, model_path: st
     Both come from one pass in small pieces, so a task holds the ids of a few documents only.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table(model_path)
+        table = WordTable(model_path)
         for batch in batches:
+            release_memory()
             for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
                 rows = batch.slice(start, _ROWS_AT_ONCE)
                 ids = [table.encode(t.as_py() or "") for t in rows.column(len(keep))]
