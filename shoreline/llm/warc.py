@@ -43,9 +43,15 @@ def derived_id(source_id: str, kind: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source_id}')}>"
 
 
+def _without(tags: re.Pattern, put: str, page: str) -> str:
+    """The page with ``put`` for each tag. No tag ends behind the last ``>``, so tags that never close aren't followed to the end."""
+    end = page.rfind(">") + 1
+    return tags.sub(put, page[:end]) + page[end:]
+
+
 def page_text(page: str) -> str:
     """Visible text of an HTML page, one line for each block element."""
-    text = _TAG.sub("", _LINE_TAG.sub("\n", _HIDDEN.sub(" ", page)))
+    text = _without(_TAG, "", _without(_LINE_TAG, "\n", _HIDDEN.sub(" ", page)))
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 

@@ -229,3 +229,8 @@ def test_texts_with_very_many_matches(spark):
     text = "a1 é22 " * 100_000
     row = documents(spark, [text]).select(spans.find_spans(F.col("text"), "[0-9]+").alias("s")).first()
     assert [(s.start, s.end, s.value) for s in row.s] == [(m.start(), m.end(), m[0]) for m in re.finditer("[0-9]+", text)]
+
+
+def test_pages_with_tags_that_never_close():
+    page = "<p>One</p><b>two</b> < 3 " + "<p <a " * 200_000
+    assert warc.page_text(page) == "One\ntwo < 3 " + "<p <a " * 199_999 + "<p <a"
