@@ -104,3 +104,25 @@ def series_gaps(days: DataFrame, ts: str = "date", keys: Sequence[str] = SERIES_
     with_prev = days.select(*keys, ts, prev.alias("_prev")).where(F.datediff(F.col(ts), F.col("_prev")) > 1)
     missing = F.sequence(F.date_add("_prev", 1), F.date_sub(F.col(ts), 1))
     return with_prev.select(*keys, F.explode(missing).alias("missing_date"))
+
+
+def _median(values: Column) -> Column:
+    """Median of an array without nulls; the mean of the middle two if their number is even."""
+    ordered, n = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def unusual_days(daily: DataFrame, days_before: int = 28, least_days: int = 14, times: float = 8.0,
+                 keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Days whose ``new_cases`` jump out of line with the calendar days before them: (keys, date, new_cases, expected, spread).
+
+    ``expected`` is the median of the background and ``spread`` the median distance from it. A day is unusual if it
+    differs by more than ``times`` the spread (1 at least) and the background has ``least_days`` values. Missing
+    days do not stretch the background.
+    """
+    before = Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(-days_before, -1)
+    known = daily.where("new_cases is not null").withColumn("_background", F.collect_list("new_cases").over(before)) \
+        .where(F.size("_background") >= least_days).withColumn("expected", _median(F.col("_background")))
+    return known.withColumn("spread", _median(F.transform("_background", lambda x: F.abs(x - F.col("expected"))))) \
+        .where(F.abs(F.col("new_cases") - F.col("expected")) > times * F.greatest("spread", F.lit(1.0))) \
+        .select(*keys, "date", "new_cases", "expected", "spread")

@@ -65,13 +65,18 @@ def case_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TS.series_gaps(daily_records(spark, tables_dir))
 
 
-def daily_new_cases(spark: SparkSession, tables_dir: str, status: str = DEFAULT_STATUS,
+def daily_new_cases(spark: SparkSession, tables_dir: str, status: str | None = DEFAULT_STATUS,
                     start: dt.date = DASHBOARD_START, end: dt.date = DASHBOARD_END) -> DataFrame:
     """Daily new cases of every country series, as the case dashboard shows them."""
     days = TS.select_series_range(daily_records(spark, tables_dir), status, start, end)
     return TS.daily_new_cases(days)
 
 
+def unusual_case_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of any series whose new cases are out of line with the four weeks before, to check for errors."""
+    return TS.unusual_days(daily_new_cases(spark, tables_dir, status=None))
+
+
 # ------------------------------------------------------------ check SQL
 
 _RECORD_TYPE = ("STRUCT(Country VARCHAR, CountryCode VARCHAR, Status VARCHAR, Cases BIGINT, \"Date\" VARCHAR)[]")
@@ -136,3 +141,11 @@ calendar AS (SELECT country, status, CAST(unnest(generate_series(lo, hi, INTERVA
              FROM bounds)
 SELECT c.country, c.status, c.d AS missing_date FROM calendar c
 WHERE NOT EXISTS (SELECT 1 FROM days x WHERE x.country = c.country AND x.status = c.status AND x.date = c.d)"""
+
+UNUSUAL_CASE_DAYS_SQL = f"""WITH n AS ({DAILY_NEW_CASES_SQL.replace("status = 'confirmed'", "true")}),
+k AS (SELECT * FROM n WHERE new_cases IS NOT NULL),
+e AS (SELECT k.country, k.status, k.date, any_value(k.new_cases) AS new_cases, median(b.new_cases) AS expected, list(b.new_cases) AS background
+      FROM k JOIN k b ON b.country = k.country AND b.status = k.status AND b.date BETWEEN k.date - 28 AND k.date - 1
+      GROUP BY 1, 2, 3 HAVING count(*) >= 14),
+s AS (SELECT country, status, date, new_cases, expected, list_median(list_transform(background, lambda x: abs(x - expected))) AS spread FROM e)
+SELECT * FROM s WHERE abs(new_cases - expected) > 8 * greatest(spread, 1)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoreline.operators import activity as V
+from shoreline.operators import baskets as B
 from shoreline.operators import sales as S
 from shoreline.plans.snapshots import write_snapshot
 from shoreline.sources.tables import read_table
@@ -93,6 +94,11 @@ def member_order_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.order_retention(orders_of_members(spark, tables_dir))
 
 
+def frequent_item_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more items that are often bought together."""
+    return B.frequent_item_sets(read_table(spark, tables_dir, "order_lines"))
+
+
 # ------------------------------------------------------------ check SQL
 # DuckDB statements over views named after the tables.
 

@@ -11,6 +11,7 @@ CASES = [
     (Q.case_series_diff, Q.CASE_SERIES_DIFF_SQL),
     (Q.case_series_backfill, Q.CASE_SERIES_BACKFILL_SQL),
     (Q.daily_new_cases, Q.DAILY_NEW_CASES_SQL),
+    (Q.unusual_case_days, Q.UNUSUAL_CASE_DAYS_SQL),
 ]
 
 

@@ -2,10 +2,15 @@
 
 import datetime as dt
 import decimal
+import itertools
 import os
+import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from shoreline.operators import baskets
 from shoreline.operators import constraints as K
 from shoreline.operators import sales as S
 from shoreline.operators import snapshots as N
@@ -99,3 +104,29 @@ def test_load_sales_snapshot_quarantines_planted_rows(spark, sf001, scratch):
     assert loaded + refused == raw_lines
     assert any(k[0] == "order_lines" and k[2].startswith("foreign_key") for k in report if k[2])
     assert any(k[0] == "members" and k[2].startswith("duplicate") for k in report if k[2])
+
+
+def plain_item_sets(lines, least_orders, one_in):
+    baskets = {}
+    for order, item in lines:
+        if order is not None and item is not None:
+            baskets.setdefault(order, set()).add(item)
+    times = Counter(c for b in baskets.values() for n in range(3, len(b) + 1) for c in itertools.combinations(sorted(b), n))
+    return {c: n for c, n in times.items() if n >= least_orders and n * one_in >= len(baskets)}
+
+
+@pytest.mark.parametrize("one_in", [20, 2000])
+def test_item_sets_equal_counting_all_combinations(spark, one_in):
+    rng = random.Random(8)
+    lines = [(f"o{k}", rng.choice("aaabbcdefé") if rng.random() < 0.97 else None) for k in range(400) for _ in range(rng.randrange(9))]
+    lines += [(None, "a")] * 9
+    found = baskets.frequent_item_sets(spark.createDataFrame(lines, "order_id string, item_id string").withColumn("id", F.lit("x")), one_in=one_in)
+    expected = plain_item_sets(lines, 5, one_in)
+    assert {tuple(r["items"]): r["nb_orders"] for r in found.collect()} == expected and len(expected) > 10
+
+
+def test_item_sets_of_the_tables(spark, sf001, odd_dir):
+    for tables in (sf001, odd_dir):
+        lines = spark.read.parquet(f"{tables}/order_lines.parquet")
+        expected = plain_item_sets([tuple(r) for r in lines.select("order_id", "item_id").collect()], 5, 2000)
+        assert {tuple(r["items"]): r["nb_orders"] for r in baskets.frequent_item_sets(lines).collect()} == expected
