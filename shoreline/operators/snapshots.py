@@ -184,6 +184,26 @@ def distinct_uploads(uploads: DataFrame, *cols: str) -> DataFrame:
     return uploads.select(*keep).dropDuplicates(["upload_id"])
 
 
+def with_places(uploads: DataFrame) -> DataFrame:
+    """Upload rows with their file and their position in it."""
+    return uploads.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def first_copies(batch: DataFrame) -> DataFrame:
+    """Where the first copy of every upload lies: (upload_id, _file, _row, upload_date)."""
+    place = F.struct("_file", "_row", utc_date("uploaded_at").alias("upload_date"))
+    return batch.groupBy("upload_id").agg(F.min(place).alias("p")).select("upload_id", "p.*")
+
+
+def at_places(batch: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows of ``batch`` at the given places, content included.
+
+    A list of places that Spark measures as small is broadcast, so no content moves; a larger one is joined
+    by a shuffle.
+    """
+    return batch.join(places.select("_file", "_row"), ["_file", "_row"], "left_semi")
+
+
 def retention_cutoff(as_of: dt.datetime | str, days: int) -> Column:
     """Uploads that landed after this instant are kept."""
     return utc_instant(as_of) - F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(days))

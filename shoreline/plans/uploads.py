@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoreline.operators import activity as V
 from shoreline.operators import snapshots as N
+from shoreline.plans.snapshots import write_snapshot
 from shoreline.session import new_work_dir
 from shoreline.sources.tables import read_table
 
@@ -31,7 +32,10 @@ def purge_expired_uploads(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     decisions_path = os.path.join(out_dir, "decisions")
     N.retention_actions(uploads, as_of, days).write.mode("errorifexists").parquet(decisions_path)
     decisions = spark.read.parquet(decisions_path)
-    kept = N.distinct_uploads(uploads.where(F.col("landed_at") > N.retention_cutoff(as_of, days)), *uploads.columns)
+    # Copies are told by their places, so that the content of the kept uploads is only read and written.
+    current = N.with_places(uploads.where(F.col("landed_at") > N.retention_cutoff(as_of, days)))
+    places = write_snapshot(spark, N.first_copies(current), "kept_places", out_dir)
+    kept = N.at_places(current, places).select(uploads.columns)
     kept.withColumn("upload_date", N.utc_date("uploaded_at")).write.mode("errorifexists") \
         .partitionBy("upload_date").parquet(os.path.join(out_dir, "kept"))
     decisions.where(F.col("action") == "purge").select("upload_id", "object_key", "upload_date") \

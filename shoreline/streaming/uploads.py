@@ -23,35 +23,15 @@ METADATA_COLUMNS = ("upload_id", "channel", "object_key", "content_type", "size_
                     "uploaded_at", "landed_at", "upload_date")
 
 
-def with_places(uploads: DataFrame) -> DataFrame:
-    """Upload rows with their file and their position in it."""
-    return uploads.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-
-
-def first_copies(batch: DataFrame) -> DataFrame:
-    """Where the first copy of every upload lies: (upload_id, _file, _row, upload_date)."""
-    place = F.struct("_file", "_row", N.utc_date("uploaded_at").alias("upload_date"))
-    return batch.groupBy("upload_id").agg(F.min(place).alias("p")).select("upload_id", "p.*")
-
-
-def at_places(batch: DataFrame, places: DataFrame) -> DataFrame:
-    """The rows of ``batch`` at the given places, content included.
-
-    A list of places that Spark measures as small is broadcast, so no content moves; a larger one is joined
-    by a shuffle.
-    """
-    return batch.join(places.select("_file", "_row"), ["_file", "_row"], "left_semi")
-
-
 def start_upload_ingest(spark: SparkSession, landing: str, schema, store: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = with_places(reader.parquet(landing))
+    stream = N.with_places(reader.parquet(landing))
 
     def land(batch: DataFrame, batch_id: int):
-        arrived = first_copies(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        arrived = N.first_copies(batch).persist(StorageLevel.MEMORY_AND_DISK)
         dates = [r[0].isoformat() for r in arrived.select("upload_date").distinct().collect()]
         stored = files.read_partitions(spark.read.format("parquet"), store, "upload_date", dates)
         new = arrived
@@ -61,7 +41,7 @@ def start_upload_ingest(spark: SparkSession, landing: str, schema, store: str, c
         try:
             # Counting fills the stored list, so that the join is planned by its measured size.
             if new.count():
-                N.upload_metadata(at_places(batch, new), keep=("content", "uploader_ref")) \
+                N.upload_metadata(N.at_places(batch, new), keep=("content", "uploader_ref")) \
                     .write.mode("append").partitionBy("upload_date").parquet(store)
         finally:
             new.unpersist()

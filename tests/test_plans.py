@@ -15,7 +15,7 @@ QUERIES = [
     snapshots.lines_orphaned_by_catalog_removal, snapshots.latest_member_records, snapshots.mask_member_data,
     snapshots.late_completion_updates,
     cases.daily_new_cases, cases.case_series_backfill, cases.case_series_gaps, cases.order_case_series,
-    uploads.upload_daily_volume, uploads.upload_objects,
+    uploads.upload_daily_volume, uploads.upload_objects, uploads.upload_sessions, snapshots.order_status_history, cases.unusual_case_days,
 ]
 
 

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from shoreline.operators import snapshots as N
 from shoreline.plans import application_runs as R
 from shoreline.streaming import application_runs as SA
 from shoreline.streaming import cases as SC
@@ -60,10 +61,10 @@ def test_uploads_land_once_despite_redelivery_restart_and_replay(spark, scratch)
 def test_image_bytes_stay_out_of_shuffles(spark, scratch):
     row = (1, "api", "k/1.png", "image/png", bytearray(b"\x89PNG"), ts(1), ts(1, 1), "u1", None, None)
     land(spark, [row, row], UPLOAD_SCHEMA, scratch)
-    batch = SU.with_places(spark.read.parquet(scratch))
-    chosen = SU.first_copies(batch).persist()
+    batch = N.with_places(spark.read.parquet(scratch))
+    chosen = N.first_copies(batch).persist()
     assert chosen.count() == 1
-    objects = SU.at_places(batch, chosen)
+    objects = N.at_places(batch, chosen)
     assert objects.count() == 1
     plan = objects._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
