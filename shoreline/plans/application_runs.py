@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -45,6 +46,7 @@ STATS_SCHEMA = T.StructType([
     T.StructField("input_path", T.StringType()),
 ])
 SIDES = {"accepted": True, "rejected": False}
+EMPTY_WRITES_AT_ONCE = 16
 
 
 def default_etl_time() -> str:
@@ -94,11 +96,14 @@ def _write_empty_sides(spark: SparkSession, out_dir: str, decided: DataFrame, la
               decided.groupBy("etl_time").agg(F.sum(F.col("is_succeed").cast("long")).alias("n_ok"),
                                               F.count(F.lit(1)).alias("n")).collect()}
     empty = spark.createDataFrame([], T.StructType(PUBLISHED_SCHEMA.fields[:-1]))
+    folders = []
     for label in sorted(set(labels) | {c for c in counts if c is not None}):
         n_ok, n = counts.get(label, (0, 0))
-        for side, accepted in SIDES.items():
-            if (n_ok if accepted else n - n_ok) == 0:
-                empty.write.mode("overwrite").parquet(os.path.join(out_dir, side, files.partition_folder("etl_time", label)))
+        folders += [os.path.join(out_dir, side, files.partition_folder("etl_time", label))
+                    for side, accepted in SIDES.items() if (n_ok if accepted else n - n_ok) == 0]
+    # Each is a job without rows that mostly waits, so they run side by side.
+    with ThreadPoolExecutor(EMPTY_WRITES_AT_ONCE) as pool:
+        list(pool.map(lambda folder: empty.write.mode("overwrite").parquet(folder), folders))
 
 
 def write_decided(spark: SparkSession, decided: DataFrame, out_dir: str, stats: str | None,
