@@ -1,4 +1,4 @@
-"""How members and uploaders come back: months after a first order, and sessions of uploads."""
+"""How members and uploaders come back: months after a first order, active members of any span, and sessions of uploads."""
 
 from __future__ import annotations
 
@@ -26,6 +26,28 @@ def order_retention(orders: DataFrame) -> DataFrame:
         .select("first_month", "months_later", "nb_members", F.coalesce("nb_active", F.lit(0)).alias("nb_active"))
 
 
+def month_summaries(orders: DataFrame, precision: int = 14) -> DataFrame:
+    """One small sketch of each month's ordering members: (month, members).
+
+    A sketch takes up to 2**precision bytes, and estimates from it are off by about 1%. Sketches merge, and adding a member twice
+    changes nothing.
+    """
+    return orders.where("member_id IS NOT NULL AND created_at IS NOT NULL") \
+        .groupBy(F.trunc(utc_date("created_at"), "month").alias("month")).agg(F.hll_sketch_agg("member_id", precision).alias("members"))
+
+
+def active_by_span(summaries: DataFrame) -> DataFrame:
+    """(first_month, last_month, nb_members_estimate) for every span between two months of the summaries.
+
+    A month may have several summaries. The spans from one first month share their work: each adds one month to the one before.
+    """
+    months = summaries.groupBy("month").agg(F.hll_union_agg("members").alias("members"))
+    earlier = F.collect_list("month").over(Window.partitionBy(F.lit(0)).orderBy("month"))
+    firsts = months.select("month", earlier.alias("earlier")).select("month", F.explode("earlier").alias("first_month"))
+    so_far = F.hll_union_agg("members").over(Window.partitionBy("first_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
+    return firsts.join(months, "month").select("first_month", F.col("month").alias("last_month"), F.hll_sketch_estimate(so_far).cast("double").alias("nb_members_estimate"))
+
+
 def _joined(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
     """Spans of one key that lie less than the gap apart become one."""
     in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoreline.operators import activity as V
 from shoreline.operators import baskets as B
 from shoreline.operators import sales as S
+from shoreline.operators.snapshots import utc_instant
 from shoreline.plans.snapshots import write_snapshot
-from shoreline.sources.tables import read_table
+from shoreline.session import new_work_dir
+from shoreline.sources.tables import read_if_exists, read_table
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -94,6 +99,21 @@ def member_order_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.order_retention(orders_of_members(spark, tables_dir))
 
 
+def active_members_by_span(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Estimated members who ordered in any span of months, from the monthly summaries in ``store``.
+
+    Only orders from the last summarised month on are read, and their summaries are added to the store as one file. A month
+    that is summarised again, because it was not over or because a run was repeated, keeps the right estimate.
+    """
+    store = os.path.join(store or new_work_dir(spark, "active-members"), "month_summaries")
+    orders, stored = orders_of_members(spark, tables_dir), read_if_exists(spark, store)
+    last = stored.agg(F.max("month")).first()[0] if stored is not None else None
+    if last is not None:
+        orders = orders.where(F.col("created_at") >= utc_instant(last.isoformat()))
+    V.month_summaries(orders).repartition(1).write.mode("append").parquet(store)
+    return V.active_by_span(spark.read.parquet(store))
+
+
 def frequent_item_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets of three or more items that are often bought together."""
     return B.frequent_item_sets(read_table(spark, tables_dir, "order_lines"))
@@ -188,3 +208,11 @@ SELECT g.first_month, CAST(g.later AS INTEGER) AS months_later, g.nb_members,
        (SELECT count(*) FROM f JOIN m USING (member_id) WHERE f.first_month = g.first_month
         AND date_diff('month', f.first_month, m.month) = g.later) AS nb_active
 FROM grid g"""
+
+ACTIVE_MEMBERS_BY_SPAN_SQL = """WITH m AS (
+  SELECT DISTINCT member_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM shop_orders WHERE member_id IN (SELECT id FROM members)),
+months AS (SELECT DISTINCT month FROM m)
+SELECT a.month AS first_month, b.month AS last_month, count(DISTINCT member_id) AS nb_members
+FROM months a JOIN months b ON a.month <= b.month JOIN m ON m.month BETWEEN a.month AND b.month
+GROUP BY 1, 2"""

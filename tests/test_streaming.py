@@ -12,6 +12,8 @@ from shoreline.plans import application_runs as R
 from shoreline.streaming import application_runs as SA
 from shoreline.streaming import cases as SC
 from shoreline.streaming import orders as SO
+from shoreline.streaming import overdue as SD
+from shoreline.streaming import upload_volume as SV
 from shoreline.streaming import uploads as SU
 from shoreline.streaming.common import run_available
 
@@ -158,3 +160,46 @@ def test_application_stream_rebuilds_whole_runs(spark, scratch):
     stats = R.read_stats(spark, out, replaced=True).collect()
     assert len(stats) == 1 and stats[0]["percent_succeed_application"] == 0.5
     assert R.read_outputs(spark, out).where(F.col("etl_time") != "R1").count() == 0
+
+
+ORDER_SCHEMA = "id string, member_id string, created_at timestamp, updated_at timestamp, status string"
+
+
+def test_overdue_orders_are_alerted_once_after_their_due_time(spark, scratch):
+    orders, updates, out, ck = (os.path.join(scratch, p) for p in ("orders", "updates", "out", "ck"))
+
+    def arrive(placed, reported):
+        land(spark, [(i, "m", at, at, status) for i, at, status in placed], ORDER_SCHEMA, orders)
+        land(spark, [(n, i, status, at, at, "t") for n, (i, at, status) in enumerate(reported)], UPDATE_SCHEMA, updates)
+        run_available(SD.start_overdue_alerts(spark, orders, ORDER_SCHEMA, updates, UPDATE_SCHEMA, out, ck, days=2))
+        return sorted(r["order_id"] for r in SD.read_alerts(spark, out).collect())
+
+    first = [("open", ts(1), "paid"), ("closed", ts(1), "Cancelled "), ("reported", ts(1), None), ("in time", ts(1), "paid"), ("late", ts(1), "paid"),
+             ("newer", ts(3), "paid")]
+    assert arrive(first, [("reported", ts(2), " COMPLETED"), ("reported", ts(2), "completed"), ("open", ts(2), "shipped"), ("unknown", ts(2), "completed"),
+                          ("in time", ts(3), "completed")]) == []
+    # The due time of the first orders passes while both streams go on.
+    assert arrive([("last", ts(9), "paid")], [("late", ts(3, 1), "completed"), ("x", ts(4), "completed")]) == ["late", "open"]
+    assert arrive([("next", ts(10), "paid")], [("late", ts(5), "completed"), ("x", ts(10), "completed")]) == ["late", "newer", "open"]
+    drop_last_commit(ck)  # the next start repeats the last batch first
+    assert arrive([("end", ts(28), "paid")], [("end", ts(28), "completed")]) == ["last", "late", "newer", "next", "open"]
+    alert = SD.read_alerts(spark, out).where("order_id = 'open'").first()
+    assert alert["due_at"] - alert["ordered_at"] == dt.timedelta(days=2)
+
+
+def test_upload_volume_counts_each_upload_once_and_reports_late_ones(spark, scratch):
+    landing, store, ck = (os.path.join(scratch, p) for p in ("landing", "store", "ck"))
+
+    def upload(number, size, landed):
+        return number, "api", "k", "image/png", bytearray(size), ts(1, 5), landed, "u", None, None
+
+    def arrive(*rows):
+        land(spark, rows, UPLOAD_SCHEMA, landing)
+        run_available(SV.start_upload_volume(spark, landing, UPLOAD_SCHEMA, store, ck))
+        return [tuple(r)[2:] for r in SV.read_upload_volume(spark, store).collect()]
+
+    assert arrive(upload(1, 10, ts(1, 5)), upload(1, 10, ts(1, 5)), upload(2, 0, ts(2, 6))) == [(2, 10, 0, 0)]
+    assert arrive(upload(1, 10, ts(1, 5)), upload(3, 7, ts(2, 7))) == [(2, 10, 1, 7)]
+    drop_last_commit(ck)
+    assert arrive(upload(3, 7, ts(2, 7)), upload(4, 1, ts(1, 6))) == [(3, 11, 1, 7)]
+    assert SV.read_upload_volume(spark, store).first()["hour"].astimezone(UTC) == ts(1, 5)
