@@ -62,10 +62,13 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_groups(read_table(spark, tables_dir, "documents"), width=3, percent=85)
 
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in every document: counts for each kind and the places of all findings."""
+def document_secrets(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets in every document: counts for each kind and the places of all findings.
+
+    With ``ledger_path``, contents that the ledger there has are not scanned again, and the others are added to it.
+    """
     docs = read_table(spark, tables_dir, "documents")
-    ledger = saved(secret_ledger.scan_new_blobs(docs), "secret-ledger")
+    ledger = secret_ledger.extend_ledger(spark, docs, ledger_path or new_work_dir(spark, "secret-ledger"))
     found = secret_ledger.findings_by_path(docs, ["doc_id"], ledger)
     kinds = ["assign", "access", "hex"]
     base = F.filter("findings", lambda s: s["kind"].isin(kinds))

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.llm.spans import find_spans
+from shoreline.sources.tables import read_if_exists
 
 LEDGER = "blob string, rules array<string>, findings array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
@@ -79,6 +80,15 @@ def scan_new_blobs(versions: DataFrame, text: str = "text", ledger: DataFrame |
     return due.select("blob", "rules", F.sort_array(F.concat(*found)).alias("findings"))
 
 
+def extend_ledger(spark: SparkSession, versions: DataFrame, path: str, text: str = "text", rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger at ``path`` lacks, append it there, and return the ledger. The first run creates it.
+
+    A stopped run adds some rows or none, and the next one scans the rest. Let one run at a time extend a ledger.
+    """
+    scan_new_blobs(versions, text, read_if_exists(spark, path, LEDGER), rules).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 def findings_by_path(versions: DataFrame, paths: list[str], ledger: DataFrame, text: str = "text",
                      rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """The current rules' findings for every version: the ``paths`` columns and sorted ``findings``.
