@@ -91,6 +91,19 @@ def test_forest_properties(spark, sf001, scratch):
         sum(v for k, v in imp.items() if k.startswith("doors_"))
 
 
+def test_large_training_sets_are_counted_whole(spark, sf001):
+    from shoreline.operators import models as M
+    records = spark.read.parquet(f"{sf001}/car_evaluations.parquet")
+    columns = [FT.LABEL, *FT.FEATURES]
+    repeated = records.crossJoin(spark.range(100).withColumnRenamed("id", "copy")).withColumn("eval_id", F.xxhash64("eval_id", "copy")).drop("copy")
+    train = M.counted(repeated, counted_from=1000).cache()
+    assert train.count() <= M.COUNTED_PARTS * records.select(*columns).distinct().count() < repeated.count()
+    counts = train.groupBy(*columns).agg(F.sum("weight").cast("long").alias("n"))
+    assert counts.exceptAll(repeated.groupBy(*columns).agg(F.count("*").alias("n"))).count() == 0
+    assert train.agg(F.sum("weight")).first()[0] == repeated.count()
+    assert M.counted(records, counted_from=10**9).where("weight = 1").count() == records.count()
+
+
 def test_persisted_model_predicts_the_same(spark, sf001, scratch):
     out = Q.persist_training_run(spark, sf001, out_dir=scratch)
     assert out.where(~F.col("same")).count() == 0 and out.count() > 0
