@@ -104,6 +104,23 @@ def test_large_training_sets_are_counted_whole(spark, sf001):
     assert M.counted(records, counted_from=10**9).where("weight = 1").count() == records.count()
 
 
+def test_forest_is_asked_once_for_equal_rows(spark, sf001, scratch):
+    from shoreline.operators import models as M
+    records = spark.read.parquet(f"{sf001}/car_evaluations.parquet")
+    model = M.fit_forest(records, numTrees=5)
+    asked = []
+
+    class Counting:
+        def transform(self, df):
+            asked.append(df.count())
+            return model.transform(df)
+
+    got = M.predict(Counting(), records)
+    assert asked == [records.select(*FT.FEATURES).distinct().count()] and asked[0] < records.count()
+    plain = model.transform(records).select("eval_id", "predicted")
+    assert got.count() == records.count() and got.select("eval_id", "predicted").exceptAll(plain).count() == 0
+
+
 def test_persisted_model_predicts_the_same(spark, sf001, scratch):
     out = Q.persist_training_run(spark, sf001, out_dir=scratch)
     assert out.where(~F.col("same")).count() == 0 and out.count() > 0
