@@ -7,12 +7,28 @@ sides are numbered first, without passing them through one task.
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoreline.session import new_work_dir
+
 NUMBERING_GROUPS = 1024
 
+# Members are compared with items in groups of about this many, with so many items at once. Each
+# layer of items is about eight times as large as the one before.
+MEMBERS_TOGETHER = 2000
+ITEMS_AT_ONCE = 1024
+FIRST_LAYER = 4096
+
+COMPARED = pa.schema({"member_no": pa.int32(), "features": pa.list_(pa.float32()), "own": pa.list_(pa.int32()),
+                      "found": pa.list_(pa.int32()), "scores": pa.list_(pa.float32()), "done": pa.bool_()})
+
 
 def item_orders(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """(member_id, item_id, nb_orders) for the given orders, which hold ``order_id`` and ``member_id``."""
@@ -36,28 +52,97 @@ def fit_suggestions(bought: DataFrame, rank: int = 8, regularisation: float = 1.
     return als.fit(bought)
 
 
-def _best_first(k_of: str) -> Column:
-    return F.row_number().over(Window.partitionBy(k_of).orderBy(F.desc("score"), "item_no"))
+def _improved(members: pa.Table, items: pa.Table, k: int, longest_left: float) -> pa.Table:
+    """The members with their k best new items so far, after they were compared with ``items``.
+
+    A product of two vectors is at most the product of their lengths. So items are taken from the longest vector on, and a
+    member is done once no vector left is long enough to beat the last of its k items.
+    """
+    count = members.num_rows
+    wanted, offered = [np.asarray(t["features"].combine_chunks().flatten(), "f4").reshape(t.num_rows, -1) for t in (members, items)]
+    numbers, lengths = items["item_no"].to_numpy(), np.linalg.norm(offered, axis=1)
+    order = np.lexsort((numbers, -lengths))
+    numbers, lengths, offered = numbers[order], lengths[order], offered[order]
+    reach = np.linalg.norm(wanted, axis=1) * (1 + 1e-5)
+    scores = np.asarray(members["scores"].combine_chunks().flatten(), "f4").reshape(count, k).copy()
+    found = np.asarray(members["found"].combine_chunks().flatten(), "i4").reshape(count, k).copy()
+    own = members["own"].combine_chunks()
+    own_row, own_item = np.repeat(np.arange(count), np.diff(own.offsets.to_numpy())), own.flatten().to_numpy()
+    by_number = np.argsort(numbers)
+    place = by_number[np.minimum(np.searchsorted(numbers, own_item, sorter=by_number), len(numbers) - 1)]
+    here = numbers[place] == own_item
+    by_place = np.argsort(place[here], kind="stable")
+    own_row, place = own_row[here][by_place], place[here][by_place]
+    open_rows, row_of = np.arange(count), np.full(count, -1)
+    for start in range(0, len(numbers), ITEMS_AT_ONCE):
+        end = min(start + ITEMS_AT_ONCE, len(numbers))
+        products = wanted[open_rows] @ offered[start:end].T
+        row_of[:] = -1
+        row_of[open_rows] = np.arange(len(open_rows))
+        owned = slice(*np.searchsorted(place, [start, end]))
+        rows, columns = row_of[own_row[owned]], place[owned] - start
+        products[rows[rows >= 0], columns[rows >= 0]] = -np.inf
+        better = products.max(axis=1) > scores[open_rows].min(axis=1)
+        changed = open_rows[better]
+        both = np.hstack([scores[changed], products[better]])
+        names = np.hstack([found[changed], np.broadcast_to(numbers[start:end], (len(changed), end - start))])
+        best = np.argpartition(-both, k - 1, axis=1)[:, :k]
+        scores[changed], found[changed] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+        left = lengths[end] if end < len(numbers) else longest_left
+        open_rows = open_rows[scores[open_rows].min(axis=1) < reach[open_rows] * left]
+        if not len(open_rows):
+            break
+    done = np.ones(count, bool)
+    done[open_rows] = False
+    offsets = pa.array(np.arange(count + 1, dtype="i4") * k)
+    return members.select(["member_no", "features", "own"]).append_column("found", pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))) \
+        .append_column("scores", pa.ListArray.from_arrays(offsets, pa.array(scores.ravel()))).append_column("done", pa.array(done))
 
 
 def suggest(model: ALSModel, bought: DataFrame, k: int = 10) -> DataFrame:
     """(member_no, rank, item_no, score): the k best items that the member has not ordered, or all that are left.
 
-    The model also ranks what a member ordered already, so it is asked for as many more items as the member
-    has. Members are asked for in groups of similar size, and only those with very many items get long lists.
+    Items are offered in layers, from the longest vectors to the shortest. Only members for whom a later layer
+    can still hold a better item go on to it, so few are compared with all items, and the result is the same.
     """
-    owned = bought.groupBy("member_no").agg(F.count("*").alias("nb_items"))
-    most = owned.agg(F.max("nb_items")).first()[0] or 0
-    ranked = None
-    for power in range(most.bit_length()):
-        low, high = 1 << power, (2 << power) - 1
-        found = model.recommendForUserSubset(owned.where(F.col("nb_items").between(low, high)), k + min(high, most)) \
-            .select("member_no", F.explode("recommendations").alias("r")).select("member_no", "r.item_no", F.col("r.rating").cast("double").alias("score"))
-        ranked = found if ranked is None else ranked.unionAll(found)
-    if ranked is None:
-        return bought.select("member_no", F.lit(0).alias("rank"), "item_no", F.lit(0.0).alias("score")).where("false")
-    return ranked.join(bought, ["member_no", "item_no"], "left_anti").withColumn("rank", _best_first("member_no")).where(F.col("rank") <= k) \
-        .select("member_no", "rank", "item_no", "score")
+    spark = bought.sparkSession
+    folder = new_work_dir(spark, "suggestion-layers")
+    items = model.itemFactors.select(F.col("id").alias("item_no"), "features",
+                                     F.sqrt(F.aggregate("features", F.lit(0.0), lambda a, x: a + x * x)).alias("length"))
+    nb_items, shares = items.count(), []
+    while nb_items > FIRST_LAYER * 8 ** len(shares):
+        shares.append(1 - FIRST_LAYER * 8 ** len(shares) / nb_items)
+    bounds = [*(items.agg(F.percentile_approx("length", shares, 10_000)).first()[0] if shares else []), None]
+    left = bought.groupBy("member_no").agg(F.collect_set("item_no").alias("own")) \
+        .join(model.userFactors.withColumnRenamed("id", "member_no"), "member_no") \
+        .select("member_no", "features", "own", F.array_repeat(F.lit(-1), k).alias("found"),
+                F.array_repeat(F.lit(float("-inf")).cast("float"), k).alias("scores"))
+    layers, above = [], None
+    for number, bound in enumerate(bounds):
+        groups = left.count() // MEMBERS_TOGETHER + 1
+        layer = items.where((F.lit(True) if bound is None else F.col("length") > bound) & (F.lit(True) if above is None else F.col("length") <= above))
+        offered = layer.select("item_no", "features", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("together"))
+        asked = left.withColumn("together", F.pmod(F.xxhash64("member_no"), F.lit(groups)).cast("int"))
+        path = os.path.join(folder, str(number))
+        _compared(asked, offered, k, bound or 0.0).write.parquet(path)
+        layers.append(spark.read.parquet(path).where("done" if bound is not None else "true"))
+        left, above = spark.read.parquet(path).where("not done").drop("done"), bound
+    best = F.array_sort(F.filter(F.arrays_zip("scores", "found"), lambda s: s["scores"] > float("-inf")),
+                        lambda a, b: F.when(a["scores"] != b["scores"], F.signum(b["scores"] - a["scores"])).otherwise(a["found"] - b["found"]).cast("int"))
+    return reduce(DataFrame.unionAll, layers).select("member_no", F.posexplode(best).alias("place", "s")) \
+        .select("member_no", (F.col("place") + 1).alias("rank"), F.col("s.found").alias("item_no"), F.col("s.scores").cast("double").alias("score"))
+
+
+def _compared(members: DataFrame, items: DataFrame, k: int, longest_left: float) -> DataFrame:
+    def improve(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        if not asked.num_rows or not offered.num_rows:
+            compared = asked.append_column("done", pa.array(np.zeros(asked.num_rows, bool)))
+        else:
+            compared = _improved(asked, offered, k, longest_left)
+        return compared.select(COMPARED.names).cast(COMPARED)
+
+    return members.groupBy("together").cogroup(items.groupBy("together")).applyInArrow(
+        improve, "member_no int, features array<float>, own array<int>, found array<int>, scores array<float>, done boolean")
 
 
 def suggestion_quality(suggested: DataFrame, learned: DataFrame, later: DataFrame, k: int = 10) -> DataFrame:

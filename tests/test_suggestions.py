@@ -1,6 +1,8 @@
 import os
+import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALSModel
 
@@ -29,6 +31,26 @@ def test_members_get_new_items_best_first(spark, request, which, scratch):
     assert quality["suggested_share"] >= quality["popular_share"] / 2
 
 
+def test_layers_find_the_best_of_all_items_without_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr(G, "FIRST_LAYER", 40)
+    random.seed(3)
+    # Made-up orders: some items are ordered far more often than others.
+    orders = {(m, int(600 * random.random() ** 4)) for m in range(300) for _ in range(8)} | {(0, i) for i in range(595)}
+    bought = spark.createDataFrame([(m, i, 1) for m, i in sorted(orders)], "member_no int, item_no int, nb_orders long").cache()
+    model = G.fit_suggestions(bought, rounds=3, blocks=2)
+    asked = []
+    compared = G._compared
+    monkeypatch.setattr(G, "_compared", lambda members, *rest: asked.append(members.count()) or compared(members, *rest))
+    got = defaultdict(list)
+    for r in G.suggest(model, bought, k=5).orderBy("member_no", "rank").collect():
+        got[r["member_no"]].append(r["score"])
+    items, members = [{r["id"]: np.array(r["features"]) for r in f.collect()} for f in (model.itemFactors, model.userFactors)]
+    for m, vector in members.items():
+        best = sorted((float(vector @ v) for i, v in items.items() if (m, i) not in orders), reverse=True)[:5]
+        assert got[m] == pytest.approx(best, abs=1e-5)
+    assert asked[0] == 300 and asked[-1] < 150
+
+
 def test_quality_compares_with_the_most_ordered_new_items(spark):
     # In order of popularity: w, x, y, z.
     learned = spark.createDataFrame([("a", "w", 9), ("b", "x", 5), ("b", "y", 4), ("c", "z", 1)], "member_id string, item_id string, nb_orders long")
