@@ -18,7 +18,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoreline.llm.common import hashed_fraction, saved
+from shoreline.llm.common import saved
+from shoreline.operators.features import stratum_ranks
 
 # Documents with this score or more are predicted to be good.
 THRESHOLD = 0.3
@@ -44,29 +45,24 @@ class Ranking:
         return 1 / (1 + F.exp(-shifted))
 
 
-def train(labelled: DataFrame, features: list[str], label: str = "quality", id_col: str = "doc_id",
-          sample_rows: int = 20_000) -> Ranking:
+def train(labelled: DataFrame, features: list[str], label: str = "quality", id_col: str = "doc_id") -> Ranking:
     """Fit the weights on preference pairs between rows with ``label`` 1 and rows with ``label`` 0.
 
-    About ``sample_rows`` rows of each label are used at most, chosen by a hash of
-    their id. Rows meet in hashed groups, so each takes part in a few pairs.
+    Every such row takes part: the rows of each label are dealt in turn to groups, in which all rows of one
+    label meet all of the other. So there are a few pairs for each row, however many rows there are.
     Without both labels every row scores ``THRESHOLD``.
     """
-    rows = labelled.where(F.col(label).isin(0, 1))
-    sizes = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    rows = saved(stratum_ranks(labelled.where(F.col(label).isin(0, 1)).select(id_col, F.col(label).alias("label"), *features),
+                               "label", id_col), "ranking-rows")
+    sizes = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return Ranking(tuple(features), (0.0,) * len(features), (0.0,) * len(features), 0.0)
-    share = F.when(F.col(label) == 1, min(1.0, sample_rows / sizes[1])).otherwise(min(1.0, sample_rows / sizes[0]))
-    groups = max(1, min(sample_rows, min(sizes.values())) // PAIRS_PER_DOCUMENT)
-    sample = saved(rows.where(hashed_fraction(id_col, "ranking") < share).select(
-        id_col, F.col(label).alias("label"), *features,
-        F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("pairs")), F.lit(groups)).alias("pair_group")),
-        "ranking-sample")
-    moments = sample.agg(*[F.avg(f).alias(f"m_{f}") for f in features], *[F.stddev_pop(f).alias(f"s_{f}") for f in features]).first()
+    dealt = rows.withColumn("pair_group", F.col("rank") % max(1, min(sizes.values()) // PAIRS_PER_DOCUMENT))
+    moments = rows.agg(*[F.avg(f).alias(f"m_{f}") for f in features], *[F.stddev_pop(f).alias(f"s_{f}") for f in features]).first()
     centres = [moments[f"m_{f}"] for f in features]
     scales = [moments[f"s_{f}"] or 1.0 for f in features]
-    good = sample.where("label = 1").select("pair_group", F.col(id_col).alias("winner"), F.struct(*features).alias("a"))
-    bad = sample.where("label = 0").select("pair_group", F.col(id_col).alias("loser"), F.struct(*features).alias("b"))
+    good = dealt.where("label = 1").select("pair_group", F.col(id_col).alias("winner"), F.struct(*features).alias("a"))
+    bad = dealt.where("label = 0").select("pair_group", F.col(id_col).alias("loser"), F.struct(*features).alias("b"))
     # Half of the pairs are turned round, so that both outcomes occur.
     pairs = good.join(bad, "pair_group").withColumn("won", F.pmod(F.xxhash64("winner", "loser"), F.lit(2)).cast("double"))
     turn = 2 * F.col("won") - 1
@@ -77,7 +73,7 @@ def train(labelled: DataFrame, features: list[str], label: str = "quality", id_c
                                 regParam=1e-3, maxIter=50).fit(saved(vectors.select("won", "difference"), "preferences"))
     weights = [float(w) / s for w, s in zip(fitted.coefficients, scales, strict=True)]
     open_ranking = Ranking(tuple(features), tuple(centres), tuple(weights), 0.0)
-    return Ranking(tuple(features), tuple(centres), tuple(weights), _cutoff(sample.select("label", open_ranking.raw().alias("raw"))))
+    return Ranking(tuple(features), tuple(centres), tuple(weights), _cutoff(rows.select("label", open_ranking.raw().alias("raw"))))
 
 
 def _cutoff(scored: DataFrame) -> float:

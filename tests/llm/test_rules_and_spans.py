@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoreline.llm import mixing, personal_data, quality_ranking, quality_rules, secret_ledger, spans, stages, warc
+from shoreline.llm.common import saved
 from shoreline.llm.spans import listed
 from shoreline.llm.text_statistics import SHARES, with_statistics
 from tests.llm.test_dedup_and_coding import ODD, documents
@@ -116,6 +117,18 @@ def test_scores_of_long_clean_documents_are_good(spark):
     assert long.where(score >= quality_ranking.THRESHOLD).count() == 1
 
 
+def test_every_labelled_row_counts_in_the_ranking(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(quality_ranking, "saved", lambda df, name: tables.setdefault(name, saved(df, name)))
+    # Made-up scores: 25,000 rows of low quality below 25,000 good ones.
+    rows = spark.range(50_000).select(F.col("id").alias("doc_id"), (F.col("id") / 50_000).alias("x"), (F.col("id") >= 25_000).cast("int").alias("quality"))
+    ranking = quality_ranking.train(rows, ["x"])
+    assert tables["ranking-rows"].count() == 50_000
+    assert tables["preferences"].count() == 4 * 25_000
+    low, high = [(place - ranking.centres[0]) * ranking.weights[0] for place in (0.475, 0.51)]
+    assert abs(ranking.cutoff - (low + high) / 2) < 3e-4 * ranking.weights[0]
+
+
 def test_distinct_share_covers_the_whole_text(spark):
     varied = [f"w{i}" for i in range(100)]
     texts = ["", "a b a b", " ".join(varied), " ".join([*varied, *["x"] * 25])]
