@@ -7,7 +7,7 @@ kept small enough to read a few documents alone: page indexes lead a filter on t
 its pages, and reading places or counts leaves the ids untouched.
 
 ``tokenizers`` files whose words are encoded independently of their neighbours are used through a table of distinct
-words, so that each task encodes every word once.
+words, so that words that return are not encoded again.
 """
 
 from __future__ import annotations
@@ -25,85 +25,104 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoreline.llm.common import WORD
+from shoreline.llm.common import as_binary
 
 ROW_GROUP_BYTES = 64 << 20
 PAGE_ROWS = 2000
 ENCODINGS = {"dictionary": {"parquet.enable.dictionary": "true"},
              "delta": {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"}}
 
-_WORD = re.compile(WORD)
-_RUN = re.compile("[A-Za-z]+|[^A-Za-z]+")
-# A task's table starts anew once its words hold this many characters.
+# Parts of a word that are encoded apart: letters, and ASCII digits and signs. What else may join its neighbours (apostrophes,
+# marks, the angle brackets of special tokens) is left together with all that follows it.
+_LETTERS, _SIGNS, _SPACES = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-;=-@\[-`{-~", r"\x20\x09-\x0D"
+_PARTS = re.compile(f"[{_LETTERS}]++(?![^{_SPACES}{_LETTERS}{_SIGNS}])|[{_SIGNS}]++(?![^{_SPACES}{_LETTERS}{_SIGNS}])|[^{_SPACES}]+")
+# Stands between words that are encoded in one call.
+_BETWEEN = "\x01"
+# A table of words becomes the older one once its words hold this many characters.
 _TABLE_CHARS = 1 << 22
 # Ids that a task holds between two outputs; a longer document is put out alone.
 _IDS_AT_ONCE = 1 << 20
 
 
 def _ids(tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _letters_stand_alone(tokenizer) -> bool:
-    """Whether runs of ASCII letters are encoded apart from the characters beside them, apostrophes aside."""
+def _parts_stand_alone(tokenizer) -> bool:
+    """Whether letters are encoded apart from the ASCII digits and signs beside them, apostrophes aside."""
     beside = [chr(c) for c in range(0x21, 0x7F) if not chr(c).isalpha() and chr(c) != "'"]
-    return all(_ids(tokenizer, f"ab{c}Cd") == _ids(tokenizer, "ab") + _ids(tokenizer, c) + _ids(tokenizer, "Cd") for c in beside) \
+    return all(_ids(tokenizer, f"{a}{c}{b}") == [*_ids(tokenizer, a), *_ids(tokenizer, c), *_ids(tokenizer, b)]
+               for c in beside for a, b in (("ab", "Cd"), ("bé", "Àd"))) \
         and [t.id for t in tokenizer.model.tokenize("".join(map(chr, range(0x61, 0x7B))))] == _ids(tokenizer, "".join(map(chr, range(0x41, 0x5B))))
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    # Each task uses the one core that Spark gives it.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    if _ids(tokenizer, " a\n b . ") != [i for t in ("a", "b", ".") for i in _ids(tokenizer, t)]:
-        raise ValueError(f"{path} encodes white space, so words cannot be encoded alone")
-    return tokenizer, _letters_stand_alone(tokenizer)
-
-
 class WordIds:
-    """Ids of words, encoded on first use."""
+    """Ids of words, encoded on first use.
+
+    A full table is kept as the older one until the next is full, so that words in use are not encoded again.
+    """
 
     def __init__(self, tokenizer_path: str):
-        self.tokenizer, self.letters_alone = _tokenizer(tokenizer_path)
-        self.words: dict[str, bytes] = {}
-        self.letters: dict[str, bytes] = {}
+        # Each task uses the one core that Spark gives it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        if _ids(self.tokenizer, " a\n b . ") != [i for t in ("a", "b", ".") for i in _ids(self.tokenizer, t)]:
+            raise ValueError(f"{tokenizer_path} encodes white space, so words cannot be encoded alone")
+        self.parts_alone = _parts_stand_alone(self.tokenizer)
+        self.between = _ids(self.tokenizer, _BETWEEN)
+        self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.chars = 0
 
-    def _add(self, words: list[str]) -> None:
+    def _add(self, words: list[bytes]) -> None:
         """Encode the words that the table lacks."""
-        new, other = {word for word in words if word not in self.words}, []
-        for word in new:
-            # Apostrophes may join letters, and special tokens hold angle brackets.
-            if self.letters_alone and word.isascii() and "'" not in word and "<" not in word:
-                self.words[word] = b"".join([self._run(run) for run in _RUN.findall(word)])
+        split = {}
+        for word in words:
+            if word in self.older:
+                self.words[word] = self.older[word]
+            else:
+                text = word.decode("utf-8", "replace")
+                split[word] = _PARTS.findall(text) if self.parts_alone else [text]
+        self._encode_parts({part for parts in split.values() for part in parts if part not in self.parts})
+        for word, parts in split.items():
+            self.words[word] = b"".join([self.parts[part] for part in parts])
+        self.chars += sum(map(len, words))
+
+    def _encode_parts(self, parts: set[str]) -> None:
+        together = []
+        for part in parts:
+            if self.parts_alone and part.isascii() and part.isalpha():
+                # The model takes lower-case ASCII letters as they are.
+                self.parts[part] = array("i", [t.id for t in self.tokenizer.model.tokenize(part.lower())]).tobytes()
+            elif len(self.between) != 1 or _BETWEEN in part:
+                self.parts[part] = array("i", _ids(self.tokenizer, part)).tobytes()
             else:
-                other.append(word)
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
-            self.words[word] = array("i", found.ids).tobytes()
-        self.chars += sum(map(len, new))
-
-    def _run(self, run: str) -> bytes:
-        """Ids of a run of ASCII letters, which the model takes as it is, or of the characters between such runs."""
-        run = run.lower()
-        found = self.letters.get(run)
-        if found is None:
-            ids = [t.id for t in self.tokenizer.model.tokenize(run)] if run.isalpha() else _ids(self.tokenizer, run)
-            found = self.letters[run] = array("i", ids).tobytes()
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit integers, without special tokens."""
-        words = _WORD.findall(text)
+                together.append(part)
+        if together:
+            ids = np.array(_ids(self.tokenizer, "".join([f"{part} {_BETWEEN} " for part in together])), "<i4")
+            packed, start = ids.tobytes(), 0
+            for part, end in zip(together, np.flatnonzero(ids == self.between[0]).tolist(), strict=True):
+                self.parts[part], start = packed[4 * start:4 * end], end + 1
+
+    def encode(self, text: bytes) -> bytes:
+        """Ids of a UTF-8 text as little-endian 32-bit integers, without special tokens."""
         if self.chars > _TABLE_CHARS:
-            self.words, self.letters, self.chars = {}, {}, 0
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            self._add(words)
-            return b"".join(map(self.words.__getitem__, words))
+            self.older, self.words, self.parts, self.chars = self.words, {}, {}, 0
+        # Bytes are split at ASCII white space only.
+        words = text.split()
+        new = [word for word in set(words) if word not in self.words]
+        if new:
+            self._add(new)
+        return b"".join(map(self.words.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_path: str) -> WordIds:
+    """The table of a Python worker, which its later tasks go on using."""
+    return WordIds(tokenizer_path)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text: str = "text",
@@ -114,13 +133,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     id are ordered by a hash of their text. An empty table gives files without rows. ``tokenizer_path`` must exist on every executor.
     """
     end = np.array([end_id], "<i4").tobytes()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"))
+    rows = docs.select(F.col(id_col).alias("id"), as_binary(text).alias("text"), F.xxhash64(text).alias("tie"))
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("part", T.IntegerType()),
                            T.StructField("part_start", T.LongType()), T.StructField("n_tokens", T.LongType()),
                            T.StructField("token_ids", T.ArrayType(T.IntegerType(), False))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, written = WordIds(tokenizer_path), TaskContext.get().partitionId(), 0
+        table, part, written = word_ids(tokenizer_path), TaskContext.get().partitionId(), 0
 
         def put(keys: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
             counts = np.array([len(i) // 4 for i in ids], np.int64)
@@ -132,7 +151,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         for batch in batches:
             start, held, size = 0, [], 0
             for k, value in enumerate(batch.column(1)):
-                held.append(table.encode(value.as_py() or "") + end)
+                held.append(table.encode(value.as_py()) + end)
                 size += len(held[-1]) // 4
                 if size >= _IDS_AT_ONCE or k == batch.num_rows - 1:
                     yield put(batch.column(0).slice(start, len(held)), held)

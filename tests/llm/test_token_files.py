@@ -60,6 +60,19 @@ def test_tokenizers_that_encode_spaces_are_refused():
         K.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def test_words_in_use_are_encoded_once(tokenizer_path, monkeypatch):
+    library, texts = Tokenizer.from_file(tokenizer_path), ["The café, don't 12.5", "a <|x|> b\x01c »é.", "The café, b"]
+    table, asked = K.WordIds(tokenizer_path), []
+    monkeypatch.setattr(K, "_TABLE_CHARS", 16)
+    encode = table._encode_parts
+    monkeypatch.setattr(table, "_encode_parts", lambda parts: (asked.append(parts), encode(parts)))
+    for text in texts:
+        assert np.frombuffer(table.encode(text.encode()), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
+    # The second text began a new table; the words of the first are still known.
+    assert asked[2] == {"b"}
+    assert K.word_ids(tokenizer_path) is K.word_ids(tokenizer_path)
+
+
 def test_files_allow_selective_reads(spark, scratch, tokenizer_path):
     docs = spark.range(40_000).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> hash(id, i))) as text")
     K.write_token_files(docs.coalesce(2), f"{scratch}/t", tokenizer_path, 2, row_group_bytes=1 << 20, page_rows=500)
