@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,16 +42,9 @@ def token_digests(spark: SparkSession, tables_dir: str, model_path: str | None =
     ``TOKENIZER_DIR`` names.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(rows: pd.Series) -> pd.DataFrame:
-        model = sentencepiece_codec.load_model(path)
-        return pd.DataFrame([(len(ids), hashlib.sha256(np.asarray(ids, "<u4").tobytes()).hexdigest(),
-                              hashlib.sha256(model.decode(np.asarray(ids).tolist()).encode()).hexdigest()) for ids in rows],
-                            columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return read_table(spark, tables_dir, "documents") \
-        .select("doc_id", digests(sentencepiece_codec.encode_text("text", path)).alias("t")).select("doc_id", "t.*")
+    found = sentencepiece_codec.encode_documents(read_table(spark, tables_dir, "documents"), ["doc_id"], "text", path, packed=True)
+    return found.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from shoreline.llm.common import release_memory
 MARKER = "▁"
 _MARKED_WORD = re.compile(" +[^ ]*")
 # A task's table starts anew once its words hold this many characters.
-TABLE_CHARS = 1 << 22
+TABLE_CHARS = 1 << 21
 # Documents encoded between two outputs of ``encode_documents``.
 _ROWS_AT_ONCE = 256
 
@@ -99,10 +99,11 @@ def decode_ids(ids: Column | str, model_path: str) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, keep: list[str], text: str, model_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, keep: list[str], text: str, model_path: str, packed: bool = False) -> DataFrame:
     """The ``keep`` columns with ``token_ids`` and the text that they ``decoded`` to.
 
-    Both come from one pass in small pieces, so a task holds the ids of a few documents only.
+    Both come from one pass in small pieces, so a task holds the ids of a few documents only. With ``packed``,
+    the ids of a document are one binary value of little-endian unsigned 32-bit integers, else an array.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(model_path)
@@ -111,12 +112,15 @@ def encode_documents(docs: DataFrame, keep: list[str], text: str, model_path: st
             for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
                 rows = batch.slice(start, _ROWS_AT_ONCE)
                 ids = [table.encode(t.as_py() or "") for t in rows.column(len(keep))]
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists, pa.array([table.decode(i) for i in ids], pa.string())],
+                if packed:
+                    found = pa.array([i.tobytes() for i in ids], pa.binary())
+                else:
+                    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                    found = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], found, pa.array([table.decode(i) for i in ids], pa.string())],
                                                  [*keep, "token_ids", "decoded"])
 
     rows = docs.select(*keep, F.col(text).alias("_text"))
-    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("token_ids", T.BinaryType() if packed else T.ArrayType(T.IntegerType())),
                            T.StructField("decoded", T.StringType())])
     return rows.mapInArrow(encode, schema)

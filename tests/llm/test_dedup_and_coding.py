@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoreline.llm import exact_dedup as X
 from shoreline.llm import language_id as L
 from shoreline.llm import near_dedup as N
+from shoreline.llm import queries as Q
 from shoreline.llm import sentencepiece_codec as S
 
 ODD = [None, "", " \n\t", "A", "a", "é", "É", "a b", "x" * 200_000, "😀 漢字", "a b"]
@@ -120,3 +121,18 @@ def test_token_ids_equal_the_library(spark):
     for row in rows:
         expected = library.encode(texts[row.doc_id] or "", add_bos=True, add_eos=True)
         assert (row.ids, row.back) == (expected, library.decode(expected))
+
+
+def test_packed_ids_and_decoded_text_come_from_one_pass(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rows = S.encode_documents(documents(spark, ODD), ["doc_id"], "text", path, packed=True).collect()
+    assert len(rows) == len(ODD)
+    for row in rows:
+        expected = library.encode(ODD[row.doc_id] or "", add_bos=True, add_eos=True)
+        assert (np.frombuffer(row.token_ids, "<u4").tolist(), row.decoded) == (expected, library.decode(expected))
+
+
+def test_token_digests_need_one_python_process_for_each_task(spark, tiny):
+    plan = Q.token_digests(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
