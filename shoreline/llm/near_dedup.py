@@ -27,7 +27,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +40,9 @@ MISS_CHANCE = 1e-6
 LEADER_ROUNDS = 2
 
 _WORD = re.compile(WORD.encode())
-_CACHED_WORDS = 1 << 18
+_CACHED_WORDS = 1 << 16
+# Documents whose sets a task holds at once.
+_ROWS_AT_ONCE = 256
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,24 +108,25 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and shingle sets of (id, text) rows, a few documents at a time."""
+    known: dict[bytes, int] = {}
+    for batch in batches:
+        release_memory()
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            rows = batch.slice(start, _ROWS_AT_ONCE)
+            yield rows.column(0), [shingles(t.as_py(), width, known) for t in rows.column(1)]
+
+
 def _sketched(docs: DataFrame, width: int, bands: int) -> DataFrame:
     """(id, n_shingles, set_key, bands): what is needed to propose candidates, without the sets."""
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, int] = {}
-        for batch in batches:
-            release_memory()
-            rows = []
-            for text in batch["text"]:
-                found = shingles(text, width, known)
-                rows.append((len(found), xxhash.xxh3_128_hexdigest(found.tobytes()),
-                             band_keys(sketch(found, bands * ROWS_PER_BAND)) if len(found) else None))
-            yield pd.DataFrame({"id": batch["id"], "n_shingles": [r[0] for r in rows],
-                                "set_key": [r[1] for r in rows], "bands": [r[2] for r in rows]})
-
-    # Ids travel as text: pandas would round large ones beside a null.
-    return docs.select(F.col("id").cast("string").alias("id"), "text") \
-        .mapInPandas(compute, "id string, n_shingles long, set_key string, bands array<long>") \
-        .withColumn("id", F.col("id").cast("long"))
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, found in _shingle_sets(batches, width):
+            keys = [band_keys(sketch(s, bands * ROWS_PER_BAND)) if len(s) else None for s in found]
+            yield pa.RecordBatch.from_arrays([ids, pa.array(map(len, found), pa.int64()), pa.array([xxhash.xxh3_128_hexdigest(s.tobytes()) for s in found]),
+                                              pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "set_key", "bands"])
+
+    return docs.select("id", "text").mapInArrow(compute, "id long, n_shingles long, set_key string, bands array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -191,15 +194,12 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", wid
 
 def _links_of(buckets: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirmed links that connect all similar documents of the buckets."""
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, int] = {}
-        for batch in batches:
-            release_memory()
-            yield pd.DataFrame({"id": batch["id"],
-                                "shingles": [shingles(t, width, known).view(np.int64) for t in batch["text"]]})
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, found in _shingle_sets(batches, width):
+            yield pa.RecordBatch.from_arrays([ids, pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["id", "shingles"])
 
     nodes = saved(buckets.select("id").distinct(), "candidates")
-    sets = saved(rows.join(nodes, "id", "left_semi").mapInPandas(full_sets, "id long, shingles array<long>")
+    sets = saved(rows.join(nodes, "id", "left_semi").mapInArrow(full_sets, "id long, shingles array<long>")
                  .groupBy("id").agg(F.max("shingles").alias("shingles")), "candidate-sets")
     groups, links = nodes.select("id", F.col("id").alias("component")), nodes.sparkSession.createDataFrame([], "a long, b long")
     for turn in range(LEADER_ROUNDS + 1):

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -136,3 +137,11 @@ def test_packed_ids_and_decoded_text_come_from_one_pass(spark):
 def test_token_digests_need_one_python_process_for_each_task(spark, tiny):
     plan = Q.token_digests(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
+def test_a_task_holds_the_shingle_sets_of_few_documents():
+    texts = [f"some words of document {k}".encode() for k in range(3000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000), pa.int64()), pa.array(texts)], ["id", "text"])
+    pieces = [(ids.to_pylist(), [len(s) for s in found]) for ids, found in N._shingle_sets(iter([batch]), 3)]
+    assert max(len(ids) for ids, _ in pieces) <= 256
+    assert [i for ids, _ in pieces for i in ids] == list(range(3000)) and {n for _, sizes in pieces for n in sizes} == {3}
