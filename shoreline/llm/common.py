@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +33,12 @@ def as_binary(text: str) -> Column:
 
 
 def release_memory() -> None:
-    """Return what earlier batches of texts took: Arrow keeps freed memory, and Spark keeps Python workers for later stages."""
+    """Return what earlier batches of texts took: Arrow and the C library keep freed memory, and Spark keeps Python workers for later stages."""
     pa.default_memory_pool().release_unused()
+    # Not every C library has this call.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def hashed_fraction(key: str, salt: str) -> Column:

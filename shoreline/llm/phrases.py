@@ -17,15 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoreline.llm.common import as_binary, saved
+from shoreline.llm.common import as_binary, release_memory, saved
 
 # Bits for the frequent fingerprints of one phrase length: 16 MB.
 FILTER_BITS = 1 << 27
+# So much of a fingerprint is counted; phrases that share it are told apart at the end.
+_COUNTED_BITS = np.uint64((1 << 40) - 1)
 NO_LANGUAGE = "und"
 
 # A-Z are lower-cased; a piece of text ends at .,;:!? and at line ends, a word also at blanks and tabs.
@@ -36,7 +39,7 @@ _BASE = 0x9E3779B97F4A7C15
 # Prefix sums start anew after about this many bytes, which bounds the tables of powers.
 _STRETCH = 1 << 18
 # Texts are hashed together up to this many bytes; a longer one is hashed alone.
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 21
 # Longer phrases are compared one by one.
 _LONG = 256
 
@@ -135,14 +138,16 @@ def _in_filter(fingerprints: np.ndarray, bits: np.ndarray) -> np.ndarray:
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str], list[bytes]]]:
     """Ids, languages and texts of the batches' rows, in the order of their ids, some megabytes at a time."""
     for batch in batches:
-        ids, languages, texts = (c.to_pylist() for c in batch.columns)
+        release_memory()
         size, first = 0, 0
-        for k, text in enumerate(texts):
-            size += len(text)
-            if size >= _BYTES_AT_ONCE or k == len(texts) - 1:
-                order = sorted(range(first, k + 1), key=lambda i: (ids[i] is None, ids[i]))
+        for k, length in enumerate(pc.binary_length(batch.column(2)).to_pylist()):
+            size += length
+            if size >= _BYTES_AT_ONCE or k == batch.num_rows - 1:
+                ids, languages, texts = (c.slice(first, k + 1 - first).to_pylist() for c in batch.columns)
+                order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i]))
                 yield [ids[i] for i in order], [languages[i] for i in order], [texts[i] for i in order]
                 size, first = 0, k + 1
+    release_memory()
 
 
 def _frequent_filter(docs: DataFrame, n: int, least: int, filters: Broadcast) -> np.ndarray:
@@ -150,7 +155,7 @@ def _frequent_filter(docs: DataFrame, n: int, least: int, filters: Broadcast) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, languages, texts in _slices(batches):
             phrases = Phrases(texts, languages)
-            found, times = np.unique(phrases.fingerprints(n)[phrases.possible(n, filters.value)], return_counts=True)
+            found, times = np.unique(phrases.fingerprints(n)[phrases.possible(n, filters.value)] & _COUNTED_BITS, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["fingerprint", "times"])
 
     bit = F.col("fingerprint").bitwiseAND(FILTER_BITS - 1) + 1
@@ -231,23 +236,23 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered_per
     parts = phrases.select(F.col("lang").alias("of"), F.col("phrase").alias("part"), "times")
     first, rest = _cut(F.col("phrase"), F.col("k"))
     cuts = phrases.where("n_words > 1").select("*", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)).alias("k")) \
-        .select("lang", "phrase", "first_id", F.col("times").alias("a"), "k") \
+        .select("lang", "phrase", F.col("times").alias("a"), "k") \
         .join(parts.withColumnRenamed("times", "l"), (F.col("lang") == F.col("of")) & (first == F.col("part"))).drop("of", "part") \
         .join(parts.withColumnRenamed("times", "r"), (F.col("lang") == F.col("of")) & (rest == F.col("part"))).drop("of", "part") \
         .withColumn("score", F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * _exact("a") * _exact("a"), _exact("l") * _exact("r")))
-    scored = cuts.groupBy("lang", "phrase").agg(F.first("a").alias("a"), F.first("first_id").alias("first_id"),
-                                                F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+    scored = cuts.groupBy("lang", "phrase").agg(F.first("a").alias("a"), F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     # Every shorter phrase inside a phrase, by its first word and its length.
     words = F.split("phrase", " ")
     inside = phrases.where("n_words > 2").select("lang", "times", "n_words", words.alias("words"), F.explode(F.expr("sequence(2, n_words - 1)")).alias("width")) \
         .select("lang", "times", "words", "width", F.explode(F.expr("sequence(1, n_words - width + 1)")).alias("at")) \
         .groupBy("lang", F.array_join(F.slice("words", F.col("at"), F.col("width")), " ").alias("phrase")).agg(F.max("times").alias("longer"))
     open_ = scored.join(inside, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < covered_percent * F.col("a"), F.lit(True))) \
-        .select("lang", "phrase", "a", "cut.*", "first_id")
+        .select("lang", "phrase", "a", "cut.*")
     # The best of many small shares first, so that no task ranks all phrases of a language.
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(256))).orderBy(*best)
     few = open_.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= top)
     ranked = few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long")).where(F.col("rank") <= top)
     totals = counted.where("n_words = 0").select("lang", F.col("times").alias("n"))
-    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "first_id")
+    # Only the few ranked phrases need their first document.
+    return phrases.select("lang", "phrase", "first_id").join(F.broadcast(ranked), ["lang", "phrase"]).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "first_id")

@@ -76,6 +76,13 @@ def test_colliding_fingerprints_are_told_apart_by_their_text():
         assert same.tolist() == [words[k] != w for w in words]
 
 
+def test_a_task_holds_few_texts_at_once():
+    texts = [b"ab " * 100_000] * 20
+    batch = P.pa.RecordBatch.from_arrays([P.pa.array(range(20)), P.pa.array(["en"] * 20), P.pa.array(texts)], ["id", "lang", "text"])
+    held = [(ids, sum(map(len, found))) for ids, _, found in P._slices(iter([batch]))]
+    assert [k for ids, _ in held for k in ids] == list(range(20)) and max(size for _, size in held) < 2_500_000
+
+
 def test_fingerprints_do_not_depend_on_the_place():
     word = b"w" * 70_000
     found = P.Phrases([b" ".join([b"ab cd", word, b"ab   cd", word] * 9)], ["en"])
