@@ -36,8 +36,7 @@ ENCODINGS = {"dictionary": {"parquet.enable.dictionary": "true"},
 # marks, the angle brackets of special tokens) is left together with all that follows it.
 _LETTERS, _SIGNS, _SPACES = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-;=-@\[-`{-~", r"\x20\x09-\x0D"
 _PARTS = re.compile(f"[{_LETTERS}]++(?![^{_SPACES}{_LETTERS}{_SIGNS}])|[{_SIGNS}]++(?![^{_SPACES}{_LETTERS}{_SIGNS}])|[^{_SPACES}]+")
-# Stands between words that are encoded in one call.
-_BETWEEN = "\x01"
+_LETTERS_ONLY = re.compile(f"[{_LETTERS}]+").fullmatch
 # A table of words becomes the older one once its words hold this many characters.
 _TABLE_CHARS = 1 << 22
 # Ids that a task holds between two outputs; a longer document is put out alone.
@@ -52,12 +51,23 @@ def _parts_stand_alone(tokenizer) -> bool:
     """Whether letters are encoded apart from the ASCII digits and signs beside them, apostrophes aside."""
     beside = [chr(c) for c in range(0x21, 0x7F) if not chr(c).isalpha() and chr(c) != "'"]
     return all(_ids(tokenizer, f"{a}{c}{b}") == [*_ids(tokenizer, a), *_ids(tokenizer, c), *_ids(tokenizer, b)]
-               for c in beside for a, b in (("ab", "Cd"), ("bé", "Àd"))) \
-        and [t.id for t in tokenizer.model.tokenize("".join(map(chr, range(0x61, 0x7B))))] == _ids(tokenizer, "".join(map(chr, range(0x41, 0x5B))))
+               for c in beside for a, b in (("ab", "Cd"), ("bé", "Àd")))
+
+
+def _letters_for_model(tokenizer) -> dict[int, str]:
+    """What the tokenizer's model is given for each letter of ``_LETTERS``; empty if letters alone do not tell it."""
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return {}
+    letters = [chr(c) for c in range(0x100) if _LETTERS_ONLY(chr(c))]
+    given = {ord(c): "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c))) for c in letters}
+    tried = ["".join(letters), *(f"{a}{b}" for a in letters for b in letters)]
+    alike = all([t.id for t in tokenizer.model.tokenize(text.translate(given))] == found.ids
+                for text, found in zip(tried, tokenizer.encode_batch_fast(tried, add_special_tokens=False), strict=True))
+    return given if alike else {}
 
 
 class WordIds:
-    """Ids of words, encoded on first use.
+    """Ids of words and of their parts, encoded on first use.
 
     A full table is kept as the older one until the next is full, so that words in use are not encoded again.
     """
@@ -71,52 +81,57 @@ class WordIds:
         if _ids(self.tokenizer, " a\n b . ") != [i for t in ("a", "b", ".") for i in _ids(self.tokenizer, t)]:
             raise ValueError(f"{tokenizer_path} encodes white space, so words cannot be encoded alone")
         self.parts_alone = _parts_stand_alone(self.tokenizer)
-        self.between = _ids(self.tokenizer, _BETWEEN)
+        self.letters = _letters_for_model(self.tokenizer) if self.parts_alone else {}
         self.words: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
         self.chars = 0
 
-    def _add(self, words: list[bytes]) -> None:
+    def _add(self, words: set[bytes]) -> None:
         """Encode the words that the table lacks."""
-        split = {}
+        known, older, alone, split = self.words, self.older, set(), []
         for word in words:
-            if word in self.older:
-                self.words[word] = self.older[word]
+            if word in older:
+                known[word] = older[word]
+            elif word.isalpha() or not self.parts_alone:
+                alone.add(word.decode())
             else:
-                text = word.decode("utf-8", "replace")
-                split[word] = _PARTS.findall(text) if self.parts_alone else [text]
-        self._encode_parts({part for parts in split.values() for part in parts if part not in self.parts})
-        for word, parts in split.items():
-            self.words[word] = b"".join([self.parts[part] for part in parts])
+                parts = _PARTS.findall(word.decode())
+                if len(parts) > 1:
+                    parts = [part.encode() for part in parts]
+                    split.append((word, parts))
+                    for part in parts:
+                        if part not in known:
+                            if part in older:
+                                known[part] = older[part]
+                            else:
+                                alone.add(part.decode())
+                else:
+                    alone.add(parts[0])
+        if alone:
+            self._encode_parts(alone)
+        for word, parts in split:
+            known[word] = b"".join([known[part] for part in parts])
         self.chars += sum(map(len, words))
 
     def _encode_parts(self, parts: set[str]) -> None:
-        together = []
+        known, model, letters = self.words, self.tokenizer.model, self.letters
         for part in parts:
-            if self.parts_alone and part.isascii() and part.isalpha():
-                # The model takes lower-case ASCII letters as they are.
-                self.parts[part] = array("i", [t.id for t in self.tokenizer.model.tokenize(part.lower())]).tobytes()
-            elif len(self.between) != 1 or _BETWEEN in part:
-                self.parts[part] = array("i", _ids(self.tokenizer, part)).tobytes()
-            else:
-                together.append(part)
-        if together:
-            ids = np.array(_ids(self.tokenizer, "".join([f"{part} {_BETWEEN} " for part in together])), "<i4")
-            packed, start = ids.tobytes(), 0
-            for part, end in zip(together, np.flatnonzero(ids == self.between[0]).tolist(), strict=True):
-                self.parts[part], start = packed[4 * start:4 * end], end + 1
+            ids = [t.id for t in model.tokenize(part.translate(letters))] if letters and _LETTERS_ONLY(part) else _ids(self.tokenizer, part)
+            known[part.encode()] = array("i", ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian 32-bit integers, without special tokens."""
         if self.chars > _TABLE_CHARS:
-            self.older, self.words, self.parts, self.chars = self.words, {}, {}, 0
-        # Bytes are split at ASCII white space only.
-        words = text.split()
-        new = [word for word in set(words) if word not in self.words]
-        if new:
-            self._add(new)
-        return b"".join(map(self.words.__getitem__, words))
+            self.older, self.words, self.chars = self.words, {}, 0
+        # Bytes are split at ASCII white space only. What is not UTF-8 becomes replacement characters.
+        words = text.decode("utf-8", "replace").encode().split()
+        ids = list(map(self.words.get, words))
+        if None in ids:
+            new = [k for k, found in enumerate(ids) if found is None]
+            self._add({words[k] for k in new})
+            for k in new:
+                ids[k] = self.words[words[k]]
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=1)

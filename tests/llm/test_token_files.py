@@ -73,6 +73,14 @@ def test_words_in_use_are_encoded_once(tokenizer_path, monkeypatch):
     assert K.word_ids(tokenizer_path) is K.word_ids(tokenizer_path)
 
 
+def test_letters_with_accents_go_straight_to_the_model(tokenizer_path, monkeypatch):
+    library, table, asked, ids = Tokenizer.from_file(tokenizer_path), K.WordIds(tokenizer_path), [], K._ids
+    monkeypatch.setattr(K, "_ids", lambda tokenizer, text: (asked.append(text), ids(tokenizer, text))[1])
+    text = "Éclair ÀÖØÞ größer ÿ naïve, Ab"
+    assert np.frombuffer(table.encode(text.encode()), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert asked == [","]
+
+
 def test_files_allow_selective_reads(spark, scratch, tokenizer_path):
     docs = spark.range(40_000).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> hash(id, i))) as text")
     K.write_token_files(docs.coalesce(2), f"{scratch}/t", tokenizer_path, 2, row_group_bytes=1 << 20, page_rows=500)
