@@ -116,6 +116,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tup
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
             rows = batch.slice(start, _ROWS_AT_ONCE)
             yield rows.column(0), [shingles(t.as_py(), width, known) for t in rows.column(1)]
+    known.clear()
+    release_memory()
 
 
 def _sketched(docs: DataFrame, width: int, bands: int) -> DataFrame:

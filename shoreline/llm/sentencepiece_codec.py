@@ -119,6 +119,8 @@ def encode_documents(docs: DataFrame, keep: list[str], text: str, model_path: st
                     found = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], found, pa.array([table.decode(i) for i in ids], pa.string())],
                                                  [*keep, "token_ids", "decoded"])
+        table.words.clear()
+        release_memory()
 
     rows = docs.select(*keep, F.col(text).alias("_text"))
     schema = T.StructType([*rows.schema.fields[:-1], T.StructField("token_ids", T.BinaryType() if packed else T.ArrayType(T.IntegerType())),

@@ -15,6 +15,7 @@ from shoreline.llm import language_id as L
 from shoreline.llm import near_dedup as N
 from shoreline.llm import queries as Q
 from shoreline.llm import sentencepiece_codec as S
+from shoreline.llm.common import release_memory
 
 ODD = [None, "", " \n\t", "A", "a", "é", "É", "a b", "x" * 200_000, "😀 漢字", "a b"]
 
@@ -145,3 +146,16 @@ def test_a_task_holds_the_shingle_sets_of_few_documents():
     pieces = [(ids.to_pylist(), [len(s) for s in found]) for ids, found in N._shingle_sets(iter([batch]), 3)]
     assert max(len(ids) for ids, _ in pieces) <= 256
     assert [i for ids, _ in pieces for i in ids] == list(range(3000)) and {n for _, sizes in pieces for n in sizes} == {3}
+
+
+def test_freed_memory_goes_back_to_the_system():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * 4096
+
+    blocks = [bytearray(b"x" * 60_000) for _ in range(3000)]
+    # The last block keeps the C library from shrinking its heap by itself.
+    last, full = blocks[-1], resident()
+    del blocks
+    release_memory()
+    assert len(last) == 60_000 and full - resident() > 100_000_000
