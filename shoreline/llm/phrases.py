@@ -9,6 +9,9 @@ size; fingerprints that share a bit cost work and change no result.
 Fingerprints choose what to look at, but never decide a count. At the end each task points to the first occurrence of every
 frequent fingerprint, compares the text of all other occurrences with it, and hands over the phrase
 itself. So only frequent phrases become text, and a collision is counted as the phrases that it really is.
+
+What a task has counted is sorted, cut into shares by fingerprint and compressed before the shuffle. Each share is then added up
+on its own. Sorted counts take a fraction of the disk and network that one row for each phrase would take.
 """
 
 from __future__ import annotations
@@ -22,13 +25,19 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shoreline.llm.common import as_binary, release_memory, saved
 
-# Bits for the frequent fingerprints of one phrase length: 16 MB.
-FILTER_BITS = 1 << 27
-# So much of a fingerprint is counted; phrases that share it are told apart at the end.
-_COUNTED_BITS = np.uint64((1 << 40) - 1)
+# The first bits of a fingerprint are its place in the bitmap of one phrase length, which takes 16 MB.
+FILTER_BITS = 27
+# So many first bits of a fingerprint are counted; phrases that share them are told apart at the end.
+_COUNTED_BITS = 32
+# Counts are added up in 1,024 shares, by the first bits of a fingerprint.
+_SHARE_BITS = 10
+# A task hands over its counts after so many phrases, or so many bytes of counted text, which bounds its memory.
+_PHRASES_AT_ONCE = 1 << 23
+_TEXT_AT_ONCE = 1 << 27
 NO_LANGUAGE = "und"
 
 # A-Z are lower-cased; a piece of text ends at .,;:!? and at line ends, a word also at blanks and tabs.
@@ -112,6 +121,14 @@ class Phrases:
     def text(self, first: int, n: int) -> bytes:
         return self.data[self.starts[first]:self.ends[first + n - 1]].tobytes()
 
+    def texts(self, first: np.ndarray, n: int) -> pa.Array:
+        """The ``n`` words from each of the words ``first`` on, as a line with its end."""
+        size = self.ends[first + n - 1] - self.starts[first] + 1
+        offsets = np.concatenate([[0], np.cumsum(size)])
+        lines = self.data[np.repeat(self.starts[first] - offsets[:-1], size) + np.arange(offsets[-1])]
+        lines[offsets[1:] - 1] = _PIECE_END
+        return _split_lines(lines)
+
     def differs(self, a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         """Which of the phrases ``a`` have another text than those in ``b``."""
         at, other, size = self.starts[a], self.starts[b], self.ends[a + n - 1] - self.starts[a]
@@ -131,7 +148,7 @@ class Phrases:
 
 
 def _in_filter(fingerprints: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    at = fingerprints & np.uint64(len(bits) * 8 - 1)
+    at = fingerprints >> np.uint64(64 - FILTER_BITS)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -150,24 +167,81 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]
     release_memory()
 
 
+def _split_lines(lines: np.ndarray) -> pa.Array:
+    """One value for each line, its end included."""
+    offsets = np.concatenate([[0], np.flatnonzero(lines == _PIECE_END) + 1]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(lines)])
+
+
+def _compress(data: pa.Buffer) -> bytes:
+    return data.size.to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _decompress(packed: bytes) -> pa.Buffer:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd")
+
+
+def _pack_counts(keys: np.ndarray, times: np.ndarray) -> bytes:
+    """Sorted keys and their counts in few bytes: the steps from key to key, all lowest bytes first."""
+    steps = np.concatenate([np.diff(keys, prepend=np.uint32(0)), times.astype(np.uint32)])
+    return _compress(pa.py_buffer(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 4).T)))
+
+
+def _unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    columns = np.frombuffer(_decompress(packed), np.uint8).reshape(4, -1)
+    steps, times = np.ascontiguousarray(columns.T).view(np.uint32).reshape(2, -1)
+    return np.cumsum(steps, dtype=np.uint32), times
+
+
+def _share_edges(shares: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each share in sorted ``shares``, with its first place and the place behind its last."""
+    found, first = np.unique(shares, return_index=True)
+    return zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(shares)], strict=True)
+
+
 def _frequent_filter(docs: DataFrame, n: int, least: int, filters: Broadcast) -> np.ndarray:
     """A bitmap of the fingerprints of ``n`` words that occur ``least`` times or more."""
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, times = np.unique(np.concatenate(held), return_counts=True)
+        # More than enough is enough.
+        times = np.minimum(times, least)
+        edges = _share_edges(keys >> np.uint32(_COUNTED_BITS - _SHARE_BITS))
+        return pa.RecordBatch.from_pylist([{"share": share, "counts": _pack_counts(keys[a:b], times[a:b])} for share, a, b in edges], count_type)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for _, languages, texts in _slices(batches):
             phrases = Phrases(texts, languages)
-            found, times = np.unique(phrases.fingerprints(n)[phrases.possible(n, filters.value)] & _COUNTED_BITS, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["fingerprint", "times"])
-
-    bit = F.col("fingerprint").bitwiseAND(FILTER_BITS - 1) + 1
-    rows = docs.mapInArrow(count, "fingerprint long, times long").groupBy("fingerprint").agg(F.sum("times").alias("times")) \
-        .where(F.col("times") >= least).groupBy(F.bitmap_bucket_number(bit).alias("bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    out = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for bucket, bits in rows:
-        out[bucket - 1] = np.frombuffer(bits, np.uint8)
+            held.append((phrases.fingerprints(n)[phrases.possible(n, filters.value)] >> np.uint64(64 - _COUNTED_BITS)).astype(np.uint32))
+            size += len(held[-1])
+            if size >= _PHRASES_AT_ONCE:
+                yield packed(held)
+                held, size = [], 0
+        if size:
+            yield packed(held)
+
+    def frequent(counts: pa.Table) -> pa.Table:
+        keys, times = zip(*map(_unpack_counts, counts["counts"].to_pylist()), strict=True)
+        keys, group = np.unique(np.concatenate(keys), return_inverse=True)
+        keys = keys[np.bincount(group, np.concatenate(times)) >= least]
+        bits = np.zeros(1 << FILTER_BITS - _SHARE_BITS, bool)
+        bits[keys >> np.uint32(_COUNTED_BITS - FILTER_BITS) & np.uint32(len(bits) - 1)] = True
+        return pa.table({"share": counts["share"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    count_type = pa.schema([("share", pa.int32()), ("counts", pa.binary())])
+    out = np.zeros((1 << _SHARE_BITS, 1 << FILTER_BITS - _SHARE_BITS - 3), np.uint8)
+    for share, bits in docs.mapInArrow(count, "share int, counts binary").groupBy("share").applyInArrow(frequent, "share int, bits binary").collect():
+        out[share] = np.frombuffer(bits, np.uint8)
     return out.ravel()
 
 
+def _add_up(counts: pa.Table) -> pa.Table:
+    """One row for each share, language and phrase, with all its occurrences and its smallest id."""
+    keys = ["share", "lang", "phrase"]
+    found = counts.group_by(keys, use_threads=False).aggregate([("times", "sum"), ("first_id", "min")])
+    return found.select([*keys, "times_sum", "first_id_min"]).rename_columns([*keys, "times", "first_id"])
+
+
 def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, id_col: str = "doc_id", text: str = "text",
                   lang: str = "lang") -> DataFrame:
     """Phrases of up to ``longest`` words that occur ``least`` times or more in a language, with exact counts.
@@ -182,34 +256,57 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, id_col: st
         found.append(_frequent_filter(rows, n, least, context.broadcast(list(found))))
     filters = context.broadcast(found)
     id_type = rows.schema["id"].dataType
+    count_type = pa.schema([("share", pa.int32()), ("lang", pa.string()), ("phrase", pa.binary()), ("times", pa.int64()), ("first_id", to_arrow_type(id_type))])
+    packed_type = pa.schema([("share", pa.int32()), ("languages", pa.list_(pa.string())), ("phrases", pa.binary()), ("numbers", pa.binary())])
+    number_type = pa.schema([("language", pa.int32()), count_type.field("times"), count_type.field("first_id")])
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        counts = _add_up(pa.Table.from_batches(held)).sort_by([(name, "ascending") for name in ("share", "lang", "phrase")]).combine_chunks().to_batches()[0]
+        language, (_, offsets, lines) = counts["lang"].dictionary_encode(), counts["phrase"].buffers()
+        offsets, languages = np.frombuffer(offsets, np.int32), language.dictionary.to_pylist()
+        numbers = pa.RecordBatch.from_arrays([language.indices, counts["times"], counts["first_id"]], schema=number_type)
+        return pa.RecordBatch.from_pylist([
+            {"share": share, "languages": languages, "phrases": _compress(lines[offsets[a]:offsets[b]]), "numbers": _compress(numbers.slice(a, b - a).serialize())}
+            for share, a, b in _share_edges(counts["share"].to_numpy())], packed_type)
 
-    def materialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for ids, languages, texts in _slices(batches):
-            phrases, out = Phrases(texts, languages), []
-            for document, times in enumerate(np.bincount(phrases.document, minlength=len(texts)).tolist()):
-                out.append((languages[document], b"", times, None))
+            phrases, names, keys_of = Phrases(texts, languages), pa.array(languages, pa.string()), pa.array(ids, number_type.field("first_id").type)
+            # An empty phrase stands for all words of a text.
+            found = [[np.zeros(len(texts), np.int32), names, [b"\n"] * len(texts), np.bincount(phrases.document, minlength=len(texts)), pa.nulls(len(texts), keys_of.type)]]
             for n in range(1, longest + 1):
                 at, keys = phrases.possible(n, filters.value), phrases.fingerprints(n)
                 at = at[_in_filter(keys[at], filters.value[n - 1])]
                 while len(at):
                     # Each fingerprint points to its first occurrence; occurrences with another text take a turn of their own.
-                    _, first, group = np.unique(keys[at], return_index=True, return_inverse=True)
+                    same, first, group = np.unique(keys[at], return_index=True, return_inverse=True)
                     other = phrases.differs(at, at[first][group], n)
-                    times = np.bincount(group[~other], minlength=len(first))
-                    for k, count in zip(at[first].tolist(), times.tolist(), strict=True):
-                        document = phrases.document[k]
-                        out.append((languages[document], phrases.text(k, n), count, ids[document]))
+                    document = pa.array(phrases.document[at[first]])
+                    found.append([(same >> np.uint64(64 - _SHARE_BITS)).astype(np.int32), names.take(document), phrases.texts(at[first], n),
+                                  np.bincount(group[~other], minlength=len(first)), keys_of.take(document)])
                     at = at[other]
-            lang, phrase, times, first_id = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(times, pa.int64()),
-                                              pa.array(first_id, batch_type)], ["lang", "phrase", "times", "first_id"])
-
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    batch_type = to_arrow_type(id_type)
-    return rows.mapInArrow(materialise, f"lang string, phrase string, times long, first_id {id_type.simpleString()}") \
-        .groupBy("lang", "phrase").agg(F.sum("times").alias("times"), F.min("first_id").alias("first_id")) \
-        .where((F.col("times") >= least) | (F.col("phrase") == "")) \
+            held += [pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, count_type, strict=True)], schema=count_type) for columns in found]
+            size += sum(batch.nbytes for batch in held[-len(found):])
+            if size >= _TEXT_AT_ONCE:
+                yield packed(held)
+                held, size = [], 0
+        if held:
+            yield packed(held)
+
+    def total(shares: pa.Table) -> pa.Table:
+        held = []
+        for row in shares.to_pylist():
+            numbers = pa.ipc.read_record_batch(_decompress(row["numbers"]), number_type)
+            held.append(pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(numbers), row["share"], np.int32)), pa.array(row["languages"], pa.string()).take(numbers["language"]),
+                _split_lines(np.frombuffer(_decompress(row["phrases"]), np.uint8)), numbers["times"], numbers["first_id"]], schema=count_type))
+        found = _add_up(pa.Table.from_batches(held))
+        found = found.filter((pc.field("times") >= least) | (pc.field("phrase") == b"\n"))
+        return pa.table({"lang": found["lang"], "phrase": pc.utf8_rtrim(found["phrase"].cast(pa.string()), "\n"), "times": found["times"], "first_id": found["first_id"]})
+
+    return rows.mapInArrow(count, "share int, languages array<string>, phrases binary, numbers binary").groupBy("share") \
+        .applyInArrow(total, f"lang string, phrase string, times long, first_id {id_type.simpleString()}") \
         .select("lang", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("n_words"), "phrase", "times", "first_id")
 
 

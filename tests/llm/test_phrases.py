@@ -94,6 +94,27 @@ def test_fingerprints_do_not_depend_on_the_place():
         assert len(set(by_text.values())) == len(by_text)
 
 
+def test_packed_counts_take_few_bytes():
+    rng = P.np.random.default_rng(1)
+    keys = P.np.unique(rng.integers(0, 1 << 32, 1_000_000, P.np.uint32))
+    times = rng.geometric(0.8, len(keys))
+    size = 0
+    for _, a, b in P._share_edges(keys >> P.np.uint32(22)):
+        packed = P._pack_counts(keys[a:b], times[a:b])
+        found = P._unpack_counts(packed)
+        assert (found[0] == keys[a:b]).all() and (found[1] == times[a:b]).all()
+        size += len(packed)
+    assert size < 3 * len(keys)
+
+
+def test_counts_handed_over_in_parts_add_up(spark, monkeypatch):
+    rows = made_up_rows(200, seed=2)
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").repartition(3)
+    for name in ("_BYTES_AT_ONCE", "_PHRASES_AT_ONCE", "_TEXT_AT_ONCE"):
+        monkeypatch.setattr(P, name, 1000)
+    assert found_rows(P.collocations(docs)) == sorted(plain_collocations(rows))
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3_000_000_019, 3_000_000_021, 9_000_000_007
     row = spark.createDataFrame([(a, left, right)], "a long, l long, r long").select(
